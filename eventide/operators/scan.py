@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 
 RANGE_COL = "_range"
 DEFAULT_ROWS_PER_RANGE = 2_000_000
+# Resolution of the one-pass quantile grid used to place range boundaries.
+QUANTILE_GRID = 64
 
 _KINDS = ("max", "min", "sum", "count", "last")
 
@@ -52,36 +54,49 @@ def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _min_ranges(spark) -> int:
-    value = spark.conf.get("spark.sql.shuffle.partitions", "8")
-    try:
-        return max(1, int(value))
-    except ValueError:
-        return 8
+ROWS_PER_RANGE_CONF = "eventide.scan.rowsPerRange"
 
 
-def add_order_ranges(df: DataFrame, order: str | Column, *, rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-                     min_ranges: int | None = None, out: str = RANGE_COL) -> DataFrame:
-    """Add ``out``: the index of the order range holding each row (ranges hold similar row counts).
+def rows_per_range_of(spark) -> int:
+    """Target rows per range: the session setting ``eventide.scan.rowsPerRange``, else the default."""
+    return int(spark.conf.get(ROWS_PER_RANGE_CONF, str(DEFAULT_ROWS_PER_RANGE)))
 
-    Rows with equal order values always share a range, so composite orders stay correct when only their first
-    column is used here. The order column must not be null.
-    """
-    from pyspark.ml.feature import Bucketizer
 
+def order_splits(df: DataFrame, order: str | Column, *, rows_per_range: int | None = None,
+                 min_ranges: int = 1) -> list[float]:
+    """Boundaries that cut ``order`` into ranges of similar row counts (approximate quantiles).
+
+    One pass over the single order column computes the row count and a quantile grid of ``QUANTILE_GRID`` steps;
+    the boundaries are picked from that grid. Only when more ranges than grid steps are needed (inputs beyond
+    ``QUANTILE_GRID * rows_per_range`` rows) does a second pass ask for exactly those quantiles. Only boundaries,
+    whose number is bounded by ``rows / rows_per_range``, reach the driver.
+    """
     spark = df.sparkSession
-    keyed = df.withColumn("_range_key", _as_col(order).cast("double"))
-    probe = keyed.select("_range_key")
-    n_rows = probe.count()
-    wanted = max(1, min_ranges if min_ranges is not None else _min_ranges(spark),
-                 math.ceil(n_rows / max(1, rows_per_range)))
-    splits: list[float] = []
-    if n_rows > 0 and wanted > 1:
-        probs = [i / wanted for i in range(1, wanted)]
+    probe = df.select(_as_col(order).cast("double").alias("_range_key"))
+    grid = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
+    first = probe.agg(F.count("_range_key").alias("n"),
+                      F.percentile_approx("_range_key", grid, 4 * QUANTILE_GRID).alias("q")).first()
+    n_rows = first["n"]
+    rows_per_range = rows_per_range or rows_per_range_of(spark)
+    wanted = max(1, min_ranges, math.ceil(n_rows / max(1, rows_per_range)))
+    if n_rows == 0 or wanted == 1:
+        return []
+    if wanted <= QUANTILE_GRID:
+        grid_values = first["q"]
+        bounds = [grid_values[round(j * QUANTILE_GRID / wanted) - 1] for j in range(1, wanted)]
+    else:
+        probs = [j / wanted for j in range(1, wanted)]
         bounds = probe.approxQuantile("_range_key", probs, 1.0 / (4 * wanted))
-        splits = sorted({b for b in bounds if b is not None and not math.isnan(b)})
+    return sorted({b for b in bounds if b is not None and not math.isnan(b)})
+
+
+def with_ranges(df: DataFrame, order: str | Column, splits: list[float], out: str = RANGE_COL) -> DataFrame:
+    """Add ``out``: the index of the range between ``splits`` that holds each row's order value."""
+    from pyspark.ml.feature import Bucketizer
+
     if not splits:
-        return keyed.drop("_range_key").withColumn(out, F.lit(0))
+        return df.withColumn(out, F.lit(0))
+    keyed = df.withColumn("_range_key", _as_col(order).cast("double"))
     bucketizer = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol="_range_key",
                             outputCol="_range_double", handleInvalid="keep")
     return (bucketizer.transform(keyed)
@@ -89,6 +104,17 @@ def add_order_ranges(df: DataFrame, order: str | Column, *, rows_per_range: int
             .drop("_range_key", "_range_double"))
 
 
+def add_order_ranges(df: DataFrame, order: str | Column, *, rows_per_range: int | None = None,
+                     min_ranges: int = 1, out: str = RANGE_COL) -> DataFrame:
+    """Add ``out``: the index of the order range holding each row (ranges hold similar row counts).
+
+    Rows with equal order values always share a range, so composite orders stay correct when only their first
+    column is used here. The order column must not be null.
+    """
+    splits = order_splits(df, order, rows_per_range=rows_per_range, min_ranges=min_ranges)
+    return with_ranges(df, order, splits, out)
+
+
 def _within(kind: str, v: Column, w) -> Column:
     if kind == "max":
         return F.max(v).over(w)
@@ -138,8 +164,7 @@ def _combine(kind: str, earlier: Column, within: Column) -> Column:
 
 
 def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column], outputs: dict[str, Running],
-            inclusive: bool = True, rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-            min_ranges: int | None = None) -> DataFrame:
+            inclusive: bool = True, rows_per_range: int | None = None, min_ranges: int = 1) -> DataFrame:
     """Add one column per ``outputs`` entry: the running aggregate over the key's rows in ``order``.
 
     ``inclusive`` includes the current row; otherwise only strictly earlier rows count (a row never sees itself).
@@ -157,8 +182,12 @@ def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column]
         base = base.withColumn("_scan_key", F.struct(*[F.col(k) for k in keys]))
     else:
         base = base.withColumn("_scan_key", F.lit(0))
-    if RANGE_COL not in base.columns:
-        base = add_order_ranges(base, order_cols[0], rows_per_range=rows_per_range, min_ranges=min_ranges)
+    if RANGE_COL in base.columns:
+        single_range = False
+    else:
+        splits = order_splits(base, order_cols[0], rows_per_range=rows_per_range, min_ranges=min_ranges)
+        base = with_ranges(base, order_cols[0], splits)
+        single_range = not splits
 
     by_group = Window.partitionBy("_scan_key", RANGE_COL).orderBy(*order_cols)
     upto_current = by_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -172,6 +201,12 @@ def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column]
         if not inclusive:
             scanned = scanned.withColumn(f"_scan_x{i}", _within(kind, v, before_current))
 
+    if single_range:
+        # Everything fits one range: the in-range scan is the whole answer.
+        for i, name in enumerate(names):
+            scanned = scanned.withColumn(name, F.col(f"_scan_i{i}") if inclusive else F.col(f"_scan_x{i}"))
+        return scanned.drop(*[c for c in scanned.columns if c.startswith("_scan_")], RANGE_COL)
+
     # Per (key, range) totals straight from the input: a partial (map-side) aggregate, so only one small row per
     # group and input partition is shuffled, and the full rows cross the network once (for the window above).
     totals = base.groupBy("_scan_key", RANGE_COL).agg(

@@ -12,8 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation; 0.5% keeps three standard deviations under 1.5%.
-DISTINCT_RSD = 0.005
+# HyperLogLog++ relative standard deviation: 0.7% (2^15 registers) puts a 3% error beyond five standard deviations.
+DISTINCT_RSD = 0.007
 # Rank accuracy of the quantile sketch: relative rank error is 1 / accuracy.
 QUANTILE_ACCURACY = 20_000
 

@@ -67,7 +67,8 @@ QUALIFY row_number() OVER (PARTITION BY account_key ORDER BY window_start) = 1
 
 def deduped_baseline_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The baseline job after first-seen deduplication by txn_id, so redeliveries do not inflate sums."""
-    deduped = first_per_key(transactions(spark, base_dir), keys=["txn_id"], order="seq")
+    txn = transactions(spark, base_dir).select("seq", "txn_id", "account_key", "amount", "event_ms")
+    deduped = first_per_key(txn, keys=["txn_id"], order="seq")
     windows = _kept_baseline_windows(deduped)
     return split_baseline(windows, keys=["account_key"]).select(
         "account_key", "window_start", "n", "total", "baseline")

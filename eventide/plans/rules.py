@@ -77,7 +77,8 @@ ASOF LEFT JOIN (SELECT * FROM rule_updates WHERE rule_key IS NOT NULL) r
 
 def window_threshold_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerts: an account's deduplicated UTC+8 daily total above the threshold in force at the day's last row."""
-    txn = first_per_key(keyed(transactions(spark, base_dir)), keys=["txn_id"], order="seq")
+    txn = keyed(transactions(spark, base_dir)).select("seq", "txn_id", "account_key", "amount", "event_ms")
+    txn = first_per_key(txn, keys=["txn_id"], order="seq")
     daily = (txn.withColumn("window_start", window_start("event_ms", **LOCAL_DAY))
              .groupBy("account_key", "window_start")
              .agg(F.sum(F.col("amount").cast("long")).alias("total"), F.max("seq").alias("last_seq")))

@@ -11,22 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventide.operators.scan import add_order_ranges
+from eventide.operators.scan import order_splits
 
 
 def write_replay_files(df: DataFrame, path: str, *, order: str = "seq", files: int = 8) -> int:
     """Write ``df`` under ``path`` as up to ``files`` parquet files of consecutive ``order`` ranges, in order.
 
     Returns the number of files written. Each range is written by its own job after the previous one, so file
-    modification times follow arrival order.
+    modification times follow arrival order; the range filter is pushed into the source scan.
     """
-    ranged = add_order_ranges(df, order, min_ranges=files, rows_per_range=1 << 62).persist()
-    ids = [r[0] for r in ranged.select("_range").distinct().orderBy("_range").collect()]
-    for i in ids:
-        (ranged.where(F.col("_range") == i).drop("_range").coalesce(1)
-         .write.mode("append").parquet(path))
-    ranged.unpersist()
-    return len(ids)
+    splits = order_splits(df, order, min_ranges=files, rows_per_range=1 << 62)
+    edges = [None, *splits, None]
+    col = F.col(order)
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (col >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (col < F.lit(hi))
+        df.where(cond).coalesce(1).write.mode("append").parquet(path)
+    return len(edges) - 1
 
 
 def replay_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1) -> DataFrame:

@@ -62,3 +62,24 @@ def test_matches_reference_sql(spark, sf001, duck, query, sql):
     rel = duck.execute(sql)
     assert df.columns == [d[0] for d in rel.description]
     assert rows_of(df.collect()) == rows_of(rel.fetchall())
+
+
+# Queries built on ordered scans, rerun with small ranges so the cross-range carry is exercised on real tables.
+SCANNED = {"baseline_window_alerts", "account_baselines", "deduped_baseline_alerts", "late_row_flags",
+           "late_rows_side_output", "late_row_daily_summary", "account_local_day_counts", "running_reduce_totals",
+           "running_sum_per_account", "keyed_running_max", "previous_txn_per_account", "txn_dedup_recent",
+           "profile_asof_enrich", "rule_validity_intervals", "rule_broadcast_enrich", "window_threshold_alerts"}
+SCAN_CASES = [c for c in CASES if c[0].__name__ in SCANNED]
+
+
+@pytest.mark.parametrize("query,sql", SCAN_CASES, ids=[q.__name__ for q, _ in SCAN_CASES])
+def test_matches_reference_sql_with_many_ranges(spark, sf001, duck, query, sql):
+    from eventide.operators.scan import ROWS_PER_RANGE_CONF
+
+    spark.conf.set(ROWS_PER_RANGE_CONF, "2500")
+    try:
+        df = query(spark, sf001)
+        got = rows_of(df.collect())
+    finally:
+        spark.conf.unset(ROWS_PER_RANGE_CONF)
+    assert got == rows_of(duck.execute(sql).fetchall())
