@@ -138,3 +138,42 @@ def balance_state_probe(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 BALANCE_STATE_PROBE_SQL = "SELECT *, false AS state_hit FROM balance_records"
+
+
+def write_validated(spark: SparkSession, base_dir: str, valid_path: str, quarantine_path: str) -> None:
+    """Valid balance records onward; failing ones with their reason to the quarantine table."""
+    from eventide.operators.quarantine import split
+
+    checked = balance_record_validate(spark, base_dir).persist()
+    valid, quarantined = split(checked)
+    valid.write.mode("errorifexists").parquet(valid_path)
+    quarantined.write.mode("errorifexists").parquet(quarantine_path)
+    checked.unpersist()
+
+
+def insert_records(spark: SparkSession, base_dir: str, conn, table: str = "Position_Account_Balance",
+                   rejected_path: str | None = None) -> None:
+    """Plain INSERT of every fitting record with a fresh id into ``table`` over JDBC (credentials in ``conn``).
+
+    Records over the table's column lengths are not inserted; they go to ``rejected_path`` if given.
+    """
+    from eventide.sources.jdbc import append
+
+    if rejected_path:
+        balance_records(spark, base_dir).where(too_long()).write.mode("errorifexists").parquet(rejected_path)
+    append(balance_record_insert(spark, base_dir), conn, table)
+
+
+def append_idempotent(spark: SparkSession, records: DataFrame, target_path: str) -> int:
+    """Append content-keyed balance rows to the table at ``target_path``, skipping ids already present.
+
+    Each append is a new version holding the previous rows plus the new ones; replaying the same records leaves the
+    content unchanged. Returns the version written.
+    """
+    from eventide.sources.store import merge_into
+
+    def merge(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+        new = new_rows_for(current, incoming).select(*BALANCE_COLUMNS)
+        return new if current is None else current.select(*BALANCE_COLUMNS).unionByName(new)
+
+    return merge_into(spark, target_path, records, merge)

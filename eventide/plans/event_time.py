@@ -254,3 +254,20 @@ WITH t AS (SELECT seq, account_key, event_ms - (event_ms - 57600000) % 86400000
 SELECT seq, account_key, window_start, amount FROM t
 QUALIFY amount = max(amount) OVER (PARTITION BY account_key, window_start)
 """
+
+
+def write_late_rows(spark: SparkSession, base_dir: str, windows_path: str, late_path: str) -> None:
+    """On-time 5 s window sums to ``windows_path`` and the late rows to the side table ``late_path``.
+
+    Both come from one flagged pass; the late side is a filter of it, so on-time results are unaffected.
+    """
+    flagged = flag_late_rows(transactions(spark, base_dir), "event_ms", size_ms=BASELINE_WINDOW_MS,
+                             delay_ms=BASELINE_DELAY_MS).persist()
+    on_time = keyed(flagged.where(~F.col("late")))
+    (on_time.groupBy("account_key", "window_start", "window_end")
+     .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast("long")).alias("total"))
+     .write.mode("errorifexists").parquet(windows_path))
+    (flagged.where(F.col("late")).select("seq", "account_key", "amount", "event_ms", "watermark",
+                                         (F.col("watermark") - F.col("event_ms")).alias("lateness_ms"))
+     .write.mode("errorifexists").parquet(late_path))
+    flagged.unpersist()

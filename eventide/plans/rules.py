@@ -99,3 +99,22 @@ e AS (SELECT w.*, r.threshold FROM w ASOF LEFT JOIN (SELECT * FROM rule_updates
 SELECT account_key, window_start, total, threshold, last_seq FROM e
 WHERE total IS NOT NULL AND threshold IS NOT NULL AND total > threshold
 """
+
+
+def merge_rule_updates(spark: SparkSession, table_path: str, updates: DataFrame,
+                       null_key_path: str | None = None) -> int:
+    """Upsert a batch of rule updates into the keyed rule table at ``table_path``; returns the new version.
+
+    Idempotent: merging the same updates again, or merging them in several batches in seq order, gives the same
+    table. Updates without a rule key are appended to ``null_key_path`` if given.
+    """
+    from eventide.sources.store import merge_into
+
+    if null_key_path:
+        null_key_updates(updates).write.mode("append").parquet(null_key_path)
+    return merge_into(spark, table_path, updates, upsert_rules)
+
+
+def write_alerts(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Compute the threshold alerts and write them to the alert table at ``path``."""
+    window_threshold_alerts(spark, base_dir).write.mode("errorifexists").parquet(path)

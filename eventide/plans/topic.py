@@ -95,3 +95,16 @@ def local_day_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = drop_late_rows(usable, "event_ms", delay_ms=0,
                           order=[F.unix_micros("timestamp"), F.col("partition"), F.col("offset")], **LOCAL_DAY)
     return kept.groupBy("account_key", "window_start", "window_end").agg(F.count(F.lit(1)).alias("n"))
+
+
+def write_parsed(spark: SparkSession, base_dir: str, valid_path: str, quarantine_path: str) -> None:
+    """Typed transaction rows onward; invalid payloads with partition, offset and reason to quarantine."""
+    parsed = parse_payloads(topic_messages(spark, base_dir)).persist()
+    (parsed.where(F.col("payload_error").isNull())
+     .select("partition", "offset", "txn_id", "account_key", "amount", "event_ms",
+             F.unix_millis("timestamp").alias("broker_ms"))
+     .write.mode("errorifexists").parquet(valid_path))
+    (parsed.where(F.col("payload_error").isNotNull())
+     .select("topic", "partition", "offset", "value", "payload_error")
+     .write.mode("errorifexists").parquet(quarantine_path))
+    parsed.unpersist()

@@ -294,3 +294,21 @@ def amount_anomaly_model(spark: SparkSession, base_dir: str) -> DataFrame:
                                       (a - F.col("mean_prior")) / F.col("std_prior"))))
     alerts = scored.where((F.col("n_prior") >= ANOMALY_MIN_HISTORY) & (F.abs(F.col("z")) > ANOMALY_Z))
     return alerts.select("seq", "account_key", "amount", "n_prior", "mean_prior", "std_prior", "z")
+
+
+def write_validated(spark: SparkSession, base_dir: str, clean_path: str, quarantine_path: str) -> None:
+    """Clean transactions onward to ``clean_path``; failing ones with their reason to ``quarantine_path``."""
+    from eventide.operators.quarantine import split
+
+    checked = txn_validation(transactions(spark, base_dir)).persist()
+    clean, quarantined = split(checked)
+    clean.write.mode("errorifexists").parquet(clean_path)
+    quarantined.write.mode("errorifexists").parquet(quarantine_path)
+    checked.unpersist()
+
+
+def export_tuple_lines(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Write every transaction as a ``(account,amount)`` text line to the folder ``path``."""
+    from eventide.sources.text import write_lines
+
+    write_lines(tuple_text_export(spark, base_dir), path, "line")

@@ -83,3 +83,9 @@ def test_matches_reference_sql_with_many_ranges(spark, sf001, duck, query, sql):
     finally:
         spark.conf.unset(ROWS_PER_RANGE_CONF)
     assert got == rows_of(duck.execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd, duck_odd, query, sql):
+    """The small copy with nulls, repeated rows and repeated keys."""
+    assert rows_of(query(spark, odd).collect()) == rows_of(duck_odd.execute(sql).fetchall())
