@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventide.operators.merge import tagged_merge
-from eventide.sources.topic import parse_payloads
-from eventide.streaming.stateful import (AsOfProcessor, BaselineProcessor, FirstSeenProcessor, KeyedFoldProcessor,
+from eventide.sources.topic import POSITION, decode_utf8, parse_payloads
+from eventide.streaming.stateful import (AsOfProcessor, BaselineProcessor, DedupWithinHorizonProcessor,
+                                         FirstSeenProcessor, KeyedFoldProcessor,
                                          MapStateProbeProcessor, PreviousRowProcessor, RunningReduceProcessor,
                                          use_rocksdb_state)
 
@@ -138,6 +139,57 @@ def topic_payload_stream(messages: DataFrame) -> DataFrame:
     return parse_payloads(messages)
 
 
+def dedup_recent_stream(txn: DataFrame, horizon_ms: int = 600_000) -> DataFrame:
+    """Drops copies of a txn_id arriving within ``horizon_ms`` of an earlier copy; state expires after the horizon.
+
+    The watermark runs on arrival time with no delay (arrivals come in order), and an event-time timer per txn_id
+    clears its state once the horizon has passed.
+    """
+    use_rocksdb_state(txn.sparkSession)
+    timed = txn.withColumn("arrival_time", F.timestamp_millis("arrival_ms")).withWatermark("arrival_time", "0 seconds")
+    cols = ["seq", "txn_id", "account_key", "amount", "arrival_ms"]
+    return timed.groupBy("txn_id").transformWithStateInPandas(
+        DedupWithinHorizonProcessor(horizon_ms, columns=cols),
+        "seq long, txn_id string, account_key string, amount int, arrival_ms long", "Append", "EventTime")
+
+
+def second_sums_stream(txn: DataFrame, *, clock_ms: str | None = "arrival_ms") -> DataFrame:
+    """Per account 1 s processing-time sums, re-emitted with their updated value as batches arrive (update mode).
+
+    ``clock_ms`` is a supplied arrival-time column (replayable); ``None`` uses the engine's wall clock, read once
+    per micro-batch.
+    """
+    rows = txn.where(F.col("account_key").isNotNull())
+    clock = F.timestamp_millis(F.col(clock_ms)) if clock_ms else F.current_timestamp()
+    timed = rows.withColumn("clock", clock).withWatermark("clock", "0 seconds")
+    agg = timed.groupBy("account_key", F.window("clock", "1 second").alias("w")).agg(
+        F.sum(F.col("amount").cast("long")).alias("total"))
+    return agg.select("account_key", F.unix_millis("w.start").alias("window_start"),
+                      F.unix_millis("w.end").alias("window_end"), "total")
+
+
+def local_day_counts_stream(messages: DataFrame) -> DataFrame:
+    """Topic messages counted per account and UTC+8 day under a zero-delay watermark; each day emitted once closed."""
+    usable = parse_payloads(messages, require_amount=False).where(F.col("payload_error").isNull())
+    timed = with_event_time(usable).withWatermark("event_time", "0 seconds")
+    agg = timed.groupBy("account_key", F.window("event_time", "1 day", "1 day", "16 hours").alias("w")).agg(
+        F.count(F.lit(1)).alias("n"))
+    return agg.select("account_key", F.unix_millis("w.start").alias("window_start"),
+                      F.unix_millis("w.end").alias("window_end"), "n")
+
+
+def replay_dedup_stream(messages: DataFrame) -> DataFrame:
+    """Each topic position once, even across consumer restarts (seen positions are kept in state)."""
+    return messages.dropDuplicates(POSITION).select(
+        "topic", "partition", "offset", decode_utf8("key").alias("key_text"),
+        decode_utf8("value").alias("value_text"), "timestamp")
+
+
+def echo_stream(messages: DataFrame) -> DataFrame:
+    """Every message value as UTF-8 text; write it with :func:`eventide.sources.text.write_line_stream`."""
+    return messages.select("partition", "offset", decode_utf8("value").alias("value_text"))
+
+
 def write_batches(df: DataFrame, path: str, checkpoint: str, *, split_on: str | None = None,
                   quarantine_path: str | None = None, output_mode: str = "append",
                   trigger: dict | None = None):

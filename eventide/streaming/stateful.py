@@ -242,3 +242,45 @@ class MapStateProbeProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class DedupWithinHorizonProcessor(StatefulProcessor):
+    """Drops a row when an earlier row of its key arrived within ``horizon_ms`` before it.
+
+    State is the key's latest arrival time, cleared by an event-time timer once the watermark (on arrival time) has
+    passed that arrival plus the horizon, so state is bounded by the keys seen within the horizon.
+    """
+
+    def __init__(self, horizon_ms: int, arrival: str = "arrival_ms", order: str = "seq",
+                 columns: list[str] | None = None):
+        self.horizon, self.arrival, self.order, self.columns = horizon_ms, arrival, order, columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.last = handle.getValueState("last_arrival", "last_arrival long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _rows(rows, [self.order])
+        arrivals = batch[self.arrival].astype("int64").to_numpy()
+        before = self.last.get()[0] if self.last.exists() else None
+        # Latest arrival among strictly earlier rows, seeded with the stored one.
+        running = np.maximum.accumulate(arrivals)
+        prev = np.concatenate([[np.iinfo("int64").min if before is None else before], running[:-1]])
+        if before is not None:
+            prev = np.maximum(prev, before)
+        keep = (prev == np.iinfo("int64").min) | (prev < arrivals - self.horizon)
+        latest = int(max(running[-1], before if before is not None else running[-1]))
+        if before is not None:
+            self.handle.deleteTimer(before + self.horizon)
+        self.last.update((latest,))
+        self.handle.registerTimer(latest + self.horizon)
+        kept = batch[keep]
+        if len(kept):
+            yield kept[self.columns] if self.columns else kept
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.last.clear()
+        return iter([])
+
+    def close(self) -> None:
+        pass

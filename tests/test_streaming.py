@@ -122,3 +122,51 @@ def test_balance_probe_stream_passes_rows(spark, run_dir):
     jobs.run_to_end(jobs.balance_probe_stream(stream_of(spark, src, schema)), out, f"{run_dir}/ck")
     got = collect(spark, out)
     assert len(got) == 4 and not any(r.state_hit for r in got)
+
+
+def test_dedup_recent_stream_bounds_state_by_horizon(spark, run_dir):
+    src, out = f"{run_dir}/src", f"{run_dir}/out"
+    h, t0 = 600_000, 1_772_323_200_000  # arrivals start at 2026-03-01 00:00 UTC
+    put(spark, src, [txn_row(1, "A", 1, 0, t0, "x"), txn_row(2, "A", 1, 0, t0 + 100_000, "x"),
+                     txn_row(3, "B", 2, 0, t0 + 200_000, "y")])
+    put(spark, src, [txn_row(4, "A", 1, 0, t0 + 650_000, "x"), txn_row(5, "B", 2, 0, t0 + 900_000, "y")])
+    put(spark, src, [txn_row(6, "A", 1, 0, t0 + 1_300_000, "x"), txn_row(7, "C", 3, 0, t0 + 2_000_000, "z")])
+    put(spark, src, [txn_row(8, "A", 1, 0, t0 + 2_100_000, "x")])
+    jobs.run_to_end(jobs.dedup_recent_stream(stream_of(spark, src), h), out, f"{run_dir}/ck")
+    got = sorted(r.seq for r in collect(spark, out))
+    # 2 and 4 repeat x within ten minutes of an earlier copy; 6 comes 650 s after 4, 8 comes 800 s after 6
+    assert got == [1, 3, 5, 6, 7, 8]
+
+
+def test_arrival_second_sums_stream_final_values(spark, run_dir):
+    src, out = f"{run_dir}/src", f"{run_dir}/out"
+    t0 = 1_772_323_200_000  # arrivals start at 2026-03-01 00:00 UTC
+    put(spark, src, [txn_row(1, "A", 1000, 0, t0 + 100), txn_row(2, "A", 2000, 0, t0 + 900)])
+    put(spark, src, [txn_row(3, "A", 3000, 0, t0 + 1000), txn_row(4, "A", 5, 0, t0 + 950),
+                     txn_row(5, None, 9, 0, t0 + 960)])
+    jobs.run_to_end(jobs.second_sums_stream(stream_of(spark, src)), out, f"{run_dir}/ck", output_mode="update")
+    rows = spark.read.parquet(out).collect()
+    final = {}
+    for r in sorted(rows, key=lambda r: r.batch_id):
+        final[r.window_start] = r.total
+    assert final == {t0: 3005, t0 + 1000: 3000}
+
+
+def test_topic_streams(spark, run_dir):
+    schema = SCHEMAS["topic_messages"]
+    import datetime
+    ts = datetime.datetime(2026, 3, 1, 1, 0, tzinfo=datetime.timezone.utc)
+    # made-up topic messages: a valid one, a replayed copy of it, and an invalid payload
+    msgs = [(b"AC1", b"t1,AC1,5,2026-03-01 10:00:00", "transaction", 0, 7, ts, 0),
+            (b"AC1", b"t1,AC1,5,2026-03-01 10:00:00", "transaction", 0, 7, ts, 0),
+            (None, b"junk", "transaction", 1, 3, ts, 0)]
+    src = f"{run_dir}/src"
+    put(spark, src, [tuple(bytearray(v) if isinstance(v, bytes) else v for v in m) for m in msgs], schema)
+    q = jobs.write_batches(jobs.topic_payload_stream(stream_of(spark, src, schema)), f"{run_dir}/valid",
+                           f"{run_dir}/ck1", split_on="payload_error", quarantine_path=f"{run_dir}/bad",
+                           trigger={"availableNow": True})
+    q.awaitTermination()
+    assert spark.read.parquet(f"{run_dir}/valid").count() == 2
+    assert [r.offset for r in spark.read.parquet(f"{run_dir}/bad").collect()] == [3]
+    jobs.run_to_end(jobs.replay_dedup_stream(stream_of(spark, src, schema)), f"{run_dir}/dedup", f"{run_dir}/ck2")
+    assert sorted((r.partition, r.offset) for r in collect(spark, f"{run_dir}/dedup")) == [(0, 7), (1, 3)]
