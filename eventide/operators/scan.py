@@ -14,6 +14,9 @@ These helpers run a two-level scan instead:
 3. Each group's summary goes into a small per-(key, range) table, which is scanned across ranges; the summary of all
    earlier ranges is joined back and combined with the in-range value.
 
+With keys, only keys holding more than ``rows_per_range`` rows (a list bounded by ``rows / rows_per_range``) are
+cut into ranges; every other key is scanned whole, so the carried table stays small however many keys there are.
+
 The big input is shuffled once, on (key, range); the summary table is the only other exchange.
 """
 
@@ -115,6 +118,36 @@ def add_order_ranges(df: DataFrame, order: str | Column, *, rows_per_range: int
     return with_ranges(df, order, splits, out)
 
 
+def hot_keys(df: DataFrame, key_col: str, rows_per_range: int) -> DataFrame:
+    """Keys with more than ``rows_per_range`` rows, as a small local DataFrame.
+
+    Their number is at most ``rows / rows_per_range``, so the list is collected and broadcast by construction.
+    """
+    spark = df.sparkSession
+    counted = df.groupBy(key_col).agg(F.count(F.lit(1)).alias("_n"))
+    rows = counted.where(F.col("_n") > rows_per_range).select(key_col).collect()
+    return spark.createDataFrame(rows, counted.select(key_col).schema)
+
+
+def _split_hot_keys(base: DataFrame, order: Column, rows_per_range: int | None, min_ranges: int
+                    ) -> tuple[DataFrame, bool]:
+    """Range-split only the keys too big for one task; every other key is one group (range 0)."""
+    spark = base.sparkSession
+    rows_per_range = rows_per_range or rows_per_range_of(spark)
+    if min_ranges > 1:
+        hot = base.select("_scan_key").distinct()
+    else:
+        hot = hot_keys(base, "_scan_key", rows_per_range)
+        if hot.isEmpty():
+            return base.withColumn(RANGE_COL, F.lit(0)), True
+    flagged = base.join(F.broadcast(hot.withColumn("_scan_hot", F.lit(True))), "_scan_key", "left")
+    hot_rows = flagged.where(F.col("_scan_hot"))
+    splits = order_splits(hot_rows, order, rows_per_range=rows_per_range, min_ranges=min_ranges)
+    ranged = with_ranges(flagged, order, splits, out="_scan_hot_range")
+    ranged = ranged.withColumn(RANGE_COL, F.when(F.col("_scan_hot"), F.col("_scan_hot_range")).otherwise(F.lit(0)))
+    return ranged.drop("_scan_hot", "_scan_hot_range"), not splits
+
+
 def _within(kind: str, v: Column, w) -> Column:
     if kind == "max":
         return F.max(v).over(w)
@@ -184,6 +217,8 @@ def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column]
         base = base.withColumn("_scan_key", F.lit(0))
     if RANGE_COL in base.columns:
         single_range = False
+    elif keys:
+        base, single_range = _split_hot_keys(base, order_cols[0], rows_per_range, min_ranges)
     else:
         splits = order_splits(base, order_cols[0], rows_per_range=rows_per_range, min_ranges=min_ranges)
         base = with_ranges(base, order_cols[0], splits)

@@ -70,7 +70,9 @@ def heavy_hitters(df: DataFrame, *, key: str, share: float = 0.01, error: float
     rows = df.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias("key"))
     summaries = rows.mapInPandas(lambda it: _misra_gries(it, capacity),
                                  schema="key string, count long, rows long")
-    merged = summaries.groupBy("key").agg(F.sum("count").alias(out), F.sum("rows").alias("_rows"))
-    total = merged.select(F.sum("_rows")).scalar()
-    return (merged.where(F.col("key").isNotNull() & (F.col(out) >= F.lit(share - error) * total))
+    # The merged summaries hold at most (tasks x capacity) rows; keep them so the total and the report share one
+    # pass over the data.
+    merged = summaries.groupBy("key").agg(F.sum("count").alias(out), F.sum("rows").alias("_rows")).persist()
+    total = merged.agg(F.sum("_rows")).first()[0] or 0
+    return (merged.where(F.col("key").isNotNull() & (F.col(out) >= F.lit((share - error) * total)))
             .select(F.col("key").alias(key), F.col(out)))

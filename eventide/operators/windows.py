@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import with_window
@@ -37,13 +37,30 @@ def window_mean(df: DataFrame, *, keys: Sequence[str], time_ms: str, size_ms: in
 
 def window_median(df: DataFrame, *, keys: Sequence[str], time_ms: str, size_ms: int, offset_ms: int = 0,
                   value: str = "amount") -> DataFrame:
-    """Exact median of non-null ``value`` per window (mean of the middle two for even counts).
+    """Exact median of non-null ``value`` per window (mean of the middle two for even counts; null if none).
 
-    Spark's exact percentile keeps a value -> count map per group and merges it map-side, so a window's memory is
-    bounded by its distinct values, not its rows.
+    Built from a value histogram: (window, value) counts are combined map-side, then a window over each group's
+    distinct values (sorted, spillable) finds the middle ranks. Memory never holds a group's rows, and a hot
+    group's work is bounded by its distinct values.
     """
     windowed = with_window(df, time_ms, size_ms, offset_ms)
-    return windowed.groupBy(*keys, "window_start").agg(F.median(F.col(value).cast("double")).alias("median"))
+    group = [*keys, "window_start"]
+    v = F.col(value)
+    hist = windowed.where(v.isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (hist.withColumn("_cum", F.sum("_c").over(upto))
+              .withColumn("_n", F.sum("_c").over(Window.partitionBy(*group))))
+    lo_rank = F.floor((F.col("_n") + 1) / 2)
+    hi_rank = F.floor(F.col("_n") / 2) + 1
+
+    def holds(rank: Column) -> Column:
+        return (F.col("_cum") - F.col("_c") < rank) & (rank <= F.col("_cum"))
+
+    medians = ranked.groupBy(*group).agg(
+        ((F.max(F.when(holds(lo_rank), v)).cast("double") + F.max(F.when(holds(hi_rank), v)).cast("double"))
+         / 2).alias("median"))
+    groups = windowed.select(*group).distinct()
+    return groups.join(medians, on=group, how="left")
 
 
 def rows_at_window_extreme(df: DataFrame, *, keys: Sequence[str], time_ms: str, size_ms: int, offset_ms: int = 0,

@@ -13,7 +13,8 @@ from eventide.streaming.replay import replay_stream, write_replay_files
 WINDOW_OUTPUT = "account_key string, window_start long, window_end long, n long, total long"
 
 
-def micro_batch_late_drop(spark: SparkSession, base_dir: str, batches: int = 8) -> DataFrame:
+def micro_batch_late_drop(spark: SparkSession, base_dir: str, batches: int = 8, files_per_batch: int = 1
+                          ) -> DataFrame:
     """Per account 5 s window sums from a live stream, where Spark's watermark judges lateness per micro-batch.
 
     Transactions are replayed in arrival order as ``batches`` micro-batches. The watermark (1 s behind the largest
@@ -22,7 +23,8 @@ def micro_batch_late_drop(spark: SparkSession, base_dir: str, batches: int = 8)
     are not emitted: the stream has not closed them yet.
     """
     run = scratch_path(spark, "micro_batch_late_drop")
-    write_replay_files(transactions(spark, base_dir), f"{run}/input", order="seq", files=batches)
-    stream = replay_stream(spark, f"{run}/input", SCHEMAS["txn_events"])
+    write_replay_files(transactions(spark, base_dir), f"{run}/input", order="seq", batches=batches,
+                       files_per_batch=files_per_batch)
+    stream = replay_stream(spark, f"{run}/input", SCHEMAS["txn_events"], files_per_batch=files_per_batch)
     run_to_end(window_count_sum_stream(stream), f"{run}/out", f"{run}/checkpoint")
     return spark.read.schema(WINDOW_OUTPUT).parquet(f"{run}/out")

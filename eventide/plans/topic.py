@@ -89,12 +89,21 @@ def topic_account_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def local_day_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Messages per account and UTC+8 day, in arrival order with a zero-delay watermark; replays count again."""
+    """Messages per account and UTC+8 day, in arrival order with a zero-delay watermark; replays count again.
+
+    Copies of a position are identical, so they share their event time and their lateness. Usable messages are
+    first collapsed to one row per position with its number of copies (a map-side-combined aggregate, so a huge
+    group of copies stays cheap); the watermark runs over positions in (timestamp, partition, offset) order, and
+    kept positions add their copies to the counts.
+    """
     parsed = parse_payloads(topic_messages(spark, base_dir), require_amount=False)
     usable = parsed.where(F.col("payload_error").isNull())
-    kept = drop_late_rows(usable, "event_ms", delay_ms=0,
+    positions = usable.groupBy(*POSITION).agg(
+        F.count(F.lit(1)).alias("copies"), F.first("account_key").alias("account_key"),
+        F.first("event_ms").alias("event_ms"), F.first("timestamp").alias("timestamp"))
+    kept = drop_late_rows(positions, "event_ms", delay_ms=0,
                           order=[F.unix_micros("timestamp"), F.col("partition"), F.col("offset")], **LOCAL_DAY)
-    return kept.groupBy("account_key", "window_start", "window_end").agg(F.count(F.lit(1)).alias("n"))
+    return kept.groupBy("account_key", "window_start", "window_end").agg(F.sum("copies").alias("n"))
 
 
 def write_parsed(spark: SparkSession, base_dir: str, valid_path: str, quarantine_path: str) -> None:

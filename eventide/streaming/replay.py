@@ -14,13 +14,16 @@ from pyspark.sql.types import StructType
 from eventide.operators.scan import order_splits
 
 
-def write_replay_files(df: DataFrame, path: str, *, order: str = "seq", files: int = 8) -> int:
-    """Write ``df`` under ``path`` as up to ``files`` parquet files of consecutive ``order`` ranges, in order.
-
-    Returns the number of files written. Each range is written by its own job after the previous one, so file
-    modification times follow arrival order; the range filter is pushed into the source scan.
+def write_replay_files(df: DataFrame, path: str, *, order: str = "seq", batches: int = 8,
+                       files_per_batch: int = 1) -> int:
+    """Write ``df`` under ``path`` as ``batches`` consecutive ``order`` ranges of ``files_per_batch`` files each.
+
+    Each range is written by its own job after the previous one, so every file of a range is older than every file
+    of the next; reading with ``maxFilesPerTrigger = files_per_batch`` replays one range per micro-batch, in order.
+    The range filter is pushed into the source scan, and each range is written by ``files_per_batch`` tasks.
+    Returns the number of ranges.
     """
-    splits = order_splits(df, order, min_ranges=files, rows_per_range=1 << 62)
+    splits = order_splits(df, order, min_ranges=batches, rows_per_range=1 << 62)
     edges = [None, *splits, None]
     col = F.col(order)
     for lo, hi in zip(edges[:-1], edges[1:]):
@@ -29,7 +32,8 @@ def write_replay_files(df: DataFrame, path: str, *, order: str = "seq", files: i
             cond = cond & (col >= F.lit(lo))
         if hi is not None:
             cond = cond & (col < F.lit(hi))
-        df.where(cond).coalesce(1).write.mode("append").parquet(path)
+        (df.where(cond).repartitionByRange(files_per_batch, order).sortWithinPartitions(order)
+         .write.mode("append").parquet(path))
     return len(edges) - 1
 
 

@@ -76,7 +76,7 @@ SCAN_CASES = [c for c in CASES if c[0].__name__ in SCANNED]
 def test_matches_reference_sql_with_many_ranges(spark, sf001, duck, query, sql):
     from eventide.operators.scan import ROWS_PER_RANGE_CONF
 
-    spark.conf.set(ROWS_PER_RANGE_CONF, "2500")
+    spark.conf.set(ROWS_PER_RANGE_CONF, "1000")
     try:
         df = query(spark, sf001)
         got = rows_of(df.collect())
