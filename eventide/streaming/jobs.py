@@ -190,6 +190,31 @@ def echo_stream(messages: DataFrame) -> DataFrame:
     return messages.select("partition", "offset", decode_utf8("value").alias("value_text"))
 
 
+def latest_per_key_stream(stream: DataFrame, *, key: str, order: str = "seq", columns: list[str]) -> DataFrame:
+    """The current row of every key (last write wins); run in update mode to upsert changed keys each batch."""
+    picked = stream.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(order)).alias("_row"))
+    return picked.select(key, *[F.col("_row")[c].alias(c) for c in columns])
+
+
+def local_day_window_stream(txn: DataFrame) -> DataFrame:
+    """Per account and UTC+8 day, rows kept by a zero-delay watermark; each day is emitted once, when closed."""
+    return window_count_sum_stream(txn, size="1 day", delay="0 seconds", offset="16 hours").select(
+        "account_key", "window_start", "window_end", "n")
+
+
+def jdbc_append_stream(df: DataFrame, conn, table: str, checkpoint: str, trigger: dict | None = None):
+    """Start a query appending every micro-batch to a relational table (at-least-once: use content ids and
+    :func:`eventide.sources.jdbc.append_new` when replays must not duplicate rows)."""
+    from eventide.sources.jdbc import append
+
+    writer = (df.writeStream.foreachBatch(lambda batch, _: append(batch, conn, table))
+              .option("checkpointLocation", checkpoint))
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def write_batches(df: DataFrame, path: str, checkpoint: str, *, split_on: str | None = None,
                   quarantine_path: str | None = None, output_mode: str = "append",
                   trigger: dict | None = None):

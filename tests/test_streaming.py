@@ -170,3 +170,33 @@ def test_topic_streams(spark, run_dir):
     assert [r.offset for r in spark.read.parquet(f"{run_dir}/bad").collect()] == [3]
     jobs.run_to_end(jobs.replay_dedup_stream(stream_of(spark, src, schema)), f"{run_dir}/dedup", f"{run_dir}/ck2")
     assert sorted((r.partition, r.offset) for r in collect(spark, f"{run_dir}/dedup")) == [(0, 7), (1, 3)]
+
+
+def test_latest_profile_stream_upserts(spark, run_dir):
+    schema = SCHEMAS["account_profiles"]
+    src, out = f"{run_dir}/src", f"{run_dir}/out"
+    put(spark, src, [(1, "A", "Ann", 30, 1), (2, "B", "Bo", 40, 2), (3, None, "X", 1, 3)], schema)
+    put(spark, src, [(5, "A", None, None, 5), (4, "A", "Old", 20, 4)], schema)
+    stream = jobs.latest_per_key_stream(stream_of(spark, src, schema), key="account_key",
+                                        columns=["seq", "holder_name", "age"])
+    jobs.run_to_end(stream, out, f"{run_dir}/ck", output_mode="update")
+    final = {}
+    for r in sorted(spark.read.parquet(out).collect(), key=lambda r: r.batch_id):
+        final[r.account_key] = (r.seq, r.holder_name, r.age)
+    assert final == {"A": (5, None, None), "B": (2, "Bo", 40)}
+
+
+def test_local_day_window_stream_emits_closed_days(spark, run_dir):
+    src, out = f"{run_dir}/src", f"{run_dir}/out"
+    day = 86_400_000
+    d0 = 1_772_294_400_000  # 2026-02-28 16:00 UTC, midnight of 2026-03-01 in UTC+8
+    put(spark, src, [txn_row(1, "A", 1, d0 + 5), txn_row(2, "A", 1, d0 + 10)])
+    put(spark, src, [txn_row(3, "A", 1, d0 + day + 1), txn_row(4, "A", 1, d0 + 7)])
+    put(spark, src, [txn_row(6, "A", 1, d0 + 2 * day + 5)])
+    put(spark, src, [txn_row(5, "A", 1, d0 + 8), txn_row(7, "A", 1, d0 + 3 * day)])
+    jobs.run_to_end(jobs.local_day_window_stream(stream_of(spark, src)), out, f"{run_dir}/ck")
+    got = sorted((r.window_start, r.n) for r in collect(spark, out))
+    # Late rows are judged against the previous batch's watermark: seq 4 shares a batch with the row that moves
+    # the watermark past its day and still counts; seq 5 comes two batches later and is dropped. The last day is
+    # still open when the input ends.
+    assert got == [(d0, 3), (d0 + day, 1), (d0 + 2 * day, 1)]
