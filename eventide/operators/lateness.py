@@ -36,7 +36,10 @@ def late_flag(window_end: str | Column = "window_end", watermark: str | Column =
 
 def flag_late_rows(df: DataFrame, event_ms: str, *, size_ms: int, delay_ms: int, offset_ms: int = 0,
                    order: Sequence[str | Column] = ("seq",), **scan_options) -> DataFrame:
-    """Add ``window_start``, ``window_end``, ``watermark`` and ``late`` for tumbling windows on ``event_ms``."""
+    """Add ``window_start``, ``window_end``, ``watermark`` and ``late`` for tumbling windows on ``event_ms``.
+
+    ``scan_options`` go to :func:`eventide.operators.scan.running` (e.g. ``ranges_from``).
+    """
     windowed = with_window(df, event_ms, size_ms, offset_ms)
     marked = with_watermark(windowed, event_ms, order=order, delay_ms=delay_ms, **scan_options)
     return marked.withColumn("late", late_flag())

@@ -197,12 +197,17 @@ def _combine(kind: str, earlier: Column, within: Column) -> Column:
 
 
 def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column], outputs: dict[str, Running],
-            inclusive: bool = True, rows_per_range: int | None = None, min_ranges: int = 1) -> DataFrame:
+            inclusive: bool = True, rows_per_range: int | None = None, min_ranges: int = 1,
+            ranges_from: DataFrame | None = None) -> DataFrame:
     """Add one column per ``outputs`` entry: the running aggregate over the key's rows in ``order``.
 
     ``inclusive`` includes the current row; otherwise only strictly earlier rows count (a row never sees itself).
     Keys compare null-safely (a null key is a key). ``order`` should be unique per key; its first column decides
     the ranges. Columns named ``_range``/``_scan_*`` are reserved.
+
+    ``ranges_from`` optionally gives a cheaper DataFrame with the same first order column (for instance the raw
+    table before a deduplication) to place the range boundaries; any boundaries give the same result, they only
+    balance the work, so this saves recomputing an expensive input. Used for scans without keys.
     """
     keys = list(keys)
     order_cols = [_as_col(o) for o in order]
@@ -220,7 +225,8 @@ def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column]
     elif keys:
         base, single_range = _split_hot_keys(base, order_cols[0], rows_per_range, min_ranges)
     else:
-        splits = order_splits(base, order_cols[0], rows_per_range=rows_per_range, min_ranges=min_ranges)
+        source = base if ranges_from is None else ranges_from
+        splits = order_splits(source, order_cols[0], rows_per_range=rows_per_range, min_ranges=min_ranges)
         base = with_ranges(base, order_cols[0], splits)
         single_range = not splits
 

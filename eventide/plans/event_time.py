@@ -17,9 +17,10 @@ from eventide.operators.windows import (rows_at_window_extreme, window_count_sum
 from eventide.plans.common import BASELINE_DELAY_MS, BASELINE_WINDOW_MS, LOCAL_DAY, keyed, transactions
 
 
-def _kept_baseline_windows(txn: DataFrame) -> DataFrame:
+def _kept_baseline_windows(txn: DataFrame, ranges_from: DataFrame | None = None) -> DataFrame:
     """Per (account, 5 s window): n kept rows and their total, late rows dropped by the 1 s watermark."""
-    kept = keyed(drop_late_rows(txn, "event_ms", size_ms=BASELINE_WINDOW_MS, delay_ms=BASELINE_DELAY_MS))
+    kept = keyed(drop_late_rows(txn, "event_ms", size_ms=BASELINE_WINDOW_MS, delay_ms=BASELINE_DELAY_MS,
+                                ranges_from=ranges_from))
     return kept.groupBy("account_key", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast("long")).alias("total"))
 
@@ -69,7 +70,8 @@ def deduped_baseline_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The baseline job after first-seen deduplication by txn_id, so redeliveries do not inflate sums."""
     txn = transactions(spark, base_dir).select("seq", "txn_id", "account_key", "amount", "event_ms")
     deduped = first_per_key(txn, keys=["txn_id"], order="seq")
-    windows = _kept_baseline_windows(deduped)
+    # Range boundaries come from the raw seq column; the deduplicated rows are computed once, in the scan itself.
+    windows = _kept_baseline_windows(deduped, ranges_from=txn.select("seq"))
     return split_baseline(windows, keys=["account_key"]).select(
         "account_key", "window_start", "n", "total", "baseline")
 

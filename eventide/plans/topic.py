@@ -102,7 +102,8 @@ def local_day_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("copies"), F.first("account_key").alias("account_key"),
         F.first("event_ms").alias("event_ms"), F.first("timestamp").alias("timestamp"))
     kept = drop_late_rows(positions, "event_ms", delay_ms=0,
-                          order=[F.unix_micros("timestamp"), F.col("partition"), F.col("offset")], **LOCAL_DAY)
+                          order=[F.unix_micros("timestamp"), F.col("partition"), F.col("offset")],
+                          ranges_from=topic_messages(spark, base_dir).select("timestamp"), **LOCAL_DAY)
     return kept.groupBy("account_key", "window_start", "window_end").agg(F.sum("copies").alias("n"))
 
 
