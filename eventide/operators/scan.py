@@ -118,15 +118,15 @@ def add_order_ranges(df: DataFrame, order: str | Column, *, rows_per_range: int
     return with_ranges(df, order, splits, out)
 
 
-def hot_keys(df: DataFrame, key_col: str, rows_per_range: int) -> DataFrame:
-    """Keys with more than ``rows_per_range`` rows, as a small local DataFrame.
+def hot_keys(df: DataFrame, key_col: str, rows_per_range: int) -> DataFrame | None:
+    """Keys with more than ``rows_per_range`` rows as a small local DataFrame, or None when there are none.
 
     Their number is at most ``rows / rows_per_range``, so the list is collected and broadcast by construction.
     """
     spark = df.sparkSession
     counted = df.groupBy(key_col).agg(F.count(F.lit(1)).alias("_n"))
     rows = counted.where(F.col("_n") > rows_per_range).select(key_col).collect()
-    return spark.createDataFrame(rows, counted.select(key_col).schema)
+    return spark.createDataFrame(rows, counted.select(key_col).schema) if rows else None
 
 
 def _split_hot_keys(base: DataFrame, order: Column, rows_per_range: int | None, min_ranges: int
@@ -138,7 +138,7 @@ def _split_hot_keys(base: DataFrame, order: Column, rows_per_range: int | None,
         hot = base.select("_scan_key").distinct()
     else:
         hot = hot_keys(base, "_scan_key", rows_per_range)
-        if hot.isEmpty():
+        if hot is None:
             return base.withColumn(RANGE_COL, F.lit(0)), True
     flagged = base.join(F.broadcast(hot.withColumn("_scan_hot", F.lit(True))), "_scan_key", "left")
     hot_rows = flagged.where(F.col("_scan_hot"))

@@ -61,3 +61,22 @@ def test_ranges_are_balanced_and_keep_ties_together(spark):
     assert len(sizes) >= 8 and max(sizes) <= 3 * 3000 / 10
     per_value = ranged.groupBy("o").agg(F.countDistinct("_range").alias("d"))
     assert per_value.where("d > 1").count() == 0
+
+
+def test_only_hot_keys_are_split(spark):
+    from eventide.operators.scan import _split_hot_keys
+
+    data = [(i, "hot" if i % 3 else f"k{i % 50}", i % 17) for i in range(3000)]
+    df = spark.createDataFrame(data, "seq long, k string, v int").withColumn("_scan_key", F.struct("k"))
+    ranged, single = _split_hot_keys(df, F.col("seq"), 400, 1)
+    assert not single
+    per_key = {r.k: r.n for r in ranged.groupBy("k").agg(F.countDistinct("_range").alias("n")).collect()}
+    assert per_key["hot"] > 1 and all(n == 1 for k, n in per_key.items() if k != "hot")
+    got = running(df.drop("_scan_key"), keys=["k"], order=["seq"],
+                  outputs={"s": Running("sum", F.col("v"))}, rows_per_range=400)
+    totals = {}
+    expected = {}
+    for s, k, v in data:
+        totals[k] = totals.get(k, 0) + v
+        expected[s] = totals[k]
+    assert {r.seq: r.s for r in got.collect()} == expected
