@@ -57,6 +57,31 @@ def baseline_alerts_stream(txn: DataFrame, *, size: str = "5 seconds", delay: st
         BaselineProcessor(columns=cols), BASELINE_OUTPUT, "Append", "None")
 
 
+def deduped_baseline_stream(txn: DataFrame, *, size: str = "5 seconds", delay: str = "1 second") -> DataFrame:
+    """The baseline job after removing redeliveries by txn_id (the seen ids are kept in state across restarts)."""
+    use_rocksdb_state(txn.sparkSession)
+    timed = with_event_time(txn).withWatermark("event_time", delay).dropDuplicates(["txn_id"])
+    windows = (timed.where(F.col("account_key").isNotNull())
+               .groupBy("account_key", F.window("event_time", size).alias("w"))
+               .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast("long")).alias("total"))
+               .select("account_key", F.unix_millis("w.start").alias("window_start"),
+                       F.unix_millis("w.end").alias("window_end"), "n", "total"))
+    cols = ["account_key", "window_start", "window_end", "n", "total", "baseline"]
+    return windows.groupBy("account_key").transformWithStateInPandas(
+        BaselineProcessor(columns=cols), BASELINE_OUTPUT, "Append", "None")
+
+
+def baseline_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The stored baselines of a running or stopped baseline query, read from its checkpoint as a table.
+
+    Uses Spark's state data source on the stateful operator's ``baseline`` value state.
+    """
+    state = (spark.read.format("statestore").option("stateVarName", "baseline").load(checkpoint))
+    return state.select(F.col("key.account_key").alias("account_key"),
+                        F.col("value.window_start").alias("window_start"),
+                        F.col("value.total").alias("baseline"))
+
+
 def running_reduce_stream(txn: DataFrame, *, step: int = 1) -> DataFrame:
     """One running-reduce output per transaction, with the accumulator in per-account state."""
     use_rocksdb_state(txn.sparkSession)
@@ -92,19 +117,49 @@ def previous_txn_stream(txn: DataFrame) -> DataFrame:
                       (F.col("arrival_ms") - F.col("prev_arrival_ms")).alias("gap_ms"))
 
 
+def as_of_stream(data: DataFrame, updates: DataFrame, *, key: str, update_key: str, data_columns: list[str],
+                 value_columns: list[str], order_out: str, order: str = "seq") -> DataFrame:
+    """A keyed data stream connected to a stream of keyed updates: each data row gets the update in force.
+
+    The latest update per key is kept in state (partitioned by key, so no task holds the whole map); both
+    streams are merged in ``order`` within each micro-batch, updates first on ties.
+    """
+    use_rocksdb_state(data.sparkSession)
+    dtypes = dict(updates.dtypes)
+    data_types = dict(data.dtypes)
+    value_schema = ", ".join(f"{c} {dtypes[c]}" for c in value_columns)
+    left = data.where(F.col(key).isNotNull()).select(
+        *[F.col(c) for c in data_columns], F.lit(1).alias("tag"),
+        *[F.lit(None).cast(dtypes[c]).alias(c) for c in value_columns])
+    right_cols = []
+    for c in data_columns:
+        if c == key:
+            right_cols.append(F.col(update_key).alias(key))
+        elif c == order:
+            right_cols.append(F.col(order))
+        else:
+            right_cols.append(F.lit(None).cast(data_types[c]).alias(c))
+    right = updates.where(F.col(update_key).isNotNull()).select(
+        *right_cols, F.lit(0).alias("tag"), *[F.col(c) for c in value_columns])
+    proc = AsOfProcessor(order=order, value_cols=value_columns, value_schema=value_schema, order_out=order_out,
+                         columns=data_columns)
+    out_schema = ", ".join([f"{c} {data_types[c]}" for c in data_columns] + [f"{order_out} bigint", value_schema])
+    return left.unionByName(right).groupBy(key).transformWithStateInPandas(proc, out_schema, "Append", "None")
+
+
 def rule_enrich_stream(txn: DataFrame, rules: DataFrame) -> DataFrame:
     """Transactions connected to the rule-update stream: each gets the threshold in force when it arrived."""
-    use_rocksdb_state(txn.sparkSession)
-    data = txn.where(F.col("account_key").isNotNull()).select(
-        "seq", "account_key", "amount", F.lit(1).alias("tag"), F.lit(None).cast("int").alias("threshold"))
-    upd = rules.where(F.col("rule_key").isNotNull()).select(
-        "seq", F.col("rule_key").alias("account_key"), F.lit(None).cast("int").alias("amount"),
-        F.lit(0).alias("tag"), "threshold")
-    proc = AsOfProcessor(order="seq", value_cols=["threshold"], value_schema="threshold int", order_out="rule_seq",
-                         columns=["seq", "account_key", "amount"])
-    out = data.unionByName(upd).groupBy("account_key").transformWithStateInPandas(
-        proc, "seq long, account_key string, amount int, rule_seq long, threshold int", "Append", "None")
-    return out
+    return as_of_stream(txn, rules, key="account_key", update_key="rule_key",
+                        data_columns=["seq", "account_key", "amount"], value_columns=["threshold"],
+                        order_out="rule_seq")
+
+
+def profile_enrich_stream(txn: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Transactions with the account profile version in force when they arrived (latest profile kept as state)."""
+    out = as_of_stream(txn, profiles, key="account_key", update_key="account_key",
+                       data_columns=["seq", "account_key"], value_columns=["holder_name", "age"],
+                       order_out="profile_seq")
+    return out.select("seq", "account_key", "profile_seq", "holder_name", "age")
 
 
 def first_seen_stream(stream: DataFrame, *, key: str, order: str = "seq", schema: str) -> DataFrame:
@@ -215,6 +270,55 @@ def jdbc_append_stream(df: DataFrame, conn, table: str, checkpoint: str, trigger
     return writer.start()
 
 
+def topic_daily_totals_stream(messages: DataFrame) -> DataFrame:
+    """Per account and UTC+8 day totals of valid, non-replayed topic messages; run in update mode.
+
+    No rows are dropped for lateness, so a day's total keeps being updated whenever its messages arrive.
+    """
+    from eventide.functions.time import DAY_MS, UTC8_DAY_OFFSET_MS, window_start
+
+    valid = parse_payloads(messages.dropDuplicates(POSITION)).where(F.col("payload_error").isNull())
+    return (valid.withColumn("window_start", window_start("event_ms", DAY_MS, UTC8_DAY_OFFSET_MS))
+            .groupBy("account_key", "window_start")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total")))
+
+
+def upsert_batches(df: DataFrame, table_path: str, checkpoint: str, *, key: list[str],
+                   trigger: dict | None = None):
+    """Start an update-mode query that upserts each micro-batch's changed rows into a versioned keyed table.
+
+    Replaying a batch after a failure writes the same rows again, so the table converges to the same content.
+    """
+    from eventide.sources.store import merge_into
+
+    def merge(current: DataFrame | None, changed: DataFrame) -> DataFrame:
+        if current is None:
+            return changed
+        return current.join(changed.select(*key), on=key, how="left_anti").unionByName(changed)
+
+    def sink(batch: DataFrame, _: int) -> None:
+        merge_into(batch.sparkSession, table_path, batch, merge)
+
+    writer = df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("update")
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def rule_upsert_stream(updates: DataFrame, table_path: str, checkpoint: str, *, null_key_path: str | None = None,
+                       trigger: dict | None = None):
+    """Start a query merging every micro-batch of rule updates into the keyed rule table (largest seq wins)."""
+    from eventide.plans.rules import merge_rule_updates
+
+    def sink(batch: DataFrame, _: int) -> None:
+        merge_rule_updates(batch.sparkSession, table_path, batch, null_key_path=null_key_path)
+
+    writer = updates.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def write_batches(df: DataFrame, path: str, checkpoint: str, *, split_on: str | None = None,
                   quarantine_path: str | None = None, output_mode: str = "append",
                   trigger: dict | None = None):

@@ -200,3 +200,70 @@ def test_local_day_window_stream_emits_closed_days(spark, run_dir):
     # the watermark past its day and still counts; seq 5 comes two batches later and is dropped. The last day is
     # still open when the input ends.
     assert got == [(d0, 3), (d0 + day, 1), (d0 + 2 * day, 1)]
+
+
+def test_baseline_state_is_queryable(spark, run_dir):
+    src, ck = f"{run_dir}/src", f"{run_dir}/ck"
+    put(spark, src, KEYED[:4])
+    put(spark, src, KEYED[4:])
+    put(spark, src, [txn_row(100, "-1", 0, 1_000_000)])  # far-future sentinel closes every real window
+    jobs.run_to_end(jobs.baseline_alerts_stream(stream_of(spark, src)), f"{run_dir}/out", ck)
+    got = sorted(tuple(r) for r in jobs.baseline_state(spark, ck).collect())
+    assert got == [("1", 0, 16), ("2", 0, 1)]
+
+
+def test_deduped_baseline_stream(spark, run_dir):
+    src = f"{run_dir}/src"
+    put(spark, src, KEYED[:4] + [txn_row(50, "1", 3, 3000, txn_id="t1")])  # a redelivery of t1
+    put(spark, src, KEYED[4:] + [txn_row(51, "1", 7, 2000, txn_id="t3")])
+    put(spark, src, [txn_row(100, "-1", 0, 1_000_000)])  # far-future sentinel
+    jobs.run_to_end(jobs.deduped_baseline_stream(stream_of(spark, src)), f"{run_dir}/out", f"{run_dir}/ck")
+    got = sorted(tuple(r) for r in collect(spark, f"{run_dir}/out"))
+    assert got == [("1", 5000, 10000, 1, 2, 16), ("2", 5000, 10000, 1, 2, 1)]
+
+
+def test_rule_upsert_stream_and_profile_enrich(spark, run_dir):
+    from eventide.sources.store import read_current
+
+    schema = SCHEMAS["rule_updates"]
+    src = f"{run_dir}/rules"
+    put(spark, src, [(1, "A", 10, 1), (2, "B", 20, 2), (3, None, 5, 3)], schema)
+    put(spark, src, [(4, "A", None, 4), (5, "C", 30, 5)], schema)
+    q = jobs.rule_upsert_stream(stream_of(spark, src, schema), f"{run_dir}/table", f"{run_dir}/ck",
+                                null_key_path=f"{run_dir}/null_keys", trigger={"availableNow": True})
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in read_current(spark, f"{run_dir}/table").collect())
+    assert got == [("A", None, 4), ("B", 20, 2), ("C", 30, 5)]
+    assert spark.read.parquet(f"{run_dir}/null_keys").count() == 1
+
+    pschema = SCHEMAS["account_profiles"]
+    put(spark, f"{run_dir}/prof", [(10, "A", "Ann", 30, 10), (30, "A", None, 31, 30)], pschema)
+    put(spark, f"{run_dir}/txn", [txn_row(5, "A", 1, 0), txn_row(20, "A", 1, 0), txn_row(40, "A", 1, 0)])
+    stream = jobs.profile_enrich_stream(stream_of(spark, f"{run_dir}/txn"), stream_of(spark, f"{run_dir}/prof", pschema))
+    jobs.run_to_end(stream, f"{run_dir}/enriched", f"{run_dir}/ck2")
+    got = sorted(tuple(r) for r in collect(spark, f"{run_dir}/enriched"))
+    assert got == [(5, "A", None, None, None), (20, "A", 10, "Ann", 30), (40, "A", 30, None, 31)]
+
+
+def test_topic_daily_totals_upserted(spark, run_dir):
+    import datetime
+
+    from eventide.sources.store import read_current
+
+    schema = SCHEMAS["topic_messages"]
+    ts = datetime.datetime(2026, 3, 1, 1, 0, tzinfo=datetime.timezone.utc)
+
+    def msg(offset, value):  # made-up topic messages
+        return (bytearray(b"AC1"), bytearray(value), "transaction", 0, offset, ts, 0)
+
+    src = f"{run_dir}/src"
+    put(spark, src, [msg(1, b"t1,AC1,5,2026-03-01 10:00:00"), msg(1, b"t1,AC1,5,2026-03-01 10:00:00"),
+                     msg(2, b"bad")], schema)
+    put(spark, src, [msg(3, b"t3,AC1,7,2026-03-01 11:00:00"), msg(4, b"t4,AC1,1,2026-03-02 11:00:00")], schema)
+    q = jobs.upsert_batches(jobs.topic_daily_totals_stream(stream_of(spark, src, schema)), f"{run_dir}/table",
+                            f"{run_dir}/ck", key=["account_key", "window_start"], trigger={"availableNow": True})
+    q.awaitTermination()
+    got = sorted((r.window_start, r.n, r.total) for r in read_current(spark, f"{run_dir}/table").collect())
+    day = 86_400_000
+    d0 = 1_772_294_400_000  # midnight of 2026-03-01 in UTC+8
+    assert got == [(d0, 2, 12), (d0 + day, 1, 1)]
