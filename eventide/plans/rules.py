@@ -10,6 +10,7 @@ from eventide.operators.enrich import as_of_latest
 from eventide.operators.keyed import first_per_key, latest_per_key
 from eventide.operators.scan import Running, running
 from eventide.plans.common import LOCAL_DAY, keyed, transactions
+from eventide.session import ensure_checkpoint_dir
 from eventide.sources.tables import read_table
 
 
@@ -82,6 +83,10 @@ def window_threshold_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     daily = (txn.withColumn("window_start", window_start("event_ms", **LOCAL_DAY))
              .groupBy("account_key", "window_start")
              .agg(F.sum(F.col("amount").cast("long")).alias("total"), F.max("seq").alias("last_seq")))
+    # One row per account-day: write it once to the shared checkpoint folder, so the as-of scan's planning passes
+    # and the scan itself read it instead of re-running the deduplication.
+    ensure_checkpoint_dir(spark)
+    daily = daily.checkpoint(eager=True)
     enriched = as_of_latest(daily, rule_updates(spark, base_dir), key="account_key", update_key="rule_key",
                             order="last_seq", columns=["threshold"])
     alerts = enriched.where(F.col("total").isNotNull() & F.col("threshold").isNotNull()
