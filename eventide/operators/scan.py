@@ -212,14 +212,10 @@ def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column]
     keys = list(keys)
     order_cols = [_as_col(o) for o in order]
     names = list(outputs)
-    base = df
-    for i, name in enumerate(names):
-        base = base.withColumn(f"_scan_v{i}", outputs[name].value)
-    base = base.withColumn("_scan_ord", F.struct(*[o.alias(f"o{j}") for j, o in enumerate(order_cols)]))
-    if keys:
-        base = base.withColumn("_scan_key", F.struct(*[F.col(k) for k in keys]))
-    else:
-        base = base.withColumn("_scan_key", F.lit(0))
+    added = {f"_scan_v{i}": outputs[n].value for i, n in enumerate(names)}
+    added["_scan_ord"] = F.struct(*[o.alias(f"o{j}") for j, o in enumerate(order_cols)])
+    added["_scan_key"] = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    base = df.withColumns(added)
     if RANGE_COL in base.columns:
         single_range = False
     elif keys:
@@ -230,23 +226,16 @@ def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column]
         base = with_ranges(base, order_cols[0], splits)
         single_range = not splits
 
-    by_group = Window.partitionBy("_scan_key", RANGE_COL).orderBy(*order_cols)
-    upto_current = by_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before_current = by_group.rowsBetween(Window.unboundedPreceding, -1)
-
-    scanned = base
-    for i, name in enumerate(names):
-        kind = outputs[name].kind
-        v = F.col(f"_scan_v{i}")
-        scanned = scanned.withColumn(f"_scan_i{i}", _within(kind, v, upto_current))
-        if not inclusive:
-            scanned = scanned.withColumn(f"_scan_x{i}", _within(kind, v, before_current))
+    frame_end = Window.currentRow if inclusive else -1
+    in_group = (Window.partitionBy("_scan_key", RANGE_COL).orderBy(*order_cols)
+                .rowsBetween(Window.unboundedPreceding, frame_end))
+    scanned = base.withColumns({f"_scan_w{i}": _within(outputs[n].kind, F.col(f"_scan_v{i}"), in_group)
+                                for i, n in enumerate(names)})
 
     if single_range:
         # Everything fits one range: the in-range scan is the whole answer.
-        for i, name in enumerate(names):
-            scanned = scanned.withColumn(name, F.col(f"_scan_i{i}") if inclusive else F.col(f"_scan_x{i}"))
-        return scanned.drop(*[c for c in scanned.columns if c.startswith("_scan_")], RANGE_COL)
+        result = scanned.withColumns({n: F.col(f"_scan_w{i}") for i, n in enumerate(names)})
+        return result.drop(*[c for c in result.columns if c.startswith("_scan_")], RANGE_COL)
 
     # Per (key, range) totals straight from the input: a partial (map-side) aggregate, so only one small row per
     # group and input partition is shuffled, and the full rows cross the network once (for the window above).
@@ -259,11 +248,9 @@ def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column]
           for i, n in enumerate(names)])
 
     joined = scanned.join(carried, on=["_scan_key", RANGE_COL], how="left")
-    for i, name in enumerate(names):
-        kind = outputs[name].kind
-        within = F.col(f"_scan_i{i}") if inclusive else F.col(f"_scan_x{i}")
-        joined = joined.withColumn(name, _combine(kind, F.col(f"_scan_p{i}"), within))
-    drop = [c for c in joined.columns if c.startswith("_scan_")]
+    result = joined.withColumns({n: _combine(outputs[n].kind, F.col(f"_scan_p{i}"), F.col(f"_scan_w{i}"))
+                                 for i, n in enumerate(names)})
+    drop = [c for c in result.columns if c.startswith("_scan_")]
     if RANGE_COL not in df.columns:
         drop.append(RANGE_COL)
-    return joined.drop(*drop)
+    return result.drop(*drop)
