@@ -9,7 +9,6 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 NULL_TEXT = "null"
 TOTAL_LABEL = "总和"  # label ("total") printed before a window sum
@@ -46,11 +45,8 @@ def encode_row(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     cols = list(columns or df.columns)
     pieces: list[Column] = []
     for c in cols:
-        dtype = df.schema[c].dataType
-        value = F.col(c)
-        if isinstance(dtype, DecimalType):
-            value = value.cast("string")
-        pieces += [F.lit(f"{c}_"), as_text(value), F.lit(":")]
+        # Spark renders decimals in plain notation with their scale (12.50), like the relational driver.
+        pieces += [F.lit(f"{c}_"), as_text(F.col(c)), F.lit(":")]
     return F.concat(*pieces)
 
 
