@@ -1,0 +1 @@
+"""The jobs, each ``(spark, tables_dir) -> DataFrame``, grouped by the table they are about."""

@@ -9,36 +9,32 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v=(\d+)$")
+_VERSION_IN_PATH = re.compile(r"/v=(\d+)/")
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def versions(spark: SparkSession, path: str) -> list[int]:
-    """Complete versions (those with a success marker) of the keyed table at ``path``, oldest first."""
-    fs, root = _fs(spark, path)
-    if not fs.exists(root):
+    """Committed versions of the keyed table at ``path``, oldest first.
+
+    A version becomes visible only when its write commits (uncommitted files stay in the writer's temporary
+    folder), so listing the table's data files is enough.
+    """
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
         return []
-    found = []
-    for status in fs.listStatus(root):
-        m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
+    found = {int(m.group(1)) for f in files for m in [_VERSION_IN_PATH.search(f)] if m}
     return sorted(found)
 
 
 def read_current(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """The newest complete version, or None when the table has none yet."""
+    """The newest committed version, or None when the table has none yet."""
     vs = versions(spark, path)
     if not vs:
         return None
