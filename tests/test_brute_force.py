@@ -16,6 +16,12 @@ UTC8 = datetime.timezone(datetime.timedelta(hours=8))
 DAY, OFFSET = 86_400_000, 57_600_000
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def sf001(request, data_root):
+    """Each check runs on the sf0.01 tables and on the small copy with nulls and repeated rows and keys."""
+    return os.path.join(data_root, request.param)
+
+
 def load(sf001, name):
     return pd.read_parquet(os.path.join(sf001, f"{name}.parquet"))
 

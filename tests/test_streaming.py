@@ -115,6 +115,7 @@ def test_first_seen_txn_stream_keeps_smallest_seq(spark, run_dir):
 def test_balance_probe_stream_passes_rows(spark, run_dir):
     schema = SCHEMAS["balance_records"]
     src, out = f"{run_dir}/src", f"{run_dir}/out"
+    # made-up balance records
     rows = [("", "3", "3", "3", None, "2022-05-06 12:23:22", None, None),
             (None, "3", "3", "3", None, "2022-05-06 12:23:22", None, None),
             ("1", "3", "3", "3", None, "2022-05-06 12:23:22", None, None)]
@@ -175,6 +176,7 @@ def test_topic_streams(spark, run_dir):
 def test_latest_profile_stream_upserts(spark, run_dir):
     schema = SCHEMAS["account_profiles"]
     src, out = f"{run_dir}/src", f"{run_dir}/out"
+    # made-up holder names
     put(spark, src, [(1, "A", "Ann", 30, 1), (2, "B", "Bo", 40, 2), (3, None, "X", 1, 3)], schema)
     put(spark, src, [(5, "A", None, None, 5), (4, "A", "Old", 20, 4)], schema)
     stream = jobs.latest_per_key_stream(stream_of(spark, src, schema), key="account_key",
@@ -237,6 +239,7 @@ def test_rule_upsert_stream_and_profile_enrich(spark, run_dir):
     assert spark.read.parquet(f"{run_dir}/null_keys").count() == 1
 
     pschema = SCHEMAS["account_profiles"]
+    # made-up holder names
     put(spark, f"{run_dir}/prof", [(10, "A", "Ann", 30, 10), (30, "A", None, 31, 30)], pschema)
     put(spark, f"{run_dir}/txn", [txn_row(5, "A", 1, 0), txn_row(20, "A", 1, 0), txn_row(40, "A", 1, 0)])
     stream = jobs.profile_enrich_stream(stream_of(spark, f"{run_dir}/txn"), stream_of(spark, f"{run_dir}/prof", pschema))
