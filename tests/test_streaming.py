@@ -270,3 +270,19 @@ def test_topic_daily_totals_upserted(spark, run_dir):
     day = 86_400_000
     d0 = 1_772_294_400_000  # midnight of 2026-03-01 in UTC+8
     assert got == [(d0, 2, 12), (d0 + day, 1, 1)]
+
+
+def test_replay_delivers_ranges_in_arrival_order(spark, run_dir):
+    from eventide.streaming.replay import replay_stream, write_replay_files
+
+    rows = [txn_row(i, f"k{i % 7}", i, i * 10) for i in range(400)]
+    df = spark.createDataFrame(rows, TXN).repartition(5)
+    n = write_replay_files(df, f"{run_dir}/in", order="seq", batches=4, files_per_batch=2)
+    assert n == 4
+    jobs.run_to_end(replay_stream(spark, f"{run_dir}/in", TXN, files_per_batch=2).select("seq"),
+                    f"{run_dir}/out", f"{run_dir}/ck")
+    got = spark.read.parquet(f"{run_dir}/out").groupBy("batch_id").agg(F.min("seq").alias("lo"),
+                                                                       F.max("seq").alias("hi"), F.count("*").alias("c"))
+    batches = sorted((r.batch_id, r.lo, r.hi, r.c) for r in got.collect())
+    assert len(batches) == 4 and sum(b[3] for b in batches) == 400
+    assert all(batches[i][2] < batches[i + 1][1] for i in range(3))
