@@ -33,6 +33,30 @@ def _key_value(key: Any):
     return key[0] if isinstance(key, tuple) else key
 
 
+_INTEGRAL = ("tinyint", "smallint", "int", "bigint", "long", "integer", "short", "byte")
+
+
+def _state_types(schema: str) -> list[str]:
+    """Type names of a ``name type, ...`` state schema, in order (needs a session: call it on the driver)."""
+    from pyspark.sql.types import StructType
+
+    return [f.dataType.simpleString() for f in StructType.fromDDL(schema).fields]
+
+
+def _to_state(value: Any, type_name: str) -> Any:
+    """A pandas cell as the plain Python value a state field of ``type_name`` stores (nulls as None).
+
+    pandas widens integer columns with nulls to floats; integral state fields get ints back.
+    """
+    if value is None or (not isinstance(value, (str, bytes)) and pd.isna(value)):
+        return None
+    if type_name in _INTEGRAL:
+        return int(value)
+    if hasattr(value, "item"):
+        return value.item()
+    return value
+
+
 class RunningReduceProcessor(StatefulProcessor):
     """``acc' = acc + step + v`` per key; one output per input row (not one per micro-batch)."""
 
@@ -128,6 +152,7 @@ class AsOfProcessor(StatefulProcessor):
                  columns: list[str], tag: str = "tag"):
         self.order, self.value_cols, self.value_schema = order, value_cols, value_schema
         self.order_out, self.columns, self.tag = order_out, columns, tag
+        self.value_types = _state_types(value_schema)  # resolved on the driver
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.latest = handle.getValueState("latest", f"update_order long, {self.value_schema}")
@@ -154,8 +179,8 @@ class AsOfProcessor(StatefulProcessor):
         if is_update.any():
             last = int(np.flatnonzero(is_update)[-1])
             row = batch.iloc[last]
-            self.latest.update((int(row[self.order]), *[None if pd.isna(row[c]) else row[c]
-                                                        for c in self.value_cols]))
+            self.latest.update((int(row[self.order]), *[_to_state(row[c], t)
+                                                        for c, t in zip(self.value_cols, self.value_types)]))
         if len(out):
             yield out
 
@@ -170,6 +195,7 @@ class PreviousRowProcessor(StatefulProcessor):
                  prefix: str = "prev_"):
         self.order, self.carried, self.carried_schema = order, carried, carried_schema
         self.columns, self.prefix = columns, prefix
+        self.carried_types = _state_types(carried_schema)  # resolved on the driver
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.last = handle.getValueState("last", self.carried_schema)
@@ -182,7 +208,7 @@ class PreviousRowProcessor(StatefulProcessor):
         for c in self.carried:
             batch[self.prefix + c] = shifted[c].where(shifted[c].notna(), None)
         last = batch.iloc[-1]
-        self.last.update(tuple(None if pd.isna(last[c]) else last[c] for c in self.carried))
+        self.last.update(tuple(_to_state(last[c], t) for c, t in zip(self.carried, self.carried_types)))
         yield batch[self.columns]
 
     def close(self) -> None:
