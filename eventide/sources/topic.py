@@ -64,8 +64,8 @@ def payload_fields(value: str | Column = "value") -> Column:
 def parse_payloads(messages: DataFrame, *, require_amount: bool = True) -> DataFrame:
     """Add the typed payload columns and ``payload_error`` (null for a valid payload).
 
-    Valid: UTF-8, exactly four comma-separated fields; after trimming ASCII spaces a non-empty txn id and account,
-    an amount of optional minus and digits fitting a long (checked only if ``require_amount``), and a strict
+    Valid: UTF-8, exactly four comma-separated fields, each non-empty after trimming ASCII spaces; an amount of
+    optional minus and digits fitting a long (parsed only if ``require_amount``); and a strict
     ``yyyy-MM-dd HH:mm:ss`` real date-time read as UTC+8.
     """
     f = F.col("_p")
@@ -73,7 +73,8 @@ def parse_payloads(messages: DataFrame, *, require_amount: bool = True) -> DataF
     event_ms = parse_wall_time_ms(f["time_text"], formats=(DASHED_FORMAT,), zone=UTC8)
     error = (F.when(f.isNull(), F.lit("shape"))
              .when(f["txn_id"] == "", F.lit("txn_id"))
-             .when(f["account_key"] == "", F.lit("account_key")))
+             .when(f["account_key"] == "", F.lit("account_key"))
+             .when(f["amount_text"] == "", F.lit("amount")))
     if require_amount:
         error = error.when(amount.isNull(), F.lit("amount"))
     error = error.when(event_ms.isNull(), F.lit("event_time"))

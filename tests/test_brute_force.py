@@ -124,7 +124,7 @@ def _python_payload(value, require_amount=True):
     if len(parts) != 4:
         return None
     txn_id, account, amount, when = (p.strip(" ") for p in parts)
-    if not txn_id or not account:
+    if not txn_id or not account or not amount:
         return None
     amt = None
     if require_amount:

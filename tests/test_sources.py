@@ -23,11 +23,14 @@ def test_payload_rules(spark):
     values = [b"t1,AC1,5,2026-03-01 10:00:00", b" t2 , AC2 , -7 , 2026-03-01 10:00:00 ", b"t3,AC3,5",
               b"t4,AC4,5,2026-02-30 10:00:00", b"t5,,5,2026-03-01 10:00:00", b"t6,AC6,+5,2026-03-01 10:00:00",
               b"t7,AC7,99999999999999999999,2026-03-01 10:00:00", b"t8,AC8,5,2026-03-01 10:00:00,x",
-              b"\xff,AC9,5,2026-03-01 10:00:00", None, b"t10,AC10,5,2026-03-01\t10:00:00"]
+              b"\xff,AC9,5,2026-03-01 10:00:00", None, b"t10,AC10,5,2026-03-01\t10:00:00",
+              b"t11,AC11, ,2026-03-01 10:00:00"]
     df = spark.createDataFrame([(bytearray(v) if v is not None else None,) for v in values], "value binary")
     got = [(r.txn_id, r.amount, r.payload_error is None) for r in parse_payloads(df).collect()]
     valid = [g for g in got if g[2]]
     assert valid == [("t1", 5, True), ("t2", -7, True)]
+    loose = parse_payloads(df, require_amount=False).where("payload_error is null").select("txn_id").collect()
+    assert sorted(r.txn_id for r in loose) == ["t1", "t2", "t6", "t7"]
     decoded = [r[0] for r in df.select(decode_utf8("value")).collect()]
     assert decoded[8].startswith("�") and decoded[9] is None
 
