@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python versions over the sf0.01 tables."""
+"""Queries without a SQL definition, checked against plain-Python versions over the sf0.01 tables."""
 
 import datetime
 import math

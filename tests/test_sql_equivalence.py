@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns exactly the SQL's rows (as a multiset) at sf0.01."""
+"""Every query that has a SQL definition returns exactly the SQL's rows (as a multiset) at sf0.01."""
 
 import pytest
 
@@ -57,7 +57,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, sf001, duck, query, sql):
+def test_matches_sql_definition(spark, sf001, duck, query, sql):
     df = query(spark, sf001)
     rel = duck.execute(sql)
     assert df.columns == [d[0] for d in rel.description]
@@ -73,7 +73,7 @@ SCAN_CASES = [c for c in CASES if c[0].__name__ in SCANNED]
 
 
 @pytest.mark.parametrize("query,sql", SCAN_CASES, ids=[q.__name__ for q, _ in SCAN_CASES])
-def test_matches_reference_sql_with_many_ranges(spark, sf001, duck, query, sql):
+def test_matches_sql_definition_with_many_ranges(spark, sf001, duck, query, sql):
     from eventide.operators.scan import ROWS_PER_RANGE_CONF
 
     spark.conf.set(ROWS_PER_RANGE_CONF, "1000")
@@ -86,6 +86,6 @@ def test_matches_reference_sql_with_many_ranges(spark, sf001, duck, query, sql):
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, duck_odd, query, sql):
+def test_matches_sql_definition_on_odd_rows(spark, odd, duck_odd, query, sql):
     """The small copy with nulls, repeated rows and repeated keys."""
     assert rows_of(query(spark, odd).collect()) == rows_of(duck_odd.execute(sql).fetchall())
