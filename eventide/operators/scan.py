@@ -131,21 +131,26 @@ def hot_keys(df: DataFrame, key_col: str, rows_per_range: int) -> DataFrame | No
 
 def _split_hot_keys(base: DataFrame, order: Column, rows_per_range: int | None, min_ranges: int
                     ) -> tuple[DataFrame, bool]:
-    """Range-split only the keys too big for one task; every other key is one group (range 0)."""
+    """Range-split only the keys too big for one task; every other key is one group (range 0).
+
+    Adds ``_scan_hot``, true for the split keys: only their groups can have earlier ranges to carry in.
+    """
     spark = base.sparkSession
     rows_per_range = rows_per_range or rows_per_range_of(spark)
     if min_ranges > 1:
-        hot = base.select("_scan_key").distinct()
+        # Splitting is forced: every key is treated as hot.
+        flagged = base.withColumn("_scan_hot", F.lit(True))
     else:
         hot = hot_keys(base, "_scan_key", rows_per_range)
         if hot is None:
             return base.withColumn(RANGE_COL, F.lit(0)), True
-    flagged = base.join(F.broadcast(hot.withColumn("_scan_hot", F.lit(True))), "_scan_key", "left")
+        flagged = (base.join(F.broadcast(hot.withColumn("_scan_hot", F.lit(True))), "_scan_key", "left")
+                   .withColumn("_scan_hot", F.coalesce(F.col("_scan_hot"), F.lit(False))))
     hot_rows = flagged.where(F.col("_scan_hot"))
     splits = order_splits(hot_rows, order, rows_per_range=rows_per_range, min_ranges=min_ranges)
     ranged = with_ranges(flagged, order, splits, out="_scan_hot_range")
     ranged = ranged.withColumn(RANGE_COL, F.when(F.col("_scan_hot"), F.col("_scan_hot_range")).otherwise(F.lit(0)))
-    return ranged.drop("_scan_hot", "_scan_hot_range"), not splits
+    return ranged.drop("_scan_hot_range"), not splits
 
 
 def _within(kind: str, v: Column, w) -> Column:
@@ -239,7 +244,9 @@ def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column]
 
     # Per (key, range) totals straight from the input: a partial (map-side) aggregate, so only one small row per
     # group and input partition is shuffled, and the full rows cross the network once (for the window above).
-    totals = base.groupBy("_scan_key", RANGE_COL).agg(
+    # Only split keys can have earlier ranges, so only their groups enter the (then small) carried table.
+    carry_rows = base.where(F.col("_scan_hot")) if "_scan_hot" in base.columns else base
+    totals = carry_rows.groupBy("_scan_key", RANGE_COL).agg(
         *[_total(outputs[n].kind, F.col(f"_scan_v{i}")).alias(f"_scan_t{i}") for i, n in enumerate(names)])
     earlier_ranges = Window.partitionBy("_scan_key").orderBy(RANGE_COL).rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(
