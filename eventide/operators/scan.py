@@ -17,7 +17,9 @@ These helpers run a two-level scan instead:
 With keys, only keys holding more than ``rows_per_range`` rows (a list bounded by ``rows / rows_per_range``) are
 cut into ranges; every other key is scanned whole, so the carried table stays small however many keys there are.
 
-The big input is shuffled once, on (key, range); the summary table is the only other exchange.
+The big input is shuffled once, on (key, range); the summary table is the only other exchange. Planning costs one
+narrow pass over the order column (row count and quantile grid) and, with keys, one map-side-combined count per key
+to find the hot ones. Range boundaries only balance work: any boundaries give the same result.
 """
 
 from __future__ import annotations
@@ -53,11 +55,12 @@ class Running:
             raise ValueError(f"unknown running aggregate {self.kind!r}; expected one of {_KINDS}")
 
 
-def _as_col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+# Session setting that overrides DEFAULT_ROWS_PER_RANGE (rows one ordered-scan task handles).
+ROWS_PER_RANGE_CONF = "eventide.scan.rowsPerRange"
 
 
-ROWS_PER_RANGE_CONF = "eventide.scan.rowsPerRange"
+def _as_col(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
 def rows_per_range_of(spark) -> int:
