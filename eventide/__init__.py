@@ -10,3 +10,19 @@ so neither a global watermark nor a hot key ends up in one task.
 """
 
 __version__ = "0.1.0"
+
+
+def _pickle_by_value() -> None:
+    """Ship this package's functions and processor classes with each task, so executors need no install."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    register = getattr(cloudpickle, "register_pickle_by_value", None)
+    if register is not None:
+        register(sys.modules[__name__])
+
+
+_pickle_by_value()

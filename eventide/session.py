@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,11 +28,6 @@ def local_session(app_name: str = "eventide", cores: str = "*", shuffle_partitio
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.driver.memory", "8g")
-    # Python workers import this package (stateful processors, pandas functions); on a cluster ship it with
-    # --py-files or install it on the executors.
-    package_root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    worker_path = os.pathsep.join(p for p in (package_root, os.environ.get("PYTHONPATH", "")) if p)
-    builder = builder.config("spark.executorEnv.PYTHONPATH", worker_path)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not shared_dir(spark, required=False):
