@@ -46,21 +46,21 @@ def window_median(df: DataFrame, *, keys: Sequence[str], time_ms: str, size_ms:
     windowed = with_window(df, time_ms, size_ms, offset_ms)
     group = [*keys, "window_start"]
     v = F.col(value)
-    hist = windowed.where(v.isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    # Null values stay in the histogram as their own bucket (not counted), so every group keeps a row.
+    hist = windowed.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    counted = F.when(v.isNotNull(), F.col("_c")).otherwise(F.lit(0))
     upto = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (hist.withColumn("_cum", F.sum("_c").over(upto))
-              .withColumn("_n", F.sum("_c").over(Window.partitionBy(*group))))
+    ranked = (hist.withColumn("_cum", F.sum(counted).over(upto))
+              .withColumn("_n", F.sum(counted).over(Window.partitionBy(*group))))
     lo_rank = F.floor((F.col("_n") + 1) / 2)
     hi_rank = F.floor(F.col("_n") / 2) + 1
 
     def holds(rank: Column) -> Column:
-        return (F.col("_cum") - F.col("_c") < rank) & (rank <= F.col("_cum"))
+        return v.isNotNull() & (F.col("_cum") - F.col("_c") < rank) & (rank <= F.col("_cum"))
 
-    medians = ranked.groupBy(*group).agg(
+    return ranked.groupBy(*group).agg(
         ((F.max(F.when(holds(lo_rank), v)).cast("double") + F.max(F.when(holds(hi_rank), v)).cast("double"))
          / 2).alias("median"))
-    groups = windowed.select(*group).distinct()
-    return groups.join(medians, on=group, how="left")
 
 
 def rows_at_window_extreme(df: DataFrame, *, keys: Sequence[str], time_ms: str, size_ms: int, offset_ms: int = 0,
