@@ -319,6 +319,20 @@ def rule_upsert_stream(updates: DataFrame, table_path: str, checkpoint: str, *,
     return writer.start()
 
 
+def distinct_accounts_daily_stream(txn: DataFrame) -> DataFrame:
+    """Estimated distinct active accounts per UTC+8 event day, kept as HyperLogLog registers (bounded state).
+
+    Run in update mode: each batch re-emits the days it touched with their new estimate.
+    """
+    from eventide.functions.time import DAY_MS, UTC8_DAY_OFFSET_MS, window_start
+    from eventide.operators.sketches import DISTINCT_RSD
+
+    rows = txn.where(F.col("account_key").isNotNull()).withColumn(
+        "window_start", window_start("event_ms", DAY_MS, UTC8_DAY_OFFSET_MS))
+    return rows.groupBy("window_start").agg(
+        F.approx_count_distinct("account_key", rsd=DISTINCT_RSD).cast("double").alias("n_accounts_est"))
+
+
 def write_batches(df: DataFrame, path: str, checkpoint: str, *, split_on: str | None = None,
                   quarantine_path: str | None = None, output_mode: str = "append",
                   trigger: dict | None = None):

@@ -327,3 +327,16 @@ def test_rule_enrich_stream_equals_batch_on_real_rows(spark, data_root, run_dir)
     got = spark.read.parquet(f"{run_dir}/out").drop("batch_id")
     expected = rules.rule_broadcast_enrich(spark, base)
     assert rows_of(got.select(*expected.columns).collect()) == rows_of(expected.collect())
+
+
+def test_distinct_accounts_stream_updates_days(spark, run_dir):
+    src, out = f"{run_dir}/src", f"{run_dir}/out"
+    d0 = 1_772_294_400_000  # midnight of 2026-03-01 in UTC+8
+    put(spark, src, [txn_row(i, f"A{i % 5}", 1, d0 + i) for i in range(20)])
+    put(spark, src, [txn_row(100 + i, f"B{i}", 1, d0 + i) for i in range(3)] + [txn_row(200, "C", 1, d0 + 86_400_000)])
+    jobs.run_to_end(jobs.distinct_accounts_daily_stream(stream_of(spark, src)), out, f"{run_dir}/ck",
+                    output_mode="update")
+    final = {}
+    for r in sorted(spark.read.parquet(out).collect(), key=lambda r: r.batch_id):
+        final[r.window_start] = r.n_accounts_est
+    assert final == {d0: 8.0, d0 + 86_400_000: 1.0}
