@@ -57,6 +57,31 @@ def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.
     yield pd.concat([summary, total], ignore_index=True)
 
 
+def misra_gries_summaries(df: DataFrame, *, key: str, capacity: int) -> DataFrame:
+    """Per-task Misra-Gries summaries of ``key`` (null keys skipped): rows (key, count, rows).
+
+    Each task emits at most ``capacity`` counters plus one row (key null) with its number of input rows.
+    """
+    rows = df.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias("key"))
+    return rows.mapInPandas(lambda it: _misra_gries(it, capacity), schema="key string, count long, rows long")
+
+
+def prune_summary(summary: DataFrame, capacity: int) -> DataFrame:
+    """Merge step of mergeable Misra-Gries summaries: add counters per key, subtract the (capacity+1)-th largest
+    counter from all and keep the positive ones. The result has at most ``capacity`` counters (plus the row total)
+    and still undercounts each key by at most ``rows / (capacity + 1)``.
+
+    The input is a union of summaries, at most (summaries x capacity) rows, so the ordering here is bounded.
+    """
+    added = summary.groupBy("key").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
+    counters = added.where(F.col("key").isNotNull())
+    total = added.where(F.col("key").isNull())
+    top = counters.orderBy(F.desc("count")).limit(capacity + 1)
+    cut = top.agg(F.when(F.count(F.lit(1)) > capacity, F.min("count")).otherwise(F.lit(0)).alias("cut")).first()["cut"]
+    kept = counters.where(F.col("count") > cut).withColumn("count", F.col("count") - F.lit(cut))
+    return kept.unionByName(total)
+
+
 def heavy_hitters(df: DataFrame, *, key: str, share: float = 0.01, error: float = 0.001,
                   out: str = "est_count") -> DataFrame:
     """Keys carrying at least ``share`` of all non-null-key rows, found in one pass with bounded memory.
@@ -67,12 +92,18 @@ def heavy_hitters(df: DataFrame, *, key: str, share: float = 0.01, error: float
     ``share - 2 * error`` is. Null keys are not counted.
     """
     capacity = int(round(1.0 / error))
-    rows = df.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias("key"))
-    summaries = rows.mapInPandas(lambda it: _misra_gries(it, capacity),
-                                 schema="key string, count long, rows long")
+    summaries = misra_gries_summaries(df, key=key, capacity=capacity)
     # The merged summaries hold at most (tasks x capacity) rows; keep them so the total and the report share one
     # pass over the data.
     merged = summaries.groupBy("key").agg(F.sum("count").alias(out), F.sum("rows").alias("_rows")).persist()
     total = merged.agg(F.sum("_rows")).first()[0] or 0
     return (merged.where(F.col("key").isNotNull() & (F.col(out) >= F.lit((share - error) * total)))
             .select(F.col("key").alias(key), F.col(out)))
+
+
+def report_heavy_hitters(summary: DataFrame, *, key: str, share: float, error: float,
+                         out: str = "est_count") -> DataFrame:
+    """Keys of a (pruned) summary whose estimate reaches ``(share - error) * N``."""
+    total = summary.where(F.col("key").isNull()).agg(F.sum("rows")).first()[0] or 0
+    return (summary.where(F.col("key").isNotNull() & (F.col("count") >= F.lit((share - error) * total)))
+            .select(F.col("key").alias(key), F.col("count").alias(out)))

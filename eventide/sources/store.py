@@ -42,6 +42,11 @@ def read_current(spark: SparkSession, path: str, schema: str | None = None) -> D
     return reader.parquet(f"{path.rstrip('/')}/v={vs[-1]:06d}")
 
 
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write ``df`` as version ``version`` of the keyed table at ``path`` (fails if it exists)."""
+    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/v={version:06d}")
+
+
 def write_next_version(df: DataFrame, path: str) -> int:
     """Write ``df`` as the next version of the keyed table at ``path``; returns its number."""
     vs = versions(df.sparkSession, path)

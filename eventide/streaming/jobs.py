@@ -333,6 +333,36 @@ def distinct_accounts_daily_stream(txn: DataFrame) -> DataFrame:
         F.approx_count_distinct("account_key", rsd=DISTINCT_RSD).cast("double").alias("n_accounts_est"))
 
 
+def heavy_hitters_stream(txn: DataFrame, summary_path: str, checkpoint: str, *, error: float = 0.001,
+                         trigger: dict | None = None):
+    """Start a query keeping a Misra-Gries summary of account keys as a versioned table (at most 1/error counters).
+
+    Each micro-batch is summarized per task, merged with the stored summary and pruned back, so state stays
+    bounded whatever the stream's length. Version ``batch_id + 1`` is the summary after that batch, so a replayed
+    batch is not counted twice. Read the accounts with
+    :func:`eventide.operators.sketches.report_heavy_hitters` on :func:`eventide.sources.store.read_current`.
+    """
+    from eventide.operators.sketches import misra_gries_summaries, prune_summary
+    from eventide.sources.store import read_current, versions, write_version
+
+    capacity = int(round(1.0 / error))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        # Version batch_id + 1 holds the summary after this batch; a replayed batch finds it and adds nothing.
+        spark = batch.sparkSession
+        if batch_id + 1 in versions(spark, summary_path):
+            return
+        fresh = misra_gries_summaries(batch, key="account_key", capacity=capacity)
+        current = read_current(spark, summary_path)
+        union = fresh if current is None else current.unionByName(fresh)
+        write_version(prune_summary(union, capacity), summary_path, batch_id + 1)
+
+    writer = txn.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def write_batches(df: DataFrame, path: str, checkpoint: str, *, split_on: str | None = None,
                   quarantine_path: str | None = None, output_mode: str = "append",
                   trigger: dict | None = None):

@@ -340,3 +340,30 @@ def test_distinct_accounts_stream_updates_days(spark, run_dir):
     for r in sorted(spark.read.parquet(out).collect(), key=lambda r: r.batch_id):
         final[r.window_start] = r.n_accounts_est
     assert final == {d0: 8.0, d0 + 86_400_000: 1.0}
+
+
+def test_heavy_hitters_stream_keeps_bounded_summary(spark, data_root, run_dir):
+    import os
+    from collections import Counter
+
+    from eventide.operators.sketches import report_heavy_hitters
+    from eventide.sources.store import read_current
+    from eventide.streaming.replay import replay_stream, write_replay_files
+
+    base = os.path.join(data_root, "sf0.01")
+    txn = spark.read.parquet(f"{base}/txn_events.parquet")
+    write_replay_files(txn, f"{run_dir}/in", order="seq", batches=3)
+    q = jobs.heavy_hitters_stream(replay_stream(spark, f"{run_dir}/in", TXN), f"{run_dir}/summary",
+                                  f"{run_dir}/ck", error=0.002, trigger={"availableNow": True})
+    q.awaitTermination()
+    summary = read_current(spark, f"{run_dir}/summary")
+    assert summary.where("key is not null").count() <= 500
+    got = {r.account_key: r.est_count for r in report_heavy_hitters(summary, key="account_key", share=0.01,
+                                                                     error=0.002).collect()}
+    counts = Counter(r.account_key for r in txn.select("account_key").collect() if r.account_key is not None)
+    n = sum(counts.values())
+    for k, c in counts.items():
+        if c >= 0.01 * n:
+            assert k in got and c - 0.002 * n <= got[k] <= c
+        if c < 0.006 * n:
+            assert k not in got
