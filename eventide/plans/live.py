@@ -1,20 +1,40 @@
-"""Live (micro-batch) forms of the window jobs, run over a bounded replay of the transaction table."""
+"""Live (micro-batch) forms of the jobs, run over a bounded replay of the tables in arrival order.
+
+A replay writes a table as consecutive ``seq`` ranges, one micro-batch each, and runs the streaming job over it to
+completion. For the keyed-state jobs the stream's output equals the batch job's exactly, because state carries
+every key across batches and each batch is processed in ``seq`` order; the window job differs by design (see
+:func:`micro_batch_late_drop`).
+"""
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.session import scratch_path
-from eventide.sources.tables import SCHEMAS
-from eventide.plans.common import transactions
-from eventide.streaming.jobs import run_to_end, window_count_sum_stream
+from eventide.sources.tables import SCHEMAS, read_table
+from eventide.streaming import jobs
 from eventide.streaming.replay import replay_stream, write_replay_files
 
 WINDOW_OUTPUT = "account_key string, window_start long, window_end long, n long, total long"
+DEFAULT_BATCHES = 8
 
 
-def micro_batch_late_drop(spark: SparkSession, base_dir: str, batches: int = 8, files_per_batch: int = 1
-                          ) -> DataFrame:
+def replay_through(spark: SparkSession, base_dir: str, table: str, job: Callable[[DataFrame], DataFrame],
+                   purpose: str, batches: int = DEFAULT_BATCHES, files_per_batch: int = 1) -> DataFrame:
+    """Replay ``table`` in arrival order as ``batches`` micro-batches through ``job`` and read back its output."""
+    run = scratch_path(spark, purpose)
+    write_replay_files(read_table(spark, base_dir, table), f"{run}/input", order="seq", batches=batches,
+                       files_per_batch=files_per_batch)
+    stream = replay_stream(spark, f"{run}/input", SCHEMAS[table], files_per_batch=files_per_batch)
+    out = job(stream)
+    jobs.run_to_end(out, f"{run}/out", f"{run}/checkpoint")
+    return spark.read.schema(out.schema).parquet(f"{run}/out").select(*out.columns)
+
+
+def micro_batch_late_drop(spark: SparkSession, base_dir: str, batches: int = DEFAULT_BATCHES,
+                          files_per_batch: int = 1) -> DataFrame:
     """Per account 5 s window sums from a live stream, where Spark's watermark judges lateness per micro-batch.
 
     Transactions are replayed in arrival order as ``batches`` micro-batches. The watermark (1 s behind the largest
@@ -22,9 +42,28 @@ def micro_batch_late_drop(spark: SparkSession, base_dir: str, batches: int = 8,
     batch that would have closed its window, as in a deployed stream. Windows still open when the replay ends
     are not emitted: the stream has not closed them yet.
     """
-    run = scratch_path(spark, "micro_batch_late_drop")
-    write_replay_files(transactions(spark, base_dir), f"{run}/input", order="seq", batches=batches,
-                       files_per_batch=files_per_batch)
-    stream = replay_stream(spark, f"{run}/input", SCHEMAS["txn_events"], files_per_batch=files_per_batch)
-    run_to_end(window_count_sum_stream(stream), f"{run}/out", f"{run}/checkpoint")
-    return spark.read.schema(WINDOW_OUTPUT).parquet(f"{run}/out")
+    return replay_through(spark, base_dir, "txn_events", jobs.window_count_sum_stream, "micro_batch_late_drop",
+                          batches, files_per_batch)
+
+
+def running_reduce_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The running reduce as a stream: per-account accumulators in state, one output per transaction."""
+    return replay_through(spark, base_dir, "txn_events", jobs.running_reduce_stream, "running_reduce_totals_stream")
+
+
+def previous_txn_per_account_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each transaction beside its account's previous one, read from per-account state in a stream."""
+    return replay_through(spark, base_dir, "txn_events", jobs.previous_txn_stream, "previous_txn_per_account_stream")
+
+
+def txn_first_seen_dedup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Redeliveries removed in a stream: seen transaction ids kept in state across micro-batches."""
+    return replay_through(spark, base_dir, "txn_events",
+                          lambda s: jobs.first_seen_stream(s, key="txn_id", schema=SCHEMAS["txn_events"]),
+                          "txn_first_seen_dedup_stream")
+
+
+def line_dedup_merge_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both line feeds as one stream: side 1 deduplicated by first sight (seen lines in state), side 2 kept."""
+    out = replay_through(spark, base_dir, "line_feed", jobs.line_dedup_merge_stream, "line_dedup_merge_stream")
+    return out.select("seq", "side", "line", "tagged")

@@ -2,7 +2,8 @@
 
 import pytest
 
-from eventide.plans import balances, event_time, lines, products, profiles, rules, shared, topic, transactions
+from eventide.plans import (balances, event_time, lines, live, products, profiles, rules, shared, topic,
+                            transactions)
 from tests.helpers import rows_of
 
 CASES = [
@@ -53,6 +54,11 @@ CASES = [
     (products.sql_select_rows, products.SQL_SELECT_ROWS_SQL),
     (shared.events_daily_totals_after_first, shared.EVENTS_DAILY_TOTALS_AFTER_FIRST_SQL),
     (shared.document_first_seen, shared.DOCUMENT_FIRST_SEEN_SQL),
+    # Streams replayed over micro-batches must give exactly the batch results.
+    (live.running_reduce_totals_stream, transactions.RUNNING_REDUCE_TOTALS_SQL),
+    (live.previous_txn_per_account_stream, transactions.PREVIOUS_TXN_PER_ACCOUNT_SQL),
+    (live.txn_first_seen_dedup_stream, transactions.TXN_FIRST_SEEN_DEDUP_SQL),
+    (live.line_dedup_merge_stream, lines.LINE_DEDUP_MERGE_SQL),
 ]
 
 
