@@ -30,7 +30,8 @@ row_lists = st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", N
                                st.one_of(st.none(), st.integers(-50, 50))), min_size=0, max_size=60)
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None, derandomize=True,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=row_lists, ranges=st.integers(1, 9), inclusive=st.booleans())
 def test_scan_equals_sequential_fold(spark, rows, ranges, inclusive):
     data = [(i * 3 + 1, k, v) for i, (k, v) in enumerate(rows)]
