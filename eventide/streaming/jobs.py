@@ -60,15 +60,21 @@ def baseline_alerts_stream(txn: DataFrame, *, size: str = "5 seconds", delay: st
 def deduped_baseline_stream(txn: DataFrame, *, size: str = "5 seconds", delay: str = "1 second") -> DataFrame:
     """The baseline job after removing redeliveries by txn_id (the seen ids are kept in state across restarts)."""
     use_rocksdb_state(txn.sparkSession)
-    timed = with_event_time(txn).withWatermark("event_time", delay).dropDuplicates(["txn_id"])
-    windows = (timed.where(F.col("account_key").isNotNull())
+    cols = ["seq", "txn_id", "account_key", "amount", "event_ms", "event_time"]
+    schema = "seq long, txn_id string, account_key string, amount int, event_ms long, event_time timestamp"
+    timed = with_event_time(txn).withWatermark("event_time", delay).select(*cols)
+    # First sight per txn_id (smallest seq, also within a micro-batch); the event time column is handed on so the
+    # window aggregate after it keeps using the watermark.
+    deduped = timed.groupBy("txn_id").transformWithStateInPandas(
+        FirstSeenProcessor(columns=cols), schema, "Append", "None", eventTimeColumnName="event_time")
+    windows = (deduped.where(F.col("account_key").isNotNull())
                .groupBy("account_key", F.window("event_time", size).alias("w"))
                .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast("long")).alias("total"))
                .select("account_key", F.unix_millis("w.start").alias("window_start"),
                        F.unix_millis("w.end").alias("window_end"), "n", "total"))
-    cols = ["account_key", "window_start", "window_end", "n", "total", "baseline"]
+    out_cols = ["account_key", "window_start", "window_end", "n", "total", "baseline"]
     return windows.groupBy("account_key").transformWithStateInPandas(
-        BaselineProcessor(columns=cols), BASELINE_OUTPUT, "Append", "None")
+        BaselineProcessor(columns=out_cols), BASELINE_OUTPUT, "Append", "None")
 
 
 def baseline_state(spark: SparkSession, checkpoint: str) -> DataFrame:

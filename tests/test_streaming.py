@@ -216,7 +216,8 @@ def test_baseline_state_is_queryable(spark, run_dir):
 
 def test_deduped_baseline_stream(spark, run_dir):
     src = f"{run_dir}/src"
-    put(spark, src, KEYED[:4] + [txn_row(50, "1", 3, 3000, txn_id="t1")])  # a redelivery of t1
+    # a redelivery of t1, and a later copy of t2 in the same micro-batch (listed first) that must not win
+    put(spark, src, [txn_row(49, "1", 999, 2000, txn_id="t2")] + KEYED[:4] + [txn_row(50, "1", 3, 3000, txn_id="t1")])
     put(spark, src, KEYED[4:] + [txn_row(51, "1", 7, 2000, txn_id="t3")])
     put(spark, src, [txn_row(100, "-1", 0, 1_000_000)])  # far-future sentinel
     jobs.run_to_end(jobs.deduped_baseline_stream(stream_of(spark, src)), f"{run_dir}/out", f"{run_dir}/ck")
