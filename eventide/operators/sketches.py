@@ -12,17 +12,29 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation: 0.7% (2^15 registers) puts a 3% error beyond five standard deviations.
-DISTINCT_RSD = 0.007
+# HyperLogLog sketch size (log2 of registers): 2^16 registers give about 0.4% relative standard error, so a 3% error
+# lies beyond seven standard deviations. Small sets stay in the sketch's exact list mode.
+DISTINCT_LG_K = 16
 # Rank accuracy of the quantile sketch: relative rank error is 1 / accuracy.
 QUANTILE_ACCURACY = 20_000
 
 
-def approx_distinct(df: DataFrame, *, keys: Sequence[str], value: str | Column, out: str = "distinct_est",
-                    rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``value`` per group, as a double."""
+def distinct_estimate(value: str | Column, lg_k: int = DISTINCT_LG_K) -> Column:
+    """Aggregate: HyperLogLog estimate of the distinct non-null ``value`` count, as a double."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k)).cast("double")
+
+
+def distinct_sketch(value: str | Column, lg_k: int = DISTINCT_LG_K) -> Column:
+    """Aggregate: the HyperLogLog sketch itself (binary), to store and later merge with ``hll_union_agg``."""
     v = F.col(value) if isinstance(value, str) else value
-    return df.groupBy(*keys).agg(F.approx_count_distinct(v, rsd=rsd).cast("double").alias(out))
+    return F.hll_sketch_agg(v, lg_k)
+
+
+def approx_distinct(df: DataFrame, *, keys: Sequence[str], value: str | Column, out: str = "distinct_est",
+                    lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """HyperLogLog estimate of distinct ``value`` per group, as a double (sketches merge map-side)."""
+    return df.groupBy(*keys).agg(distinct_estimate(value, lg_k).alias(out))
 
 
 def approx_quantiles(df: DataFrame, *, keys: Sequence[str], value: str | Column, probs: dict[str, float],

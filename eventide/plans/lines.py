@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.merge import tagged_merge
-from eventide.operators.sketches import DISTINCT_RSD
+from eventide.operators.sketches import distinct_estimate
 from eventide.session import scratch_path
 from eventide.sources.tables import read_table
 from eventide.sources.text import read_lines, write_lines
@@ -25,10 +25,10 @@ LINE_COUNTS_SQL = "SELECT side, line, count(*) AS n FROM line_feed GROUP BY 1, 2
 
 
 def approx_distinct_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per side: exact line count and a HyperLogLog++ estimate of distinct lines."""
+    """Per side: exact line count and a HyperLogLog estimate of distinct lines."""
     feed = line_feed(spark, base_dir)
     counts = feed.groupBy("side").agg(F.count(F.lit(1)).alias("n_lines"),
-                                      F.approx_count_distinct("line", rsd=DISTINCT_RSD).cast("double").alias("distinct_est"))
+                                      distinct_estimate("line").alias("distinct_est"))
     return counts
 
 

@@ -248,7 +248,7 @@ def heavy_hitter_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_accounts_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct active accounts per UTC+8 event day (HyperLogLog++, bounded state)."""
+    """Estimated distinct active accounts per UTC+8 event day (HyperLogLog sketches, bounded state)."""
     rows = keyed(transactions(spark, base_dir)).withColumn("window_start", window_start("event_ms", **LOCAL_DAY))
     return approx_distinct(rows, keys=["window_start"], value="account_key", out="n_accounts_est")
 

@@ -331,12 +331,12 @@ def distinct_accounts_daily_stream(txn: DataFrame) -> DataFrame:
     Run in update mode: each batch re-emits the days it touched with their new estimate.
     """
     from eventide.functions.time import DAY_MS, UTC8_DAY_OFFSET_MS, window_start
-    from eventide.operators.sketches import DISTINCT_RSD
+    from eventide.operators.sketches import distinct_estimate
 
     rows = txn.where(F.col("account_key").isNotNull()).withColumn(
         "window_start", window_start("event_ms", DAY_MS, UTC8_DAY_OFFSET_MS))
     return rows.groupBy("window_start").agg(
-        F.approx_count_distinct("account_key", rsd=DISTINCT_RSD).cast("double").alias("n_accounts_est"))
+        distinct_estimate("account_key").alias("n_accounts_est"))
 
 
 def heavy_hitters_stream(txn: DataFrame, summary_path: str, checkpoint: str, *, error: float = 0.001,
