@@ -123,3 +123,21 @@ def merge_rule_updates(spark: SparkSession, table_path: str, updates: DataFrame,
 def write_alerts(spark: SparkSession, base_dir: str, path: str) -> None:
     """Compute the threshold alerts and write them to the alert table at ``path``."""
     window_threshold_alerts(spark, base_dir).write.mode("errorifexists").parquet(path)
+
+
+def accounts_without_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transacting accounts that no rule update ever named, with their transaction counts: alerting blind spots.
+
+    Transactions are counted per account first (map-side combined), so the anti-join moves one row per account.
+    """
+    counts = keyed(transactions(spark, base_dir)).groupBy("account_key").agg(F.count(F.lit(1)).alias("n"))
+    covered = keyed(rule_updates(spark, base_dir), "rule_key").select(F.col("rule_key").alias("account_key")).distinct()
+    return counts.join(covered, "account_key", "left_anti")
+
+
+ACCOUNTS_WITHOUT_RULES_SQL = """
+SELECT account_key, count(*) AS n FROM txn_events
+WHERE account_key IS NOT NULL
+  AND account_key NOT IN (SELECT rule_key FROM rule_updates WHERE rule_key IS NOT NULL)
+GROUP BY 1
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.text import tuple_line
-from eventide.functions.time import HOUR_MS, window_start
+from eventide.functions.time import DAY_MS, HOUR_MS, window_start
 from eventide.operators.keyed import Fold, first_per_key, previous_row, running_fold, running_reduce
 from eventide.operators.quarantine import with_reason
 from eventide.operators.scan import Running, running
@@ -14,6 +14,8 @@ from eventide.operators.sketches import approx_distinct, approx_quantiles, heavy
 from eventide.operators.topk import top_k
 from eventide.plans.common import LOCAL_DAY, keyed, transactions
 
+# UTC+8 is 8 hours ahead of UTC.
+UTC8_OFFSET_MS = 8 * HOUR_MS
 # Dedup horizon: a copy arriving within this many ms of an earlier copy is a redelivery.
 REDELIVERY_HORIZON_MS = 600_000
 # Validation: account keys are 'AC' and 12 digits; an event more than a day before its arrival is stale.
@@ -312,3 +314,27 @@ def export_tuple_lines(spark: SparkSession, base_dir: str, path: str) -> None:
     from eventide.sources.text import write_lines
 
     write_lines(tuple_text_export(spark, base_dir), path, "line")
+
+
+def daily_account_sketches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One HyperLogLog sketch of active accounts per UTC+8 event day, to store and merge later."""
+    from eventide.operators.sketches import distinct_sketch
+
+    rows = keyed(transactions(spark, base_dir)).withColumn("window_start", window_start("event_ms", **LOCAL_DAY))
+    return rows.groupBy("window_start").agg(distinct_sketch("account_key").alias("sketch"))
+
+
+def monthly_active_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct active accounts per UTC+8 calendar month, merged from the daily sketches.
+
+    The month comes from the day's local date; merging sketches needs no second pass over the transactions.
+    """
+    daily = daily_account_sketches(spark, base_dir)
+    # window_start is midnight UTC+8 in epoch ms; shifting by 8 h gives the local calendar day, independent of the
+    # session time zone.
+    local_day = F.date_from_unix_date(
+        F.floor((F.col("window_start") + F.lit(UTC8_OFFSET_MS)) / F.lit(DAY_MS)).cast("int"))
+    months = daily.withColumn("month", F.date_format(local_day, "yyyy-MM"))
+    return months.groupBy("month").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("n_accounts_est"),
+        F.count(F.lit(1)).alias("n_days"))

@@ -317,3 +317,14 @@ def test_amount_anomaly_model_uses_only_the_past(spark, sf001):
             ss += v * v
     got = {r.seq for r in transactions.amount_anomaly_model(spark, sf001).collect()}
     assert len(got ^ expected) <= max(1, len(expected) // 200)
+
+
+def test_monthly_active_accounts_from_daily_sketches(spark, sf001):
+    txn = load(sf001, "txn_events")
+    txn = txn[txn.account_key.notna()]
+    local = pd.to_datetime(txn.event_ms, unit="ms", utc=True).dt.tz_convert("Asia/Shanghai")
+    months = txn.assign(month=local.dt.strftime("%Y-%m"))
+    exact = months.groupby("month").account_key.nunique().to_dict()
+    got = {r.month: r.n_accounts_est for r in transactions.monthly_active_accounts(spark, sf001).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[m] - exact[m]) <= 0.03 * exact[m] for m in exact)

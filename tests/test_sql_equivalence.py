@@ -41,6 +41,7 @@ CASES = [
     (rules.rule_validity_intervals, rules.RULE_VALIDITY_INTERVALS_SQL),
     (rules.rule_broadcast_enrich, rules.RULE_BROADCAST_ENRICH_SQL),
     (rules.window_threshold_alerts, rules.WINDOW_THRESHOLD_ALERTS_SQL),
+    (rules.accounts_without_rules, rules.ACCOUNTS_WITHOUT_RULES_SQL),
     (balances.balance_retry_dedup, balances.BALANCE_RETRY_DEDUP_SQL),
     (balances.balance_by_item_code, balances.BALANCE_BY_ITEM_CODE_SQL),
     (balances.balance_state_probe, balances.BALANCE_STATE_PROBE_SQL),
