@@ -68,9 +68,9 @@ def rows_per_range_of(spark) -> int:
     return int(spark.conf.get(ROWS_PER_RANGE_CONF, str(DEFAULT_ROWS_PER_RANGE)))
 
 
-def order_splits(df: DataFrame, order: str | Column, *, rows_per_range: int | None = None,
-                 min_ranges: int = 1) -> list[float]:
-    """Boundaries that cut ``order`` into ranges of similar row counts (approximate quantiles).
+def order_profile(df: DataFrame, order: str | Column, *, rows_per_range: int | None = None,
+                  min_ranges: int = 1) -> tuple[list[float], int]:
+    """Boundaries that cut ``order`` into ranges of similar row counts (approximate quantiles), and the row count.
 
     One pass over the single order column computes the row count and a quantile grid of ``QUANTILE_GRID`` steps;
     the boundaries are picked from that grid. Only when more ranges than grid steps are needed (inputs beyond
@@ -86,14 +86,20 @@ def order_splits(df: DataFrame, order: str | Column, *, rows_per_range: int | No
     rows_per_range = rows_per_range or rows_per_range_of(spark)
     wanted = max(1, min_ranges, math.ceil(n_rows / max(1, rows_per_range)))
     if n_rows == 0 or wanted == 1:
-        return []
+        return [], n_rows
     if wanted <= QUANTILE_GRID:
         grid_values = first["q"]
         bounds = [grid_values[round(j * QUANTILE_GRID / wanted) - 1] for j in range(1, wanted)]
     else:
         probs = [j / wanted for j in range(1, wanted)]
         bounds = probe.approxQuantile("_range_key", probs, 1.0 / (4 * wanted))
-    return sorted({b for b in bounds if b is not None and not math.isnan(b)})
+    return sorted({b for b in bounds if b is not None and not math.isnan(b)}), n_rows
+
+
+def order_splits(df: DataFrame, order: str | Column, *, rows_per_range: int | None = None,
+                 min_ranges: int = 1) -> list[float]:
+    """Range boundaries only; see :func:`order_profile`."""
+    return order_profile(df, order, rows_per_range=rows_per_range, min_ranges=min_ranges)[0]
 
 
 def with_ranges(df: DataFrame, order: str | Column, splits: list[float], out: str = RANGE_COL) -> DataFrame:

@@ -22,19 +22,17 @@ DEFAULT_BATCHES = 8
 
 
 def replay_through(spark: SparkSession, base_dir: str, table: str, job: Callable[[DataFrame], DataFrame],
-                   purpose: str, batches: int = DEFAULT_BATCHES, files_per_batch: int = 1) -> DataFrame:
+                   purpose: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Replay ``table`` in arrival order as ``batches`` micro-batches through ``job`` and read back its output."""
     run = scratch_path(spark, purpose)
-    write_replay_files(read_table(spark, base_dir, table), f"{run}/input", order="seq", batches=batches,
-                       files_per_batch=files_per_batch)
-    stream = replay_stream(spark, f"{run}/input", SCHEMAS[table], files_per_batch=files_per_batch)
+    files = write_replay_files(read_table(spark, base_dir, table), f"{run}/input", order="seq", batches=batches)
+    stream = replay_stream(spark, f"{run}/input", SCHEMAS[table], files_per_batch=files)
     out = job(stream)
     jobs.run_to_end(out, f"{run}/out", f"{run}/checkpoint")
     return spark.read.schema(out.schema).parquet(f"{run}/out").select(*out.columns)
 
 
-def micro_batch_late_drop(spark: SparkSession, base_dir: str, batches: int = DEFAULT_BATCHES,
-                          files_per_batch: int = 1) -> DataFrame:
+def micro_batch_late_drop(spark: SparkSession, base_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Per account 5 s window sums from a live stream, where Spark's watermark judges lateness per micro-batch.
 
     Transactions are replayed in arrival order as ``batches`` micro-batches. The watermark (1 s behind the largest
@@ -43,7 +41,7 @@ def micro_batch_late_drop(spark: SparkSession, base_dir: str, batches: int = DEF
     are not emitted: the stream has not closed them yet.
     """
     return replay_through(spark, base_dir, "txn_events", jobs.window_count_sum_stream, "micro_batch_late_drop",
-                          batches, files_per_batch)
+                          batches)
 
 
 def running_reduce_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,24 +7,30 @@ micro-batches in arrival order.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventide.operators.scan import order_splits
+from eventide.operators.scan import order_profile
+
+# Rows per replay file: each range is written by about (range rows / ROWS_PER_FILE) tasks.
+ROWS_PER_FILE = 2_000_000
 
 
 def write_replay_files(df: DataFrame, path: str, *, order: str = "seq", batches: int = 8,
-                       files_per_batch: int = 1) -> int:
-    """Write ``df`` under ``path`` as ``batches`` consecutive ``order`` ranges of ``files_per_batch`` files each.
+                       rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Write ``df`` under ``path`` as ``batches`` consecutive ``order`` ranges; returns the files per range.
 
     Each range is written by its own job after the previous one, so every file of a range is older than every file
-    of the next; reading with ``maxFilesPerTrigger = files_per_batch`` replays one range per micro-batch, in order.
-    The range filter is pushed into the source scan, and each range is written by ``files_per_batch`` tasks.
-    Returns the number of ranges.
+    of the next; reading with ``maxFilesPerTrigger`` set to the returned number replays about one range per
+    micro-batch, in order. The range filter is pushed into the source scan, and each range is written by as many
+    tasks as its size needs (``rows_per_file`` rows each), never by one task for a large table.
     """
-    splits = order_splits(df, order, min_ranges=batches, rows_per_range=1 << 62)
+    splits, n_rows = order_profile(df, order, min_ranges=batches, rows_per_range=1 << 62)
     edges = [None, *splits, None]
+    files_per_range = max(1, math.ceil(n_rows / max(1, len(edges) - 1) / rows_per_file))
     col = F.col(order)
     for lo, hi in zip(edges[:-1], edges[1:]):
         cond = F.lit(True)
@@ -32,9 +38,9 @@ def write_replay_files(df: DataFrame, path: str, *, order: str = "seq", batches:
             cond = cond & (col >= F.lit(lo))
         if hi is not None:
             cond = cond & (col < F.lit(hi))
-        (df.where(cond).repartitionByRange(files_per_batch, order).sortWithinPartitions(order)
+        (df.where(cond).repartitionByRange(files_per_range, order).sortWithinPartitions(order)
          .write.mode("append").parquet(path))
-    return len(edges) - 1
+    return files_per_range
 
 
 def replay_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1) -> DataFrame:

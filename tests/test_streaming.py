@@ -278,9 +278,9 @@ def test_replay_delivers_ranges_in_arrival_order(spark, run_dir):
 
     rows = [txn_row(i, f"k{i % 7}", i, i * 10) for i in range(400)]
     df = spark.createDataFrame(rows, TXN).repartition(5)
-    n = write_replay_files(df, f"{run_dir}/in", order="seq", batches=4, files_per_batch=2)
-    assert n == 4
-    jobs.run_to_end(replay_stream(spark, f"{run_dir}/in", TXN, files_per_batch=2).select("seq"),
+    files = write_replay_files(df, f"{run_dir}/in", order="seq", batches=4, rows_per_file=50)
+    assert files == 2
+    jobs.run_to_end(replay_stream(spark, f"{run_dir}/in", TXN, files_per_batch=files).select("seq"),
                     f"{run_dir}/out", f"{run_dir}/ck")
     got = spark.read.parquet(f"{run_dir}/out").groupBy("batch_id").agg(F.min("seq").alias("lo"),
                                                                        F.max("seq").alias("hi"), F.count("*").alias("c"))
@@ -299,7 +299,7 @@ def test_replayed_streams_equal_batch_jobs(spark, data_root, run_dir):
 
     base = os.path.join(data_root, "sf0.001")
     txn = transactions.transactions(spark, base)
-    write_replay_files(txn, f"{run_dir}/in", order="seq", batches=4)
+    files = write_replay_files(txn, f"{run_dir}/in", order="seq", batches=4)
     cases = [
         (jobs.running_reduce_stream, transactions.running_reduce_totals),
         (jobs.previous_txn_stream, transactions.previous_txn_per_account),
@@ -307,8 +307,8 @@ def test_replayed_streams_equal_batch_jobs(spark, data_root, run_dir):
     ]
     for i, (stream_job, batch_job) in enumerate(cases):
         out, ck = f"{run_dir}/out{i}", f"{run_dir}/ck{i}"
-        q = jobs.write_batches(stream_job(replay_stream(spark, f"{run_dir}/in", TXN)), out, ck,
-                               trigger={"availableNow": True})
+        stream = replay_stream(spark, f"{run_dir}/in", TXN, files_per_batch=files)
+        q = jobs.write_batches(stream_job(stream), out, ck, trigger={"availableNow": True})
         q.awaitTermination()
         got = spark.read.parquet(out).drop("batch_id")
         expected = batch_job(spark, base)
@@ -353,8 +353,9 @@ def test_heavy_hitters_stream_keeps_bounded_summary(spark, data_root, run_dir):
 
     base = os.path.join(data_root, "sf0.01")
     txn = spark.read.parquet(f"{base}/txn_events.parquet")
-    write_replay_files(txn, f"{run_dir}/in", order="seq", batches=3)
-    q = jobs.heavy_hitters_stream(replay_stream(spark, f"{run_dir}/in", TXN), f"{run_dir}/summary",
+    files = write_replay_files(txn, f"{run_dir}/in", order="seq", batches=3)
+    q = jobs.heavy_hitters_stream(replay_stream(spark, f"{run_dir}/in", TXN, files_per_batch=files),
+                                  f"{run_dir}/summary",
                                   f"{run_dir}/ck", error=0.002, trigger={"availableNow": True})
     q.awaitTermination()
     summary = read_current(spark, f"{run_dir}/summary")
