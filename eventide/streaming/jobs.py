@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from eventide.operators.merge import tagged_merge
 from eventide.sources.topic import POSITION, decode_utf8, parse_payloads
 from eventide.streaming.stateful import (AsOfProcessor, BaselineProcessor, DedupWithinHorizonProcessor,
-                                         FirstSeenProcessor, KeyedFoldProcessor,
+                                         FirstSeenProcessor, KeyedFoldProcessor, RunningMomentsProcessor,
                                          MapStateProbeProcessor, PreviousRowProcessor, RunningReduceProcessor,
                                          use_rocksdb_state)
 
@@ -369,6 +369,25 @@ def heavy_hitters_stream(txn: DataFrame, summary_path: str, checkpoint: str, *,
     return writer.start()
 
 
+def amount_anomaly_stream(txn: DataFrame, *, z: float = 4.0, min_history: int = 20) -> DataFrame:
+    """Live alerts for transactions far from their account's normal amount (the model keeps learning in state).
+
+    Each transaction is scored against the mean and standard deviation of its account's earlier amounts; it is an
+    alert when at least ``min_history`` earlier amounts exist and it lies more than ``z`` deviations away.
+    """
+    use_rocksdb_state(txn.sparkSession)
+    rows = txn.where(F.col("account_key").isNotNull() & F.col("amount").isNotNull())
+    cols = ["seq", "account_key", "amount", "n_prior", "mean_prior", "std_prior"]
+    scored = rows.groupBy("account_key").transformWithStateInPandas(
+        RunningMomentsProcessor("amount", columns=cols),
+        "seq long, account_key string, amount int, n_prior long, mean_prior double, std_prior double",
+        "Append", "None")
+    scored = scored.withColumn("z", F.when(F.col("std_prior") > 0,
+                                           (F.col("amount") - F.col("mean_prior")) / F.col("std_prior")))
+    return scored.where((F.col("n_prior") >= min_history) & (F.abs(F.col("z")) > z)).select(
+        "seq", "account_key", "amount", "n_prior", "mean_prior", "std_prior", "z")
+
+
 def write_batches(df: DataFrame, path: str, checkpoint: str, *, split_on: str | None = None,
                   quarantine_path: str | None = None, output_mode: str = "append",
                   trigger: dict | None = None):

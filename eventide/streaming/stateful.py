@@ -310,3 +310,35 @@ class DedupWithinHorizonProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class RunningMomentsProcessor(StatefulProcessor):
+    """Scores each row against the key's earlier values: count, mean and standard deviation before the row.
+
+    State is (count, sum, sum of squares); a batch's rows are scored in order with vectorized prefix sums.
+    """
+
+    def __init__(self, value: str, order: str = "seq", columns: list[str] | None = None):
+        self.value, self.order, self.columns = value, order, columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.moments = handle.getValueState("moments", "n long, s double, ss double")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _rows(rows, [self.order])
+        v = batch[self.value].astype("float64").to_numpy()
+        n0, s0, ss0 = self.moments.get() if self.moments.exists() else (0, 0.0, 0.0)
+        n = n0 + np.arange(len(v))
+        s = s0 + np.concatenate([[0.0], np.cumsum(v)[:-1]])
+        ss = ss0 + np.concatenate([[0.0], np.cumsum(v * v)[:-1]])
+        with np.errstate(divide="ignore", invalid="ignore"):
+            mean = np.where(n > 0, s / np.maximum(n, 1), np.nan)
+            var = np.maximum(np.where(n > 0, ss / np.maximum(n, 1) - mean * mean, np.nan), 0.0)
+        batch["n_prior"] = n
+        batch["mean_prior"] = mean
+        batch["std_prior"] = np.sqrt(var)
+        self.moments.update((int(n0 + len(v)), float(s0 + v.sum()), float(ss0 + (v * v).sum())))
+        yield batch[self.columns] if self.columns else batch
+
+    def close(self) -> None:
+        pass

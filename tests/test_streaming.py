@@ -369,3 +369,19 @@ def test_heavy_hitters_stream_keeps_bounded_summary(spark, data_root, run_dir):
             assert k in got and c - 0.002 * n <= got[k] <= c
         if c < 0.006 * n:
             assert k not in got
+
+
+def test_anomaly_stream_matches_batch_model(spark, data_root, run_dir):
+    import os
+
+    from eventide.plans import transactions
+    from eventide.streaming.replay import replay_stream, write_replay_files
+
+    base = os.path.join(data_root, "sf0.01")
+    files = write_replay_files(transactions.transactions(spark, base), f"{run_dir}/in", order="seq", batches=3)
+    stream = jobs.amount_anomaly_stream(replay_stream(spark, f"{run_dir}/in", TXN, files_per_batch=files),
+                                        z=transactions.ANOMALY_Z, min_history=transactions.ANOMALY_MIN_HISTORY)
+    jobs.run_to_end(stream, f"{run_dir}/out", f"{run_dir}/ck")
+    got = {r.seq for r in collect(spark, f"{run_dir}/out")}
+    expected = {r.seq for r in transactions.amount_anomaly_model(spark, base).collect()}
+    assert len(got ^ expected) <= max(1, len(expected) // 200)
