@@ -146,3 +146,14 @@ def test_timestamps_do_not_depend_on_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     expected = int(datetime.datetime(2022, 7, 12, 4, 12, 23, tzinfo=datetime.timezone.utc).timestamp() * 1000)
     assert got == expected
+
+
+def test_processing_time_second_sums(spark):
+    df = spark.createDataFrame([(0, "ss", 1000, 100), (1, "ss", 2000, 900), (2, "ss", 3000, 1000)],
+                               "seq long, account_key string, amount int, arrival_ms long")
+    w = window_count_sum(df, keys=["account_key"], time_ms="arrival_ms", size_ms=1000)
+    assert sorted((r.window_start, r.window_end, r.total) for r in w.collect()) == [(0, 1000, 3000),
+                                                                                   (1000, 2000, 3000)]
+    same_second = window_count_sum(df.withColumn("arrival_ms", F.lit(5)), keys=["account_key"],
+                                   time_ms="arrival_ms", size_ms=1000)
+    assert [r.total for r in same_second.collect()] == [6000]
