@@ -385,3 +385,16 @@ def test_anomaly_stream_matches_batch_model(spark, data_root, run_dir):
     got = {r.seq for r in collect(spark, f"{run_dir}/out")}
     expected = {r.seq for r in transactions.amount_anomaly_model(spark, base).collect()}
     assert len(got ^ expected) <= max(1, len(expected) // 200)
+
+
+def test_wall_clock_second_sums_stream_runs(spark, run_dir):
+    src, out = f"{run_dir}/src", f"{run_dir}/out"
+    put(spark, src, [txn_row(1, "A", 5, 0), txn_row(2, "A", 7, 0), txn_row(3, "B", 1, 0)])
+    jobs.run_to_end(jobs.second_sums_stream(stream_of(spark, src), clock_ms=None), out, f"{run_dir}/ck",
+                    output_mode="update")
+    rows = spark.read.parquet(out).collect()
+    totals = {}
+    for r in rows:
+        assert r.window_end - r.window_start == 1000
+        totals[r.account_key] = totals.get(r.account_key, 0) + r.total
+    assert totals == {"A": 12, "B": 1}
