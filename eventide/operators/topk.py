@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def top_k(df: DataFrame, *, groups: Sequence[str], order: Sequence[Column], k: int, salt_on: str,
-          salts: int = 64, rank: str = "rank") -> DataFrame:
+          salts: int = 256, rank: str = "rank") -> DataFrame:
     """Keep ranks 1..k of each group under ``order`` (a strict total order), with ``rank`` as an int.
 
     Rows are first ranked inside (group, hash(salt_on) mod salts) and cut to k there; the global top k is always
