@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.keyed import latest_per_key
@@ -73,5 +73,5 @@ def as_of_latest(df: DataFrame, updates: DataFrame, *, key: str, update_key: str
 
 
 def _struct_type(updates: DataFrame, update_order: str, columns: Sequence[str]) -> str:
-    fields = [f"_uo: bigint"] + [f"`{c}`: {updates.schema[c].dataType.simpleString()}" for c in columns]
+    fields = ["_uo: bigint"] + [f"`{c}`: {updates.schema[c].dataType.simpleString()}" for c in columns]
     return "struct<" + ", ".join(fields) + ">"

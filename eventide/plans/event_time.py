@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import SECOND_MS, window_start, with_window
+from eventide.functions.time import SECOND_MS, window_start
 from eventide.operators.baseline import first_windows, split_baseline
 from eventide.operators.keyed import first_per_key
 from eventide.operators.lateness import drop_late_rows, flag_late_rows

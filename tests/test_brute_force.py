@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from eventide.plans import balances, event_time, lines, products, profiles, topic, transactions
 

@@ -3,8 +3,6 @@
 import tempfile
 import time
 
-from pyspark.sql import functions as F
-
 from eventide.sources import jdbc
 from eventide.sources.text import read_lines, write_lines
 from eventide.sources.topic import decode_utf8, parse_payloads
