@@ -398,3 +398,29 @@ def test_wall_clock_second_sums_stream_runs(spark, run_dir):
         assert r.window_end - r.window_start == 1000
         totals[r.account_key] = totals.get(r.account_key, 0) + r.total
     assert totals == {"A": 12, "B": 1}
+
+
+def test_stateful_streams_resume_after_stop(spark, run_dir):
+    """Stop after the first input, add more, restart from the same checkpoint: no repeated or lost output."""
+    rules_schema = SCHEMAS["rule_updates"]
+    txn_src, rule_src = f"{run_dir}/txn", f"{run_dir}/rules"
+    put(spark, txn_src, KEYED[:4] + [txn_row(40, "A", 1, 0)])
+    put(spark, rule_src, [(10, "A", 100, 10)], rules_schema)
+
+    def run_all():
+        jobs.run_to_end(jobs.baseline_alerts_stream(stream_of(spark, txn_src)), f"{run_dir}/b", f"{run_dir}/ckb")
+        jobs.run_to_end(jobs.rule_enrich_stream(stream_of(spark, txn_src), stream_of(spark, rule_src, rules_schema)),
+                        f"{run_dir}/r", f"{run_dir}/ckr")
+        jobs.run_to_end(jobs.first_seen_stream(stream_of(spark, txn_src), key="account_key", schema=TXN),
+                        f"{run_dir}/f", f"{run_dir}/ckf")
+
+    run_all()
+    put(spark, txn_src, KEYED[4:] + [txn_row(50, "A", 2, 0), txn_row(100, "-1", 0, 1_000_000)])
+    put(spark, rule_src, [(45, "A", 200, 45)], rules_schema)
+    run_all()
+    assert sorted(tuple(r) for r in collect(spark, f"{run_dir}/b")) == [("1", 5000, 10000, 1, 2, 16),
+                                                                       ("2", 5000, 10000, 1, 2, 1)]
+    enriched = sorted((r.seq, r.threshold) for r in collect(spark, f"{run_dir}/r") if r.account_key == "A")
+    assert enriched == [(40, 100), (50, 200)]
+    firsts = sorted((r.account_key, r.seq) for r in collect(spark, f"{run_dir}/f"))
+    assert firsts == [("-1", 100), ("1", 0), ("2", 4), ("A", 40)]
