@@ -157,3 +157,14 @@ def test_processing_time_second_sums(spark):
     same_second = window_count_sum(df.withColumn("arrival_ms", F.lit(5)), keys=["account_key"],
                                    time_ms="arrival_ms", size_ms=1000)
     assert [r.total for r in same_second.collect()] == [6000]
+
+
+def test_map_state_probe_sees_earlier_writes_only(spark):
+    from eventide.operators.keyed import map_state_probe
+
+    df = spark.createDataFrame([(1, "k", None), (2, "k", "x"), (3, "k", None), (4, "j", None), (5, None, "y"),
+                                (6, None, None)], "seq long, id string, w string")
+    out = map_state_probe(df, keys=["id"], write=F.col("w"), order="seq")
+    assert sorted((r.seq, r.state_hit) for r in out.collect()) == [(1, False), (2, False), (3, True), (4, False),
+                                                                  (5, False), (6, True)]
+    assert not any(r.state_hit for r in map_state_probe(df, keys=["id"]).collect())

@@ -424,3 +424,19 @@ def test_stateful_streams_resume_after_stop(spark, run_dir):
     assert enriched == [(40, 100), (50, 200)]
     firsts = sorted((r.account_key, r.seq) for r in collect(spark, f"{run_dir}/f"))
     assert firsts == [("-1", 100), ("1", 0), ("2", 4), ("A", 40)]
+
+
+def test_map_state_probe_stream_with_writes(spark, run_dir):
+    from eventide.streaming.stateful import MapStateProbeProcessor, use_rocksdb_state
+
+    use_rocksdb_state(spark)
+    schema = "seq long, id string, w string"
+    src, out = f"{run_dir}/src", f"{run_dir}/out"
+    put(spark, src, [(1, "k", None), (2, "k", "x")], schema)
+    put(spark, src, [(3, "k", None), (4, "j", None)], schema)
+    stream = stream_of(spark, src, schema).groupBy("id").transformWithStateInPandas(
+        MapStateProbeProcessor(write="w", order="seq", columns=["seq", "id", "w", "state_hit"]),
+        "seq long, id string, w string, state_hit boolean", "Append", "None")
+    jobs.run_to_end(stream, out, f"{run_dir}/ck")
+    assert sorted((r.seq, r.state_hit) for r in collect(spark, out)) == [(1, False), (2, False), (3, True),
+                                                                        (4, False)]
