@@ -29,10 +29,6 @@ def _rows(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return batch.sort_values(order, kind="stable").reset_index(drop=True)
 
 
-def _key_value(key: Any):
-    return key[0] if isinstance(key, tuple) else key
-
-
 _INTEGRAL = ("tinyint", "smallint", "int", "bigint", "long", "integer", "short", "byte")
 
 
