@@ -35,3 +35,12 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str, max_files_p
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(base_dir)
+
+
+def landing_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
+                   ) -> DataFrame:
+    """A landing folder that holds only ``name``'s parquet files, as a stream with the declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)

@@ -54,3 +54,13 @@ def test_poll_emits_each_snapshot_until_stopped(spark):
 def test_jdbc_connection_options_come_from_caller():
     conn = jdbc.Connection("jdbc:example://host/db", {"user": "u", "password": "p"})  # made-up settings
     assert conn.options() == {"url": "jdbc:example://host/db", "user": "u", "password": "p"}
+
+
+def test_landing_stream_reads_declared_schema(spark):
+    from eventide.sources.tables import SCHEMAS, landing_stream
+
+    folder = tempfile.mkdtemp(prefix="run-") + "/txn_events"
+    rows = [(1, "t1", "A", 5, 0, 1, None, None)]
+    spark.createDataFrame(rows, SCHEMAS["txn_events"]).write.parquet(folder)
+    stream = landing_stream(spark, folder, "txn_events", max_files_per_trigger=1)
+    assert stream.isStreaming and [f.name for f in stream.schema.fields][:3] == ["seq", "txn_id", "account_key"]
