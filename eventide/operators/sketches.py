@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.session import ensure_checkpoint_dir
+
 # HyperLogLog sketch size (log2 of registers): 2^16 registers give about 0.4% relative standard error, so a 3% error
 # lies beyond seven standard deviations. Small sets stay in the sketch's exact list mode.
 DISTINCT_LG_K = 16
@@ -105,9 +107,10 @@ def heavy_hitters(df: DataFrame, *, key: str, share: float = 0.01, error: float
     """
     capacity = int(round(1.0 / error))
     summaries = misra_gries_summaries(df, key=key, capacity=capacity)
-    # The merged summaries hold at most (tasks x capacity) rows; keep them so the total and the report share one
-    # pass over the data.
-    merged = summaries.groupBy("key").agg(F.sum("count").alias(out), F.sum("rows").alias("_rows")).persist()
+    # The merged summaries hold at most (tasks x capacity) rows; write them once to the shared checkpoint folder so
+    # the total and the report share one pass over the data.
+    ensure_checkpoint_dir(df.sparkSession)
+    merged = summaries.groupBy("key").agg(F.sum("count").alias(out), F.sum("rows").alias("_rows")).checkpoint(eager=True)
     total = merged.agg(F.sum("_rows")).first()[0] or 0
     return (merged.where(F.col("key").isNotNull() & (F.col(out) >= F.lit((share - error) * total)))
             .select(F.col("key").alias(key), F.col(out)))

@@ -47,6 +47,7 @@ def test_filters_reach_the_scan_and_reads_are_pruned(spark, sf001):
     assert "ReadSchema: struct<seq:bigint,event_ms:bigint>" in flags
 
 
-def test_heavy_hitters_use_bounded_summaries(spark, sf001):
+def test_heavy_hitters_report_reads_the_materialized_summary(spark, sf001):
+    """One pass over the transactions: the report scans the stored summary, not the table again."""
     text = plan_text(transactions.heavy_hitter_accounts(spark, sf001))
-    assert "MapInPandas" in text or "InMemoryRelation" in text
+    assert "txn_events" not in text and "Scan ExistingRDD" in text
