@@ -21,3 +21,8 @@ def test_run_job_writes_parquet(spark, sf001):
 
 def test_unknown_job_is_a_usage_error():
     assert main(["no_such_job", "a", "b"]) == 2
+
+
+def test_explain_prints_the_plan(spark, sf001, capsys):
+    assert main(["late_row_flags", sf001, "--explain"]) == 0
+    assert "ReadSchema: struct<seq:bigint,event_ms:bigint>" in capsys.readouterr().out
