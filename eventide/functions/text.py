@@ -1,6 +1,6 @@
 """Text rendering of rows: labels, tuple lines, ``name_value:`` row encoding and packed list records.
 
-Null prints as ``null``, as string concatenation in the original jobs does (Spark's ``concat`` would return NULL).
+Null prints as ``null``, as JVM string concatenation renders it (Spark's ``concat`` would return NULL).
 """
 
 from __future__ import annotations

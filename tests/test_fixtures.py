@@ -1,4 +1,4 @@
-"""Golden cases built from the small literal inputs of the original jobs, plus added edge cases."""
+"""Golden cases: small literal inputs of the alerting jobs with their expected outputs, plus edge cases."""
 
 import datetime
 
