@@ -71,15 +71,15 @@ def parse_payloads(messages: DataFrame, *, require_amount: bool = True) -> DataF
     f = F.col("_p")
     amount = F.when(f["amount_text"].rlike("^-?[0-9]+$"), F.expr("try_cast(_p.amount_text AS BIGINT)"))
     event_ms = parse_wall_time_ms(f["time_text"], formats=(DASHED_FORMAT,), zone=UTC8)
+    parsed = (messages.withColumn("_p", payload_fields("value"))
+              .withColumn("txn_id", f["txn_id"]).withColumn("account_key", f["account_key"])
+              .withColumn("amount", amount).withColumn("event_ms", event_ms))
+    # The checks read the columns computed above, so each field is parsed once per message.
     error = (F.when(f.isNull(), F.lit("shape"))
              .when(f["txn_id"] == "", F.lit("txn_id"))
              .when(f["account_key"] == "", F.lit("account_key"))
              .when(f["amount_text"] == "", F.lit("amount")))
     if require_amount:
-        error = error.when(amount.isNull(), F.lit("amount"))
-    error = error.when(event_ms.isNull(), F.lit("event_time"))
-    return (messages.withColumn("_p", payload_fields("value"))
-            .withColumn("txn_id", f["txn_id"]).withColumn("account_key", f["account_key"])
-            .withColumn("amount", amount).withColumn("event_ms", event_ms)
-            .withColumn("payload_error", error)
-            .drop("_p"))
+        error = error.when(F.col("amount").isNull(), F.lit("amount"))
+    error = error.when(F.col("event_ms").isNull(), F.lit("event_time"))
+    return parsed.withColumn("payload_error", error).drop("_p")
