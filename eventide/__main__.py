@@ -13,6 +13,7 @@ from eventide.plans.catalog import jobs
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run, explain or list jobs; returns the exit code."""
     parser = argparse.ArgumentParser(prog="eventide", description=__doc__)
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet files")

@@ -25,5 +25,6 @@ def map_get(m: str | Column, key: str | Column) -> Column:
 
 
 def map_has(m: str | Column, key: str | Column) -> Column:
+    """True when the map holds ``key``."""
     mc = F.col(m) if isinstance(m, str) else m
     return F.map_contains_key(mc, F.col(key) if isinstance(key, str) else key)

@@ -23,6 +23,7 @@ COMPACT_FORMAT = ("^[0-9]{8} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyyMMdd HH:mm:ss")
 
 
 def col_of(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -22,6 +22,7 @@ def first_failure(checks: Sequence[tuple[str, Column]]) -> Column:
 
 
 def with_reason(df: DataFrame, checks: Sequence[tuple[str, Column]], out: str = "reason") -> DataFrame:
+    """Add ``out``: the first failing check's reason, or null for a clean row."""
     return df.withColumn(out, first_failure(checks))
 
 

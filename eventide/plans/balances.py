@@ -24,6 +24,7 @@ BUSINESS_COLUMNS = ["accounting_item_code", "interbank_account", "internal_accou
 
 
 def balance_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The balance records bound for the ledger table."""
     return read_table(spark, base_dir, "balance_records")
 
 

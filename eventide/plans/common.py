@@ -16,6 +16,7 @@ LOCAL_DAY = dict(size_ms=DAY_MS, offset_ms=UTC8_DAY_OFFSET_MS)
 
 
 def transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The parsed transaction stream as a table."""
     return read_table(spark, base_dir, "txn_events")
 
 

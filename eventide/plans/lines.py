@@ -13,6 +13,7 @@ from eventide.sources.text import read_lines, write_lines
 
 
 def line_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both text-line feeds, tagged by side."""
     return read_table(spark, base_dir, "line_feed")
 
 

@@ -24,6 +24,7 @@ PRODUCT_COLUMNS = ["id", "name", "price"]
 
 
 def products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The product table as polled."""
     return read_table(spark, base_dir, "products")
 
 

@@ -18,6 +18,7 @@ BLOCK_PREFIX_CHARS = 10
 
 
 def profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The account-profile change log."""
     return read_table(spark, base_dir, "account_profiles")
 
 

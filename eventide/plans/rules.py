@@ -15,6 +15,7 @@ from eventide.sources.tables import read_table
 
 
 def rule_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The per-account threshold updates, in arrival order by seq."""
     return read_table(spark, base_dir, "rule_updates")
 
 

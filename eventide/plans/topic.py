@@ -18,6 +18,7 @@ from eventide.functions.time import window_start
 
 
 def topic_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw transaction-topic messages."""
     return read_table(spark, base_dir, "topic_messages")
 
 
@@ -61,6 +62,7 @@ FROM topic_messages GROUP BY 1, 2
 
 
 def parsed_messages(messages: DataFrame, *, require_amount: bool = True) -> DataFrame:
+    """Messages with typed payload columns and ``payload_error``."""
     return parse_payloads(messages, require_amount=require_amount)
 
 

@@ -16,6 +16,7 @@ _VERSION_IN_PATH = re.compile(r"/v=(\d+)/")
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as a plain columnar table at ``path``."""
     df.write.mode(mode).parquet(path)
 
 

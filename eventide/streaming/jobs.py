@@ -31,6 +31,7 @@ BASELINE_OUTPUT = "account_key string, window_start long, window_end long, n lon
 
 
 def with_event_time(stream: DataFrame, ms: str = "event_ms", out: str = "event_time") -> DataFrame:
+    """Add ``out``: the epoch-ms column ``ms`` as a timestamp, for watermarks and windows."""
     return stream.withColumn(out, F.timestamp_millis(F.col(ms)))
 
 
@@ -418,5 +419,6 @@ def run_to_end(df: DataFrame, path: str, checkpoint: str, output_mode: str = "ap
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read what :func:`write_batches` wrote (all micro-batches)."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path).drop("batch_id") if schema is None else reader.parquet(path)
