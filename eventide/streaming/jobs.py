@@ -421,4 +421,4 @@ def run_to_end(df: DataFrame, path: str, checkpoint: str, output_mode: str = "ap
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read what :func:`write_batches` wrote (all micro-batches)."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path).drop("batch_id") if schema is None else reader.parquet(path)
+    return reader.parquet(path).drop("batch_id")

@@ -440,3 +440,11 @@ def test_map_state_probe_stream_with_writes(spark, run_dir):
     jobs.run_to_end(stream, out, f"{run_dir}/ck")
     assert sorted((r.seq, r.state_hit) for r in collect(spark, out)) == [(1, False), (2, False), (3, True),
                                                                         (4, False)]
+
+
+def test_read_batches_drops_the_batch_folder_column(spark, run_dir):
+    src, out = f"{run_dir}/src", f"{run_dir}/out"
+    put(spark, src, [txn_row(1, "A", 5, 0)])
+    jobs.run_to_end(stream_of(spark, src).select("seq", "amount"), out, f"{run_dir}/ck")
+    assert jobs.read_batches(spark, out).columns == ["seq", "amount"]
+    assert jobs.read_batches(spark, out, "seq long, amount int").columns == ["seq", "amount"]
