@@ -165,14 +165,19 @@ def insert_records(spark: SparkSession, base_dir: str, conn, table: str = "Posit
     append(balance_record_insert(spark, base_dir), conn, table)
 
 
-def append_idempotent(spark: SparkSession, records: DataFrame, target_path: str) -> int:
+def append_idempotent(spark: SparkSession, records: DataFrame, target_path: str,
+                      rejected_path: str | None = None) -> int:
     """Append content-keyed balance rows to the table at ``target_path``, skipping ids already present.
 
     Each append is a new version holding the previous rows plus the new ones; replaying the same records leaves the
-    content unchanged. Returns the version written.
+    content unchanged. Records over the table's column lengths are not appended; they are added to
+    ``rejected_path`` if given. Returns the version written.
     """
     from eventide.sources.store import merge_into
 
+    if rejected_path:
+        records.where(too_long()).write.mode("append").parquet(rejected_path)
+
     def merge(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
         new = new_rows_for(current, incoming).select(*BALANCE_COLUMNS)
         return new if current is None else current.select(*BALANCE_COLUMNS).unionByName(new)

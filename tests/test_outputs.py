@@ -26,8 +26,10 @@ def test_rule_table_merges_are_idempotent_and_incremental(spark, sf001):
 def test_balance_append_twice_adds_nothing(spark, sf001):
     path = tempfile.mkdtemp(prefix="run-") + "/balances"
     records = balances.balance_records(spark, sf001)
-    balances.append_idempotent(spark, records, path)
+    balances.append_idempotent(spark, records, path, rejected_path=path + "_rejected")
     first = read_current(spark, path).count()
+    rejected = spark.read.parquet(path + "_rejected")
+    assert rejected.count() == records.where(balances.too_long()).count()
     balances.append_idempotent(spark, records, path)
     assert read_current(spark, path).count() == first == balances.balance_append_idempotent(spark, sf001).count()
 
