@@ -448,3 +448,12 @@ def test_read_batches_drops_the_batch_folder_column(spark, run_dir):
     jobs.run_to_end(stream_of(spark, src).select("seq", "amount"), out, f"{run_dir}/ck")
     assert jobs.read_batches(spark, out).columns == ["seq", "amount"]
     assert jobs.read_batches(spark, out, "seq long, amount int").columns == ["seq", "amount"]
+
+
+def test_dedup_recent_stream_keeps_rows_tied_with_the_watermark(spark, run_dir):
+    src, out = f"{run_dir}/src", f"{run_dir}/out"
+    t0 = 1_772_323_200_000  # 2026-03-01 00:00 UTC
+    put(spark, src, [txn_row(1, "A", 1, 0, t0, "x"), txn_row(2, "A", 1, 0, t0 + 5_000, "y")])
+    put(spark, src, [txn_row(3, "A", 1, 0, t0 + 5_000, "z"), txn_row(4, "A", 1, 0, t0 + 6_000, "x")])
+    jobs.run_to_end(jobs.dedup_recent_stream(stream_of(spark, src)), out, f"{run_dir}/ck")
+    assert sorted(r.seq for r in collect(spark, out)) == [1, 2, 3]
