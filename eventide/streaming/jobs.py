@@ -205,9 +205,9 @@ def dedup_recent_stream(txn: DataFrame, horizon_ms: int = 600_000, delay: str =
     """Drops copies of a txn_id arriving within ``horizon_ms`` of an earlier copy; state expires after the horizon.
 
     The watermark runs on arrival time, and an event-time timer per txn_id clears its state once the horizon has
-    passed. Arrivals come in order, but rows of different batches may share an arrival millisecond; the small
-    ``delay`` keeps such rows from being taken as late. It only postpones state cleanup: which rows are kept is
-    decided from the stored arrival times alone.
+    passed. Arrivals come in order, though rows of different batches may share an arrival millisecond; the small
+    ``delay`` is a margin against such rows ever being taken as late. It only postpones state cleanup: which rows
+    are kept is decided from the stored arrival times alone.
     """
     use_rocksdb_state(txn.sparkSession)
     timed = txn.withColumn("arrival_time", F.timestamp_millis("arrival_ms")).withWatermark("arrival_time", delay)
