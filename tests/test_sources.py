@@ -64,3 +64,14 @@ def test_landing_stream_reads_declared_schema(spark):
     spark.createDataFrame(rows, SCHEMAS["txn_events"]).write.parquet(folder)
     stream = landing_stream(spark, folder, "txn_events", max_files_per_trigger=1)
     assert stream.isStreaming and [f.name for f in stream.schema.fields][:3] == ["seq", "txn_id", "account_key"]
+
+
+def test_text_folder_read_back_as_a_line_stream(spark):
+    from eventide.sources.text import line_stream
+    from eventide.streaming.jobs import read_batches, run_to_end
+
+    run = tempfile.mkdtemp(prefix="run-")
+    lines = ["", "a", "a", "\ttab", "trailing ", "é", "cr\rinside"]
+    write_lines(spark.createDataFrame([(s,) for s in lines], "line string"), f"{run}/text")
+    run_to_end(line_stream(spark, f"{run}/text"), f"{run}/out", f"{run}/ck")
+    assert sorted(r.line for r in read_batches(spark, f"{run}/out").collect()) == sorted(lines)
