@@ -66,6 +66,11 @@ def select_rows(spark: SparkSession, conn: Connection, sql: str, *, column: str
         df = spark.read.format("jdbc").options(**conn.options()).option("dbtable", table).load()
     else:
         df = read_by_ranges(spark, conn, table, column=column, lower=lower, upper=upper, partitions=partitions)
+    return encode_result(df)
+
+
+def encode_result(df: DataFrame) -> DataFrame:
+    """A query result with ``line`` added: every column as ``name_value:`` text; column names must be unique."""
     if len({c.lower() for c in df.columns}) != len(df.columns):
         raise ValueError(f"result columns must be unique: {df.columns}")
     return df.select(*df.columns, encode_row(df).alias("line"))

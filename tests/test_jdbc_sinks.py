@@ -46,3 +46,12 @@ def test_jdbc_append_stream_hands_over_every_batch(spark, monkeypatch):
     q = jobs.jdbc_append_stream(stream, CONN, "rules", f"{run}/ck", trigger={"availableNow": True})
     q.awaitTermination()
     assert sorted(r.seq for _, rows in written for r in rows) == [1, 2, 3]
+
+
+def test_query_results_encode_and_need_unique_columns(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1, "pen", None)], "id long, name string, price decimal(12,2)")
+    assert jdbc.encode_result(df).first().line == "id_1:name_pen:price_null:"
+    with pytest.raises(ValueError):
+        jdbc.encode_result(spark.sql("select 1 as id, 2 as ID"))
