@@ -142,11 +142,10 @@ def sql_select_rows(spark: SparkSession, base_dir: str, sql: str = "select * fro
 
     Column names must be unique; an invalid query raises instead of returning a short result.
     """
+    from eventide.sources.jdbc import encode_result
+
     products(spark, base_dir).createOrReplaceTempView("product")
-    result = spark.sql(sql)
-    if len(set(result.columns)) != len(result.columns):
-        raise ValueError(f"result columns must be unique: {result.columns}")
-    return result.select("id", encode_row(result).alias("line"))
+    return encode_result(spark.sql(sql)).select("id", "line")
 
 
 SQL_SELECT_ROWS_SQL = PRODUCT_ROW_ENCODE_SQL
