@@ -18,27 +18,30 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def words_of(text: Column) -> Column:
     """The words of ``text`` in order."""
-    return F.filter(F.split(text, BLANKS), lambda w: w != "")
+    bare = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
+    return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, BLANKS))
 
 
 def repeated_words(words: Column, window: int) -> Column:
     """How many words lie in runs of ``window`` words that occur twice or more in ``words``, first ones included.
 
-    Runs are compared by 64-bit hashes. Sorting them brings equal ones together, so the work grows with n log n.
+    Runs are compared by 64-bit hashes. Only where some are equal they are sorted, which brings equal ones together,
+    so the work grows with n log n.
     """
     def count(w: Column) -> Column:
-        runs = F.transform(F.sequence(F.lit(0), F.size(w) - window),
-                           lambda i: F.struct(F.xxhash64(*[F.get(w, i + k) for k in range(window)]).alias("h"),
-                                              i.alias("i")))
-        return bound(runs, repeats)
+        return bound(F.transform(w, lambda x, i: F.xxhash64(*[F.get(w, i + k) for k in range(window)])), repeats)
 
-    def repeats(runs: Column) -> Column:
-        some = F.size(F.array_distinct(F.transform(runs, lambda r: r["h"]))) < F.size(runs)
-        return F.when(some, bound(F.sort_array(runs), lambda s: bound(starts(s), covered))).otherwise(F.lit(0))
+    def repeats(hashes: Column) -> Column:
+        # The last runs are cut short by the end of the text and don't count.
+        whole = F.slice(hashes, 1, F.size(hashes) - window + 1)
+        return bound(whole, lambda h: F.when(
+            F.size(F.array_distinct(h)) < F.size(h),
+            bound(F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i")))),
+                  lambda s: bound(starts(s), covered))).otherwise(F.lit(0)))
 
     def starts(s: Column) -> Column:
-        same = lambda r, i: F.coalesce(F.get(s, i + 1)["h"] == r["h"], F.lit(False)) | F.coalesce(
-            (i > 0) & (F.get(s, i - 1)["h"] == r["h"]), F.lit(False))
+        same = lambda r, i: (F.coalesce(F.get(s, i + 1)["h"] == r["h"], F.lit(False))
+                             | F.coalesce(F.get(s, i - 1)["h"] == r["h"], F.lit(False)))
         return F.sort_array(F.transform(F.filter(s, same), lambda r: r["i"]))
 
     def covered(at: Column) -> Column:

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.arrays import BLANKS, bound, repeated_words, words_of
+from eventide.llm.arrays import bound, repeated_words, words_of
+from eventide.llm.tables import saved
 
 # Characters that mark up or decorate text.
 SYMBOLS = "#*$%&|<>"
@@ -24,82 +25,93 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
 
-def lines_of(text: Column) -> Column:
-    """Lines with at least one word."""
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-
-
-def line_hash(line: Column) -> Column:
-    """Hash of a line without regard to case, digits and white space."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower(line), BLANKS, " "), r"\p{Nd}+", "0")
-    return F.xxhash64(F.trim(plain))
-
-
 def text_measures(docs: DataFrame) -> DataFrame:
     """``docs`` with counts of its words, symbols and repetitions, and ``base_failed``: the rules on them.
 
     A document fails with fewer than ``MIN_WORDS`` words, or if over ``MAX_REPEATED_PERCENT`` percent of its words lie
     in runs of ``REPEAT_WINDOW`` words that occur twice or more in it. A null text counts as empty, and fails.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    lines = lines_of(text)
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counted = docs.withColumn("_m", bound(words_of(text), lambda words: F.struct(
         F.size(words).cast("long").alias("n_words"),
-        F.aggregate(words, F.lit(0).cast("long"), lambda n, w: n + F.length(w)).alias("word_chars"),
+        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         repeated_words(words, REPEAT_WINDOW).alias("n_repeat_words"))))
     return (counted.withColumns({
         "n_words": F.col("_m.n_words"), "word_chars": F.col("_m.word_chars"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
+        "n_symbols": F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long"),
         "n_dup_lines": bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         "n_repeat_words": F.col("_m.n_repeat_words"),
     }).drop("_m").withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                              | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))))
 
 
-def _document_lines(docs: DataFrame, host: str) -> DataFrame:
-    """One row for each distinct line of a document: its hash with the host, its words, and its company."""
-    each = F.transform(lines_of(F.col("text").cast("string")), lambda line: F.struct(
-        F.xxhash64(F.col(host), line_hash(line)).alias("line"), F.size(words_of(line)).alias("words")))
-    found = docs.select("doc_id", host, each.alias("lines"))
-    found = found.withColumn("least", F.slice(F.array_sort(F.array_distinct(F.col("lines.line"))), 1, 2))
-    return (found.select("doc_id", host, "least", F.explode("lines").alias("x"))
-            .select("doc_id", host, F.col("x.line").alias("line"), F.col("x.words").alias("words"),
-                    F.when(F.col("x.line") == F.get("least", F.lit(0)), F.get("least", F.lit(1)))
-                    .otherwise(F.get("least", F.lit(0))).alias("company")))
+def line_hashes(text: Column, host: Column) -> Column:
+    """For each line of ``text`` its hash with the host, without regard to numbers and the amount of white space.
 
-
-def common_lines(docs: DataFrame, *, host: str = "source", max_percent: float = 2.0, min_documents: int = 10
+    Null for a line without words.
+    """
+    plain = F.regexp_replace(F.regexp_replace(text, r"[0-9]+", "0"), r"[\x20\x09\x0B-\x0D]{2,}", " ")
+    return F.transform(F.split(plain, "\n"), lambda line: bound(
+        F.btrim(line, F.lit(" \t\x0b\x0c\r")), lambda x: F.when(x != "", F.xxhash64(host, x))))
+
+
+def document_lines(docs: DataFrame, host: str) -> DataFrame:
+    """(doc_id, host, line, chars, company): a row for each line with words, kept on shared storage."""
+    text, hosts = F.coalesce(F.col("text").cast("string"), F.lit("")), F.col(host).cast("string")
+    chars = F.transform(F.split(text, "\n"), F.length)
+    lines = F.arrays_zip(line_hashes(text, hosts).alias("line"), chars.alias("chars"))
+    found = docs.select("doc_id", hosts.alias("host"), lines.alias("lines"))
+    least = F.slice(F.array_sort(F.array_distinct(F.array_compact("lines.line"))), 1, 2)
+    # An outer explode: a plain one would compute the lines once more to look for empty arrays first.
+    rows = (found.select("doc_id", "host", "lines", least.alias("least"))
+            .select("doc_id", "host", "least", F.explode_outer("lines").alias("x"))
+            .where("x.line is not null"))
+    company = F.when(F.col("x.line") == F.get("least", F.lit(0)), F.get("least", F.lit(1))).otherwise(
+        F.get("least", F.lit(0)))
+    return saved(rows.select("doc_id", "host", "x.line", "x.chars", company.alias("company")), "lines")
+
+
+def common_lines(lines: DataFrame, docs: DataFrame, *, host: str, max_percent: float, min_documents: int
                  ) -> DataFrame:
     """(line): hashes of lines in over ``max_percent`` of a host's documents, and in ``min_documents`` at least.
 
-    The hash holds the host too. Documents in which the line has the same company count once.
+    Documents in which the line has the same company count once.
     """
-    hosts = docs.groupBy(host).agg(F.count("*").alias("host_documents"))
-    places = (_document_lines(docs, host).groupBy(host, "line", "company").agg(F.lit(1).alias("one"))
-              .groupBy(host, "line").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents))
-    return (places.join(hosts, places[host].eqNullSafe(hosts[host]))
-            .where(100 * F.col("documents") > max_percent * F.col("host_documents")).select("line"))
+    hosts = docs.groupBy(F.col(host).cast("string").alias("of")).agg(F.count("*").alias("all"))
+    counts = (lines.groupBy("host", "line", "company").agg(F.lit(1)).groupBy("host", "line")
+              .agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents))
+    return (counts.join(hosts, F.col("host").eqNullSafe(F.col("of")))
+            .where(100 * F.col("documents") > max_percent * F.col("all")).select("line"))
+
+
+def _losses(docs: DataFrame, host: str, max_percent: float, min_documents: int) -> DataFrame:
+    """(doc_id, _lines, _lost, _chars) of documents with common lines: their number, hashes and characters."""
+    lines = document_lines(docs, host)
+    common = common_lines(lines, docs, host=host, max_percent=max_percent, min_documents=min_documents)
+    return lines.join(common, "line").groupBy("doc_id").agg(
+        F.count("*").alias("_lines"), F.collect_set("line").alias("_lost"), F.sum("chars").alias("_chars"))
 
 
 def judged(docs: DataFrame, *, host: str = "source", max_percent: float = 2.0, min_documents: int = 10,
            min_left_percent: int = 10) -> DataFrame:
     """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, n_common_lines,
-    n_common_words, kept) for every document.
+    n_common_chars, kept) for every document.
 
     ``kept`` is false if the rules on the text itself fail (:func:`text_measures`), or if under ``min_left_percent``
-    percent of the words are outside common lines (:func:`common_lines`). Null texts have no words and aren't kept;
-    a null host is a host. doc_id must be unique; equal texts are judged alike.
+    percent of the characters are outside common lines (:func:`common_lines`). Null texts have no words and aren't
+    kept; a null host is a host. doc_id must be unique; equal texts are judged alike.
     """
-    measures = text_measures(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                                          "n_repeat_words", "base_failed")
-    common = common_lines(docs, host=host, max_percent=max_percent, min_documents=min_documents)
-    lost = (_document_lines(docs, host).join(common, "line").groupBy("doc_id")
-            .agg(F.count("*").alias("lines"), F.sum("words").alias("words")))
+    lost = _losses(docs, host, max_percent, min_documents).drop("_lost")
+    measures = text_measures(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        F.coalesce(F.length("text"), F.lit(0)).alias("_all"))
     return (measures.join(lost, "doc_id", "left")
-            .withColumns({"n_common_lines": F.coalesce("lines", F.lit(0)),
-                          "n_common_words": F.coalesce("words", F.lit(0))}).drop("lines", "words")
-            .withColumn("kept", ~F.col("base_failed") & (100 * (F.col("n_words") - F.col("n_common_words"))
-                                                         >= min_left_percent * F.col("n_words"))))
+            .withColumns({"n_common_lines": F.coalesce("_lines", F.lit(0)),
+                          "n_common_chars": F.coalesce("_chars", F.lit(0))})
+            .withColumn("kept", ~F.col("base_failed") & (100 * (F.col("_all") - F.col("n_common_chars"))
+                                                         >= min_left_percent * F.col("_all")))
+            .drop("_all", "_lines", "_chars"))
 
 
 def cleaned(docs: DataFrame, *, host: str = "source", max_percent: float = 2.0, min_documents: int = 10,
@@ -109,14 +121,13 @@ def cleaned(docs: DataFrame, *, host: str = "source", max_percent: float = 2.0,
     ``n_chars``, if there is such a column, is set to the new length. Other lines stay as they are. See
     :func:`judged` for what is kept.
     """
-    common = common_lines(docs, host=host, max_percent=max_percent, min_documents=min_documents)
-    lost = (_document_lines(docs, host).join(common, "line").groupBy("doc_id")
-            .agg(F.collect_set("line").alias("_lost"), F.sum("words").alias("_words")))
-    measured = text_measures(docs).where("not base_failed").select(*docs.columns, F.col("n_words").alias("_n"))
-    kept = measured.join(lost, "doc_id", "left").where(
-        100 * (F.col("_n") - F.coalesce("_words", F.lit(0))) >= min_left_percent * F.col("_n"))
-    left = F.filter(F.split("text", "\n"),
-                    lambda x: ~F.array_contains("_lost", F.xxhash64(F.col(host), line_hash(x))))
+    lost = _losses(docs, host, max_percent, min_documents).drop("_lines").withColumnRenamed("doc_id", "_id")
+    passed = text_measures(docs).where("not base_failed").select(*docs.columns)
+    kept = passed.join(lost, F.col("doc_id") == F.col("_id"), "left").where(
+        100 * (F.length("text") - F.coalesce("_chars", F.lit(0))) >= min_left_percent * F.length("text"))
+    hashes = line_hashes(F.col("text"), F.col(host).cast("string"))
+    left = bound(hashes, lambda h: F.filter(
+        F.split("text", "\n"), lambda x, i: ~F.coalesce(F.array_contains("_lost", F.get(h, i)), F.lit(False))))
     out = kept.withColumn("text", F.when(F.col("_lost").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
