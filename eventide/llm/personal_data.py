@@ -28,13 +28,15 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 # can't move are possessive, so that long matches need no stack.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+",
+    "ip": r"[0-9](?:(?<=\G[0-9])|(?<![0-9][0-9]))[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]+",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# What every match of a pattern holds; texts without it need no search.
+HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 # What the labelers judge: phone numbers and cards of the usual shapes, and long strings of letters and digits.
 CANDIDATES = (r"\+[0-9]{1,3}[\x20-]?\(?[0-9]{2,4}\)?[\x20-]?[0-9]{3,4}[\x20-]?[0-9]{4}(?![0-9])"
-              r"|(?<![0-9])(?:[0-9]{4}[\x20-]?){3}[0-9]{4}(?![0-9])"
+              r"|[0-9](?<![0-9][0-9])[0-9]{3}[\x20-]?(?:[0-9]{4}[\x20-]?){2}[0-9]{4}(?![0-9])"
               r"|[A-Za-z0-9+/_-]{16,}+")
 # Words, in several languages, that stand before credentials, phone numbers and cards.
 GAZETTEER = ("password", "passwd", "passwort", "contraseña", "passe", "pwd", "token", "secret", "key", "apikey",
@@ -93,7 +95,8 @@ def _valid(kind: str, match: Column) -> Column:
 def _fixed(text: Column, kind: str) -> Column:
     number = F.lit(KINDS.index(kind)).alias("kind")
     valid = F.filter(located(text, PATTERNS[kind]), lambda m: _valid(kind, m["match"]))
-    return F.transform(valid, lambda m: F.struct(number, m["start"].alias("start"), m["end"].alias("end")))
+    spans = F.transform(valid, lambda m: F.struct(number, m["start"].alias("start"), m["end"].alias("end")))
+    return F.when(text.contains(HINTS[kind]), spans).otherwise(F.array().cast("array<struct<kind:int,start:int,end:int>>"))
 
 
 def fixed_spans(text: Column) -> Column:
@@ -106,7 +109,10 @@ def _vote(yes: Column, no: Column) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """Candidate spans with their votes: kind, start, end, and a column of -1, 0 or 1 for each of ``LABELERS``."""
+    """Candidate spans with their votes: kind, start, end, and a column of -1, 0 or 1 for each of ``LABELERS``.
+
+    A text without any digit has none.
+    """
     def voted(m: Column) -> Column:
         match, before = m["match"], F.lower(m["before"])
         number, phone = match.rlike(r"^[0-9\x20-]+$"), match.startswith("+")
@@ -123,7 +129,8 @@ def candidates(text: Column) -> Column:
         kind = F.when(phone, KINDS.index("phone")).when(number, KINDS.index("card")).otherwise(KINDS.index("secret"))
         return F.struct(kind.alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
                         *[v.alias(k) for k, v in votes.items()])
-    return F.transform(located(text, CANDIDATES), voted)
+    # The pattern is slow to search with; most texts hold no digit, which is quick to see.
+    return F.transform(located(F.when(text.rlike("[0-9]"), text).otherwise(""), CANDIDATES), voted)
 
 
 def reliabilities(votes: dict[tuple[int, ...], int], rounds: int = 50
