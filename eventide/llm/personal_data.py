@@ -130,7 +130,8 @@ def candidates(text: Column) -> Column:
         return F.struct(kind.alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
                         *[v.alias(k) for k, v in votes.items()])
     # The pattern is slow to search with; most texts hold no digit, which is quick to see.
-    return F.transform(located(F.when(text.rlike("[0-9]"), text).otherwise(""), CANDIDATES), voted)
+    return bound(F.when(text.rlike("[0-9]"), text).otherwise(""),
+                 lambda t: F.transform(located(t, CANDIDATES), voted))
 
 
 def reliabilities(votes: dict[tuple[int, ...], int], rounds: int = 50
@@ -138,8 +139,10 @@ def reliabilities(votes: dict[tuple[int, ...], int], rounds: int = 50
     """Expectation-maximisation over counted votes.
 
     Returns the share of personal data among the candidates, for each labeler and vote its probability on other and on
-    personal data, and for each combination of votes the probability that it is personal data.
+    personal data, and for each combination of votes the probability that it is personal data. A prior as heavy as a
+    tenth of the votes holds that labelers are right more often than not; without it the two classes could be any.
     """
+    prior = 0.5 + 0.1 * sum(votes.values())
     label = {v: min(0.95, max(0.05, 0.5 + sum(v) / (2 * len(v)))) for v in votes}
     share, tables = 0.5, []
     for _ in range(rounds):
@@ -147,11 +150,12 @@ def reliabilities(votes: dict[tuple[int, ...], int], rounds: int = 50
         share = mass[1] / sum(mass)
         tables = []
         for j in range(len(LABELERS)):
-            sums = {x: [0.5, 0.5] for x in (-1, 0, 1)}
+            sums = {-1: [prior, 0.5], 0: [0.5, 0.5], 1: [0.5, prior]}
             for v, n in votes.items():
                 sums[v[j]][0] += n * (1 - label[v])
                 sums[v[j]][1] += n * label[v]
-            tables.append({x: (s[0] / (mass[0] + 0.5), s[1] / (mass[1] + 0.5)) for x, s in sums.items()})
+            total = [sum(s[y] for s in sums.values()) for y in (0, 1)]
+            tables.append({x: (s[0] / total[0], s[1] / total[1]) for x, s in sums.items()})
         for v in votes:
             odds = math.log(share / (1 - share)) + sum(math.log(t[x][1] / t[x][0]) for t, x in zip(tables, v))
             label[v] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
@@ -194,7 +198,7 @@ def all_spans(text: Column, fixed: Column, weights: list[float]) -> Column:
         score = sum((F.lit(w) * c[x] for x, w in zip(LABELERS, weights)), F.lit(weights[-1]))
         return (score > 0) & ~F.exists(fixed, lambda f: (f["start"] < c["end"]) & (c["start"] < f["end"]))
     added = F.transform(F.filter(candidates(text), accepted), lambda c: F.struct(c["kind"], c["start"], c["end"]))
-    return F.array_sort(F.concat(fixed, added))
+    return F.sort_array(F.concat(fixed, added))
 
 
 def with_spans(docs: DataFrame) -> DataFrame:
@@ -204,7 +208,7 @@ def with_spans(docs: DataFrame) -> DataFrame:
     """
     weights = fitted(docs)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = docs.withColumn("fixed_spans", F.array_sort(fixed_spans(text)))
+    found = docs.withColumn("fixed_spans", F.sort_array(fixed_spans(text)))
     return found.withColumn("spans", bound(F.col("fixed_spans"), lambda fixed: all_spans(text, fixed, weights)))
 
 
