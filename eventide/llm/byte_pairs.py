@@ -1,8 +1,6 @@
-"""Byte-level BPE encoding and decoding by ranked merges over distinct words.
+"""Byte-level BPE encoding and decoding by ranked merges over the byte arrays of distinct words.
 
-Spark cuts the texts into words by the tokenizer's split pattern. Each Arrow batch of words is reduced to its distinct
-words, whose bytes are then merged pair by pair in the order of the ranks; the ids are laid out for all places of the
-words with whole-array operations. Decoding concatenates the binary pieces of the ids.
+The merges of many words run side by side on NumPy arrays. Decoding concatenates the binary pieces of the ids.
 """
 
 from __future__ import annotations
@@ -12,16 +10,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# White space as Unicode has it; in Spark's patterns \s alone means that of ASCII.
-_S = r"\x09-\x0D\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + _S + r"\p{L}\p{N}]+"
-                 r"|[" + _S + r"]+(?![^" + _S + r"])|[" + _S + r"]+")
-# Words whose ids a task remembers, and the most bytes of such a word.
-REMEMBERED_WORDS = 500_000
-REMEMBERED_BYTES = 64
+from eventide.llm.pretokens import WORDS, Encoder, received, shared
+
+# Words of more bytes are merged one by one; side by side, each step would wait for the longest.
+SIDE_BY_SIDE_BYTES = 64
+_NONE = np.int64(2**31 - 1)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -30,77 +26,106 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in (x.split() for x in lines if x.strip())}
 
 
-def words(text: Column) -> Column:
-    """The matches of the split pattern, which cover the whole text."""
-    return F.regexp_extract_all(text, F.lit(SPLIT_PATTERN), F.lit(0))
-
-
 def merged(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ids of ``word``: its bytes, joined pair by pair, the best rank first, until no pair has a rank.
 
     All places of the best pair are joined in one pass. That equals joining the leftmost one again and again, since
     every pair that a new piece forms has a later rank than the piece itself.
     """
-    if word in ranks:
-        return [ranks[word]]
-    none = len(ranks)
     pieces = [word[i:i + 1] for i in range(len(word))]
     while len(pieces) > 1:
-        order = [ranks.get(a + b, none) for a, b in zip(pieces, pieces[1:])]
+        order = [ranks.get(a + b, _NONE) for a, b in zip(pieces, pieces[1:])]
         best = min(order)
-        if best == none:
+        if best == _NONE:
             break
         joined, i = [], 0
         while i < len(pieces):
-            if i < len(order) and order[i] == best:
-                joined.append(pieces[i] + pieces[i + 1])
-                i += 2
-            else:
-                joined.append(pieces[i])
-                i += 1
+            step = 2 if i < len(order) and order[i] == best else 1
+            joined.append(b"".join(pieces[i:i + step]))
+            i += step
         pieces = joined
     return [ranks[p] for p in pieces]
 
 
-def _encode(shared):
+class Merges:
+    """The merges of a rank table, for many words at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        pairs = {(ranks[p[:i]] << 32) + ranks[p[i:]]: rank for p, rank in ranks.items()
+                 for i in range(1, len(p)) if p[:i] in ranks and p[i:] in ranks}
+        self.pairs = np.array(sorted(pairs), dtype=np.int64)
+        self.joined = np.array([pairs[k] for k in self.pairs.tolist()], dtype=np.int64)
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        key = (left << 32) + right
+        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == key, self.joined[at], _NONE)
+
+    def side_by_side(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words`` (none of them empty), and the number of ids of each."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        ids = self.bytes[np.frombuffer(b"".join(words), dtype=np.uint8)]
+        word = np.repeat(np.arange(len(words)), sizes)
+        # The rank of each piece with the next one of its word.
+        rank = np.append(np.where(word[:-1] == word[1:], self._rank(ids[:-1], ids[1:]), _NONE), _NONE)
+        done: list[tuple[np.ndarray, np.ndarray]] = []
+        while len(ids):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            lengths = np.diff(starts, append=len(ids))
+            best = np.minimum.reduceat(rank, starts)
+            open_words = np.repeat(best != _NONE, lengths)
+            done.append((word[~open_words], ids[~open_words]))
+            here = np.flatnonzero((rank == np.repeat(best, lengths)) & open_words)
+            if not len(here):
+                break
+            here = here[np.diff(word[here], prepend=-1) != 0]  # the leftmost in each word
+            ids[here] = rank[here]
+            open_words[here + 1] = False
+            places = np.cumsum(open_words)[here] - 1
+            ids, word, rank = ids[open_words], word[open_words], rank[open_words]
+            for left in (places, places[places > 0] - 1):
+                left = left[left < len(ids)]
+                right = np.minimum(left + 1, len(ids) - 1)
+                same = (word[left] == word[right]) & (right > left)
+                rank[left] = np.where(same, self._rank(ids[left], ids[right]), _NONE)
+        word, ids = (np.concatenate([d[k] for d in done]) for k in (0, 1))
+        return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+
+    def __call__(self, stretches: list[str]) -> list[bytes]:
+        """The ids of each stretch of text, as little-endian unsigned 32-bit integers."""
+        import regex
+
+        found = [[w.encode() for w in regex.findall(WORDS, s)] for s in stretches]
+        distinct = list({w for ws in found for w in ws})
+        known = {w: np.array(merged(w, self.ranks), "<u4").tobytes() for w in distinct if len(w) > SIDE_BY_SIDE_BYTES}
+        short = [w for w in distinct if len(w) <= SIDE_BY_SIDE_BYTES]
+        if short:
+            ids, sizes = self.side_by_side(short)
+            raw, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
+            known.update(zip(short, (raw[a:b] for a, b in zip([0, *ends], ends))))
+        return [b"".join([known[w] for w in ws]) for ws in found]
+
+
+def _encode(sent):
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, known = shared.value, {}
+        encoder = received(sent)
         for batch in batches:
-            lists = batch.column(batch.num_columns - 1)
-            distinct = lists.flatten().dictionary_encode()
-            ids = []
-            for word in distinct.dictionary.to_pylist():
-                found = known.get(word)
-                if found is None:
-                    found = merged(word.encode(), ranks)
-                    if len(word) <= REMEMBERED_BYTES:
-                        if len(known) >= REMEMBERED_WORDS:
-                            known.clear()
-                        known[word] = found
-                ids.append(found)
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for x in ids for i in x), np.int32, int(sizes.sum()))
-            codes = distinct.indices.to_numpy(zero_copy_only=False)
-            counts = sizes[codes] if len(codes) else np.empty(0, np.int64)
-            ends = np.concatenate(([0], np.cumsum(counts)))
-            # From each word's place in the result to the place of its ids among those of the distinct words.
-            shift = (np.cumsum(sizes) - sizes)[codes] - ends[:-1] if len(codes) else counts
-            tokens = flat[np.arange(ends[-1]) + np.repeat(shift, counts)]
-            offsets = ends[np.asarray(lists.offsets) - lists.offsets[0].as_py()].astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens))],
-                names=[*batch.schema.names[:-1], "ids"])
+            ids, ends = encoder.texts(batch.column(batch.num_columns - 1))
+            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names=[*batch.schema.names[:-1], "ids"])
     return encode
 
 
-def _decode(shared):
+def _decode(sent):
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = [b""] * (max(shared.value.values()) + 1)
-        for piece, rank in shared.value.items():
+        pieces = np.empty(max(sent.value.values()) + 1, dtype=object)
+        for piece, rank in sent.value.items():
             pieces[rank] = piece
         for batch in batches:
             lists = batch.column(batch.schema.get_field_index("ids"))
-            texts = [b"".join(map(pieces.__getitem__, x.values.to_numpy())) for x in lists]
+            texts = [b"".join(pieces[x.values.to_numpy()].tolist()) for x in lists]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              names=[*batch.schema.names, "decoded"])
     return decode
@@ -112,9 +137,9 @@ def encoded(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     A null or empty text has no ids. All rows and other columns stay. ``ranks`` must hold every single byte.
     """
     others = [c for c in docs.columns if c not in ("text", "ids")]
-    rows = docs.select(*others, words(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("ids"))
+    rows = docs.select(*others, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     schema = docs.select(*others, F.array().cast("array<int>").alias("ids")).schema
-    return rows.mapInArrow(_encode(docs.sparkSession.sparkContext.broadcast(ranks)), schema)
+    return rows.mapInArrow(_encode(shared(docs.sparkSession.sparkContext, Encoder(Merges(ranks)))), schema)
 
 
 def decoded(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.llm.pretokens import Encoder, received, shared
 from eventide.llm.tables import saved
 from eventide.llm.wavelet import WaveletMatrix
 from eventide.operators.scan import order_splits, with_ranges
@@ -26,21 +28,39 @@ DOCUMENTS_IN_RANGE = 20_000
 _SHARD = "range int, shard int, doc_ids array<long>, lengths array<long>, n_ids long, data binary"
 
 
-def _tokenized(shared, end_id: int | None):
-    def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        from tokenizers import Tokenizer
+class Tokenized:
+    """Stretches of text to ids by a tokenizer of the tokenizers library, given as the content of its file."""
+
+    def __init__(self, tokenizer_json: str):
+        self.json, self.tokenizer = tokenizer_json, None
+
+    def __getstate__(self):
+        return {"json": self.json, "tokenizer": None}
+
+    def __call__(self, stretches: list[str]) -> list[bytes]:
+        if self.tokenizer is None:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
+            from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        end = np.array([] if end_id is None else [end_id], dtype="<u4")
+            self.tokenizer = Tokenizer.from_str(self.json)
+            self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        found = []
+        for start in range(0, len(stretches), 5_000):
+            batch = self.tokenizer.encode_batch_fast(stretches[start:start + 5_000], add_special_tokens=False)
+            found += [array("I", x.ids).tobytes() for x in batch]
+        return found
+
+
+def _tokenized(sent, end_id: int | None):
+    def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = received(sent)
+        end = b"" if end_id is None else end_id.to_bytes(4, "little")
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                found = tokenizer.encode_batch_fast(part.column(2).to_pylist(), add_special_tokens=False)
-                ids = [np.concatenate((np.array(x.ids, dtype="<u4"), end)).tobytes() for x in found]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(ids, pa.binary())],
-                                                 names=["range", "doc_id", "ids"])
+            ids, ends = encoder.texts(batch.column(2))
+            raw, at = ids.tobytes(), (4 * ends).tolist()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array([raw[a:b] + end for a, b in zip(at, at[1:])], pa.binary())],
+                names=["range", "doc_id", "ids"])
     return tokenize
 
 
@@ -93,12 +113,11 @@ def write_shards(docs: DataFrame, tokenizer_json: str, *, end_id: int | None = N
     """
     from tokenizers import Tokenizer
 
-    spark = docs.sparkSession
     levels = max(Tokenizer.from_str(tokenizer_json).get_vocab_size() - 1, end_id or 0, 1).bit_length()
     splits = order_splits(docs, "doc_id", rows_per_range=DOCUMENTS_IN_RANGE)
-    rows = with_ranges(docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")),
-                       "doc_id", splits, out="range").select("range", "doc_id", "text")
-    ids = rows.mapInArrow(_tokenized(spark.sparkContext.broadcast(tokenizer_json), end_id),
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    rows = with_ranges(texts, "doc_id", splits, out="range").select("range", "doc_id", "text")
+    ids = rows.mapInArrow(_tokenized(shared(docs.sparkSession.sparkContext, Encoder(Tokenized(tokenizer_json))), end_id),
                           "range int, doc_id long, ids binary")
     shards = (ids.repartition("range").sortWithinPartitions("range", "doc_id").mapInArrow(_packed(levels), _SHARD))
     return saved(shards, "token-shards")
