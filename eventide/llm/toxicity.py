@@ -28,7 +28,7 @@ BEGINNINGS = (0, 4, 5, 6)
 # A voter's least number of toxic texts, and how much more frequent it is in toxic texts.
 LEAST_TEXTS, LEAST_RATIO = 4, 15.0
 # How far a given label is trusted.
-LABEL_TRUST = 0.98
+LABEL_TRUST = 0.995
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -68,8 +68,9 @@ def find_voters(labelled: DataFrame) -> dict[tuple[int, str], int]:
 def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) -> np.ndarray:
     """The probability of class 1 for each row of 0/1 ``votes``, with ``labels`` as one more, trusted voter.
 
-    Each round estimates from the last round's probabilities how often each voter speaks in either class and the
-    covariance of the voters within the classes, and then weighs the votes by both.
+    Each round estimates from the last round's probabilities how often each voter speaks in either class, and how
+    strongly the voters correlate within the classes. What a voter says counts by the ratio of its two rates, shared among
+    those that it correlates with.
     """
     trust = np.log(LABEL_TRUST / (1 - LABEL_TRUST)) * (2.0 * labels - 1)
     chance = 1 / (1 + np.exp(-trust))
@@ -77,9 +78,12 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) ->
         ones, zeros = chance.sum() + 1, (1 - chance).sum() + 1
         rates = (chance @ votes + 0.5) / ones, ((1 - chance) @ votes + 0.5) / zeros
         apart = [np.sqrt(w)[:, None] * (votes - r) for w, r in zip((chance, 1 - chance), rates)]
-        covariance = sum(a.T @ a for a in apart) / (ones + zeros) + 0.01 * np.eye(votes.shape[1])
-        weights = np.linalg.solve(covariance, rates[0] - rates[1])
-        odds = (votes - (rates[0] + rates[1]) / 2) @ weights + np.log(ones / zeros)
+        covariance = sum(a.T @ a for a in apart) + 1e-9
+        spread = np.sqrt(np.diag(covariance))
+        company = np.square(covariance / np.outer(spread, spread)).sum(axis=1)
+        spoken = np.log(rates[0] / rates[1]) / company
+        silent = np.log((1 - rates[0]) / (1 - rates[1])) / company
+        odds = votes @ (spoken - silent) + silent.sum() + np.log(ones / zeros)
         chance = 1 / (1 + np.exp(-np.clip(odds + trust, -30, 30)))
     return chance
 
