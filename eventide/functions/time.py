@@ -18,8 +18,8 @@ UTC8 = "+08:00"
 
 # Strict text layouts for wall-clock date-times: the regular expression pins the exact shape (padding, separator,
 # no trailing text) and the Spark pattern checks the calendar (no February 30, no hour 24).
-DASHED_FORMAT = ("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyy-MM-dd HH:mm:ss")
-COMPACT_FORMAT = ("^[0-9]{8} [0-9]{2}:[0-9]{2}:[0-9]{2}$", "yyyyMMdd HH:mm:ss")
+DASHED_FORMAT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z", "yyyy-MM-dd HH:mm:ss")
+COMPACT_FORMAT = (r"^[0-9]{8} [0-9]{2}:[0-9]{2}:[0-9]{2}\z", "yyyyMMdd HH:mm:ss")
 
 
 def col_of(c: str | Column) -> Column:

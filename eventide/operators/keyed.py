@@ -100,3 +100,9 @@ def map_state_probe(df: DataFrame, *, keys: Sequence[str], entry: str = "1", wri
     scanned = running(df, keys=keys, order=[order], outputs={"_seen": Running("last", write)}, inclusive=False,
                       **scan_options)
     return scanned.withColumn(out, F.col("_seen").isNotNull()).drop("_seen")
+
+
+def deviations(value: Column, mean: Column, std: Column) -> Column:
+    """How many standard deviations ``value`` is from ``mean``: infinitely many if it differs and ``std`` is 0."""
+    off = value - mean
+    return F.when(std > 0, off / std).when(off == 0, F.lit(0.0)).otherwise(F.signum(off) * F.lit(float("inf")))

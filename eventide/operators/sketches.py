@@ -21,16 +21,19 @@ DISTINCT_LG_K = 16
 QUANTILE_ACCURACY = 20_000
 
 
+def _counted(value: str | Column) -> Column:
+    """The value as the sketch takes it; a sketch skips empty strings, so each gets a character in front."""
+    return F.concat(F.lit("="), (F.col(value) if isinstance(value, str) else value).cast("string"))
+
+
 def distinct_estimate(value: str | Column, lg_k: int = DISTINCT_LG_K) -> Column:
     """Aggregate: HyperLogLog estimate of the distinct non-null ``value`` count, as a double."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k)).cast("double")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(_counted(value), lg_k)).cast("double")
 
 
 def distinct_sketch(value: str | Column, lg_k: int = DISTINCT_LG_K) -> Column:
     """Aggregate: the HyperLogLog sketch itself (binary), to store and later merge with ``hll_union_agg``."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.hll_sketch_agg(v, lg_k)
+    return F.hll_sketch_agg(_counted(value), lg_k)
 
 
 def approx_distinct(df: DataFrame, *, keys: Sequence[str], value: str | Column, out: str = "distinct_est",

@@ -11,21 +11,31 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventide.functions.time import DAY_MS
 from eventide.session import scratch_path
 from eventide.sources.tables import SCHEMAS, read_table
 from eventide.streaming import jobs
-from eventide.streaming.replay import replay_stream, write_replay_files
+from eventide.streaming.replay import replay_stream, sentinel_row, write_replay_files
 
 WINDOW_OUTPUT = "account_key string, window_start long, window_end long, n long, total long"
 DEFAULT_BATCHES = 8
 
 
 def replay_through(spark: SparkSession, base_dir: str, table: str, job: Callable[[DataFrame], DataFrame],
-                   purpose: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """Replay ``table`` in arrival order as ``batches`` micro-batches through ``job`` and read back its output."""
+                   purpose: str, batches: int = DEFAULT_BATCHES, close_windows: bool = False) -> DataFrame:
+    """Replay ``table`` in arrival order as ``batches`` micro-batches through ``job`` and read back its output.
+
+    With ``close_windows``, a last row of a far later event time closes all windows of the table's own rows.
+    """
     run = scratch_path(spark, purpose)
     files = write_replay_files(read_table(spark, base_dir, table), f"{run}/input", order="seq", batches=batches)
+    if close_windows:
+        last = read_table(spark, base_dir, table).agg(F.max("event_ms").alias("event_ms"), F.max("seq").alias("seq")).first()
+        if last["seq"] is not None:
+            (sentinel_row(spark, SCHEMAS[table], seq=last["seq"] + 1, event_ms=last["event_ms"] + DAY_MS, account_key="",
+                          amount=0).coalesce(1).write.mode("append").parquet(f"{run}/input"))
     stream = replay_stream(spark, f"{run}/input", SCHEMAS[table], files_per_batch=files)
     out = job(stream)
     jobs.run_to_end(out, f"{run}/out", f"{run}/checkpoint")
@@ -37,11 +47,10 @@ def micro_batch_late_drop(spark: SparkSession, base_dir: str, batches: int = DEF
 
     Transactions are replayed in arrival order as ``batches`` micro-batches. The watermark (1 s behind the largest
     event time of earlier batches) only moves between batches, so a late row survives if it arrives in the same
-    batch that would have closed its window, as in a deployed stream. Windows still open when the replay ends
-    are not emitted: the stream has not closed them yet.
+    batch that would have closed its window, as in a deployed stream. The end of the replay closes all windows.
     """
     return replay_through(spark, base_dir, "txn_events", jobs.window_count_sum_stream, "micro_batch_late_drop",
-                          batches)
+                          batches, close_windows=True)
 
 
 def running_reduce_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:

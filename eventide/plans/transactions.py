@@ -12,6 +12,7 @@ from eventide.operators.quarantine import with_reason
 from eventide.operators.scan import Running, running
 from eventide.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from eventide.operators.topk import top_k
+from eventide.operators.keyed import deviations
 from eventide.plans.common import LOCAL_DAY, keyed, transactions
 
 # UTC+8 is 8 hours ahead of UTC.
@@ -19,7 +20,7 @@ UTC8_OFFSET_MS = 8 * HOUR_MS
 # Dedup horizon: a copy arriving within this many ms of an earlier copy is a redelivery.
 REDELIVERY_HORIZON_MS = 600_000
 # Validation: account keys are 'AC' and 12 digits; an event more than a day before its arrival is stale.
-ACCOUNT_KEY_PATTERN = "^AC[0-9]{12}$"
+ACCOUNT_KEY_PATTERN = r"^AC[0-9]{12}\z"
 STALE_AFTER_MS = 86_400_000
 
 
@@ -283,17 +284,19 @@ def amount_anomaly_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The model for each account is the running mean and standard deviation of its earlier amounts in arrival order
     (count, sum and sum of squares as distributed running aggregates), so every score only uses the past, and the
-    model keeps learning as transactions arrive. Rows with too little history are not scored.
+    model keeps learning as transactions arrive. Rows with too little history are not scored. Where all earlier amounts
+    were equal, any other amount is infinitely far from them.
     """
     rows = _amount_rows(spark, base_dir)
-    a = F.col("amount").cast("double")
+    # Sums of whole numbers are exact, so scores don't depend on how the scan was split.
+    a = F.col("amount").cast("decimal(10,0)")
     scanned = running(rows, keys=["account_key"], order=["seq"], inclusive=False, outputs={
         "n_prior": Running("count", a), "_s": Running("sum", a), "_ss": Running("sum", a * a)})
-    mean = F.col("_s") / F.col("n_prior")
-    var = F.greatest(F.col("_ss") / F.col("n_prior") - mean * mean, F.lit(0.0))
-    scored = (scanned.withColumn("mean_prior", mean).withColumn("std_prior", F.sqrt(var))
-              .withColumn("z", F.when(F.col("std_prior") > 0,
-                                      (a - F.col("mean_prior")) / F.col("std_prior"))))
+    n = F.col("n_prior").cast("decimal(19,0)")
+    spread = (n * F.col("_ss") - F.col("_s") * F.col("_s")).cast("double")
+    scored = (scanned.withColumn("mean_prior", F.try_divide(F.col("_s").cast("double"), F.col("n_prior")))
+              .withColumn("std_prior", F.try_divide(F.sqrt(spread), F.col("n_prior")))
+              .withColumn("z", deviations(F.col("amount"), F.col("mean_prior"), F.col("std_prior"))))
     alerts = scored.where((F.col("n_prior") >= ANOMALY_MIN_HISTORY) & (F.abs(F.col("z")) > ANOMALY_Z))
     return alerts.select("seq", "account_key", "amount", "n_prior", "mean_prior", "std_prior", "z")
 

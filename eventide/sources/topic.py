@@ -69,7 +69,7 @@ def parse_payloads(messages: DataFrame, *, require_amount: bool = True) -> DataF
     ``yyyy-MM-dd HH:mm:ss`` real date-time read as UTC+8.
     """
     f = F.col("_p")
-    amount = F.when(f["amount_text"].rlike("^-?[0-9]+$"), F.expr("try_cast(_p.amount_text AS BIGINT)"))
+    amount = F.when(f["amount_text"].rlike(r"^-?[0-9]+\z"), F.expr("try_cast(_p.amount_text AS BIGINT)"))
     event_ms = parse_wall_time_ms(f["time_text"], formats=(DASHED_FORMAT,), zone=UTC8)
     parsed = (messages.withColumn("_p", payload_fields("value"))
               .withColumn("txn_id", f["txn_id"]).withColumn("account_key", f["account_key"])

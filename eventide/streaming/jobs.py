@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventide.operators.keyed import deviations
 from eventide.operators.merge import tagged_merge
 from eventide.sources.topic import POSITION, decode_utf8, parse_payloads
 from eventide.streaming.stateful import (AsOfProcessor, BaselineProcessor, DedupWithinHorizonProcessor,
@@ -385,8 +386,7 @@ def amount_anomaly_stream(txn: DataFrame, *, z: float = 4.0, min_history: int =
         RunningMomentsProcessor("amount", columns=cols),
         "seq long, account_key string, amount int, n_prior long, mean_prior double, std_prior double",
         "Append", "None")
-    scored = scored.withColumn("z", F.when(F.col("std_prior") > 0,
-                                           (F.col("amount") - F.col("mean_prior")) / F.col("std_prior")))
+    scored = scored.withColumn("z", deviations(F.col("amount"), F.col("mean_prior"), F.col("std_prior")))
     return scored.where((F.col("n_prior") >= min_history) & (F.abs(F.col("z")) > z)).select(
         "seq", "account_key", "amount", "n_prior", "mean_prior", "std_prior", "z")
 

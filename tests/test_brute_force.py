@@ -310,7 +310,7 @@ def test_amount_anomaly_model_uses_only_the_past(spark, sf001):
             if i >= transactions.ANOMALY_MIN_HISTORY:
                 mean = s / i
                 std = math.sqrt(max(ss / i - mean * mean, 0.0))
-                if std > 0 and abs((v - mean) / std) > transactions.ANOMALY_Z:
+                if abs(v - mean) > transactions.ANOMALY_Z * std:
                     expected.add(int(seq))
             s += v
             ss += v * v
