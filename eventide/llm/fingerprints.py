@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -58,10 +59,13 @@ def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     return texts.mapInArrow(add, schema)
 
 
-@pandas_udf("double")
-def similarity(left, right):
-    """Likeness of two fingerprint columns, from 0 to 1."""
+def _similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     if not len(left):
         return left.astype(float)
     rows = [np.frombuffer(bytes.fromhex("".join(x)), dtype=np.uint8).reshape(len(x), -1) for x in (left, right)]
-    return type(left)(likeness(*rows), index=left.index)
+    return pd.Series(likeness(*rows), index=left.index)
+
+
+def similarity(left: str, right: str) -> Column:
+    """Likeness of two fingerprint columns, from 0 to 1."""
+    return pandas_udf(_similarity, "double")(left, right)

@@ -196,7 +196,9 @@ def all_spans(text: Column, fixed: Column, weights: list[float]) -> Column:
     """The ``fixed`` spans and the candidates that the classifier accepts and that overlap none of them, in order."""
     def accepted(c: Column) -> Column:
         score = sum((F.lit(w) * c[x] for x, w in zip(LABELERS, weights)), F.lit(weights[-1]))
-        return (score > 0) & ~F.exists(fixed, lambda f: (f["start"] < c["end"]) & (c["start"] < f["end"]))
+        # Whatever else speaks for it, a card number has a right check digit.
+        sound = (c["kind"] != KINDS.index("card")) | (c["shape"] > 0)
+        return (score > 0) & sound & ~F.exists(fixed, lambda f: (f["start"] < c["end"]) & (c["start"] < f["end"]))
     added = F.transform(F.filter(candidates(text), accepted), lambda c: F.struct(c["kind"], c["start"], c["end"]))
     return F.sort_array(F.concat(fixed, added))
 
