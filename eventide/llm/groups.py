@@ -1,4 +1,4 @@
-"""Arrow batches of sorted rows cut into their groups, so that many small groups share one Python call."""
+"""Arrow batches of sorted rows cut into their groups or into smaller batches."""
 
 from __future__ import annotations
 
@@ -25,3 +25,10 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Ta
             held_key = keys[start]
     if held:
         yield pa.Table.from_batches(held)
+
+
+def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, which bounds what a task holds at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

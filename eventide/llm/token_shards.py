@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.pretokens import Encoder, received, shared
+from eventide.llm.groups import slices
+from eventide.llm.pretokens import TEXTS_AT_ONCE, Encoder, received, shared
 from eventide.llm.tables import saved
 from eventide.llm.wavelet import WaveletMatrix
 from eventide.operators.scan import order_splits, with_ranges
@@ -55,7 +56,7 @@ def _tokenized(sent, end_id: int | None):
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = received(sent)
         end = b"" if end_id is None else end_id.to_bytes(4, "little")
-        for batch in batches:
+        for batch in slices(batches, TEXTS_AT_ONCE):
             ids, ends = encoder.texts(batch.column(2))
             raw, at = ids.tobytes(), (4 * ends).tolist()
             yield pa.RecordBatch.from_arrays(
