@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ from eventide.operators.scan import order_splits, with_ranges
 # Ids after which a shard is closed; the last document may exceed it.
 SHARD_IDS = 4_000_000
 DOCUMENTS_IN_RANGE = 20_000
+# Stretches that are encoded as one text.
+JOINED = 2_000
 _SHARD = "range int, shard int, doc_ids array<long>, lengths array<long>, n_ids long, data binary"
 
 
@@ -45,12 +48,42 @@ class Tokenized:
 
             self.tokenizer = Tokenizer.from_str(self.json)
             self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        found = []
-        for start in range(0, len(stretches), 5_000):
-            batch = self.tokenizer.encode_batch_fast(stretches[start:start + 5_000], add_special_tokens=False)
-            found += [array("I", x.ids).tobytes() for x in batch]
+            pieces = self.tokenizer.get_vocab(with_added_tokens=True)
+            self.sizes = np.zeros(max(pieces.values()) + 1, dtype=np.int64)
+            self.sizes[list(pieces.values())] = [len(piece) for piece in pieces]  # a character stands for a byte
+        found: list[bytes] = [b""] * len(stretches)
+        # A space before a visible character begins a token, whatever stands before it.
+        spaced = [i for i, s in enumerate(stretches) if s[:1] == " " and not s[1:2].isspace() and len(s) > 1]
+        joined = set(spaced)
+        alone = [i for i in range(len(stretches)) if i not in joined]
+        for start in range(0, len(spaced), JOINED):
+            places = spaced[start:start + JOINED]
+            ids = self._joined([stretches[i] for i in places])
+            if ids is None:
+                alone += places
+            else:
+                for i, x in zip(places, ids):
+                    found[i] = x
+        for start in range(0, len(alone), JOINED):
+            places = alone[start:start + JOINED]
+            for i, x in zip(places, self._encodings([stretches[i] for i in places])):
+                found[i] = array("I", x.ids).tobytes()
         return found
 
+    def _encodings(self, texts: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
+    def _joined(self, stretches: list[str]) -> list[bytes] | None:
+        """The ids of each stretch from those of all as one text, or None if pieces don't end where stretches do."""
+        ids = np.array(self._encodings(["".join(stretches)])[0].ids, dtype="<u4")
+        piece_ends = np.cumsum(self.sizes[ids])
+        ends = np.cumsum(pc.binary_length(pa.array(stretches)).to_numpy())
+        places = np.searchsorted(piece_ends, ends)
+        if places[-1] != len(ids) - 1 or not np.array_equal(piece_ends[places], ends):
+            return None
+        raw, cuts = ids.tobytes(), (4 * (places + 1)).tolist()
+        return [raw[a:b] for a, b in zip([0, *cuts], cuts)]
+
 
 def _tokenized(sent, end_id: int | None):
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
