@@ -27,6 +27,8 @@ from eventide.operators.scan import order_splits, with_ranges
 # Ids after which a shard is closed; the last document may exceed it.
 SHARD_IDS = 4_000_000
 DOCUMENTS_IN_RANGE = 20_000
+# Documents whose ids are taken from a batch at once.
+DOCUMENTS_AT_ONCE = 500
 # Stretches that are encoded as one text.
 JOINED = 2_000
 _SHARD = "range int, shard int, doc_ids array<long>, lengths array<long>, n_ids long, data binary"
@@ -85,13 +87,20 @@ class Tokenized:
         return [raw[a:b] for a, b in zip([0, *cuts], cuts)]
 
 
-def _tokenized(sent, end_id: int | None):
+def _id_type(levels: int) -> str:
+    """The narrowest type for ids below ``2 ** levels``."""
+    return "<u2" if levels <= 16 else "<u4"
+
+
+def _tokenized(sent, end_id: int | None, levels: int):
+    kind = np.dtype(_id_type(levels))
+
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = received(sent)
-        end = b"" if end_id is None else end_id.to_bytes(4, "little")
+        end = b"" if end_id is None else end_id.to_bytes(kind.itemsize, "little")
         for batch in slices(batches, TEXTS_AT_ONCE):
             ids, ends = encoder.texts(batch.column(2))
-            raw, at = ids.tobytes(), (4 * ends).tolist()
+            raw, at = ids.astype(kind).tobytes(), (kind.itemsize * ends).tolist()
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([raw[a:b] + end for a, b in zip(at, at[1:])], pa.binary())],
                 names=["range", "doc_id", "ids"])
@@ -111,14 +120,14 @@ def _packed(levels: int):
             return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds)],
                                               names=["range", "shard", "doc_ids", "lengths", "n_ids", "data"])
 
-        for batch in batches:
+        for batch in slices(batches, DOCUMENTS_AT_ONCE):
             for at, doc_id, ids in zip(*(c.to_pylist() for c in batch.columns)):
                 if names and (at != here or total >= SHARD_IDS):
                     yield row()
                     names, held, total, shard = [], [], 0, shard + 1 if at == here else 0
                 here = at
                 names.append(doc_id)
-                held.append(np.frombuffer(ids, dtype="<u4"))
+                held.append(np.frombuffer(ids, dtype=_id_type(levels)))
                 total += len(held[-1])
         if names:
             yield row()
@@ -151,8 +160,8 @@ def write_shards(docs: DataFrame, tokenizer_json: str, *, end_id: int | None = N
     splits = order_splits(docs, "doc_id", rows_per_range=DOCUMENTS_IN_RANGE)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     rows = with_ranges(texts, "doc_id", splits, out="range").select("range", "doc_id", "text")
-    ids = rows.mapInArrow(_tokenized(shared(docs.sparkSession.sparkContext, Encoder(Tokenized(tokenizer_json))), end_id),
-                          "range int, doc_id long, ids binary")
+    encoder = shared(docs.sparkSession.sparkContext, Encoder(Tokenized(tokenizer_json)))
+    ids = rows.mapInArrow(_tokenized(encoder, end_id, levels), "range int, doc_id long, ids binary")
     shards = (ids.repartition("range").sortWithinPartitions("range", "doc_id").mapInArrow(_packed(levels), _SHARD))
     return saved(shards, "token-shards")
 
