@@ -6,13 +6,16 @@ and ``financial_date`` as ``yyyy-MM-dd HH:mm:ss`` (or the compact ``yyyyMMdd HH:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.ids import content_hex_id, random_hex_id
-from eventide.functions.time import COMPACT_FORMAT, DASHED_FORMAT, UTC8, parse_wall_time_ms
-from eventide.operators.keyed import map_state_probe
+from eventide.functions.time import (COMPACT_FORMAT, DASHED_FORMAT, DAY_MS, UTC8, UTC8_DAY_OFFSET_MS, parse_wall_time_ms,
+                                     window_start)
+from eventide.operators.keyed import first_per_key, map_state_probe
 from eventide.operators.quarantine import with_reason
+from eventide.plans.common import LOCAL_DAY, keyed, transactions
+from eventide.session import ensure_checkpoint_dir
 from eventide.sources.tables import read_table
 
 # Column limits of the account-balance table, in characters.
@@ -145,11 +148,9 @@ def write_validated(spark: SparkSession, base_dir: str, valid_path: str, quarant
     """Valid balance records onward; failing ones with their reason to the quarantine table."""
     from eventide.operators.quarantine import split
 
-    checked = balance_record_validate(spark, base_dir).persist()
-    valid, quarantined = split(checked)
+    valid, quarantined = split(balance_record_validate(spark, base_dir))
     valid.write.mode("errorifexists").parquet(valid_path)
     quarantined.write.mode("errorifexists").parquet(quarantine_path)
-    checked.unpersist()
 
 
 def insert_records(spark: SparkSession, base_dir: str, conn, table: str = "Position_Account_Balance",
@@ -183,3 +184,58 @@ def append_idempotent(spark: SparkSession, records: DataFrame, target_path: str,
         return new if current is None else current.select(*BALANCE_COLUMNS).unionByName(new)
 
     return merge_into(spark, target_path, records, merge)
+
+
+def daily_closing_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each account's closing balance for every UTC+8 day from its first transaction to the last day of any account.
+
+    Redeliveries of a transaction count once. ``n`` is 0 on quiet days, which carry the balance forward. Amounts are
+    minor units; the balance has two decimal places.
+    """
+    txn = transactions(spark, base_dir).select("seq", "txn_id", "account_key", "amount", "event_ms")
+    day = window_start("event_ms", **LOCAL_DAY)
+    daily = (keyed(first_per_key(txn, keys=["txn_id"], order="seq")).groupBy("account_key", day.alias("day"))
+             .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.col("amount").cast("long")), F.lit(0)).alias("total")))
+    # Account-days are read twice: for the last day of all, and for the balances.
+    ensure_checkpoint_dir(spark)
+    daily = daily.checkpoint()
+    last = daily.select(F.max("day")).scalar()
+    by_day = Window.partitionBy("account_key").orderBy("day")  # at most one row for each day
+    held = daily.select("account_key", "day", "n", F.sum("total").over(by_day).alias("balance"),
+                        F.coalesce(F.lead("day").over(by_day) - DAY_MS, last).alias("until"))
+    days = held.select("account_key", "day", "n", "balance", F.explode(F.sequence("day", "until", F.lit(DAY_MS))).alias("on"))
+    date = F.date_from_unix_date(((F.col("on") - UTC8_DAY_OFFSET_MS) / DAY_MS + 1).cast("int"))
+    return days.select(F.col("account_key").alias("internal_account"),
+                       F.concat(date.cast("string"), F.lit(" 00:00:00")).alias("financial_date"),
+                       F.when(F.col("on") == F.col("day"), F.col("n")).otherwise(F.lit(0)).alias("n"),
+                       (F.col("balance").cast("decimal(19,0)") / 100).cast("decimal(19,2)").alias("balance"))
+
+
+DAILY_CLOSING_BALANCES_SQL = """
+WITH d AS (SELECT account_key, amount, CAST(floor((event_ms + 28800000) / 86400000) AS INTEGER) AS day
+           FROM (SELECT * FROM txn_events QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY seq) = 1)
+           WHERE account_key IS NOT NULL),
+g AS (SELECT account_key, unnest(range(min(day), (SELECT max(day) FROM d) + 1)) AS day FROM d GROUP BY 1),
+t AS (SELECT account_key, day, count(*) AS n, sum(amount) AS total FROM d GROUP BY 1, 2)
+SELECT g.account_key AS internal_account,
+       strftime(DATE '1970-01-01' + CAST(g.day AS INTEGER), '%Y-%m-%d') || ' 00:00:00' AS financial_date,
+       coalesce(n, 0) AS n,
+       CAST(CAST(coalesce(sum(total) OVER (PARTITION BY g.account_key ORDER BY g.day), 0) AS DECIMAL(19,0))
+            * 0.01 AS DECIMAL(19,2)) AS balance
+FROM g LEFT JOIN t ON g.account_key = t.account_key AND g.day = t.day
+"""
+
+
+def post_closing_balances(spark: SparkSession, base_dir: str, target_path: str) -> int:
+    """Merge the closing balances into the table at ``target_path``; returns the version written.
+
+    A row replaces that of the same account and date, so a repeated run adds no second one.
+    """
+    from eventide.sources.store import merge_into
+
+    key = ["internal_account", "financial_date"]
+
+    def merge(current: DataFrame | None, posted: DataFrame) -> DataFrame:
+        return posted if current is None else current.join(posted, key, "left_anti").unionByName(posted)
+
+    return merge_into(spark, target_path, daily_closing_balances(spark, base_dir), merge)

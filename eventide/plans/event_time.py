@@ -15,6 +15,7 @@ from eventide.operators.keyed import first_per_key
 from eventide.operators.lateness import drop_late_rows, flag_late_rows
 from eventide.operators.windows import (rows_at_window_extreme, window_count_sum, window_mean, window_median)
 from eventide.plans.common import BASELINE_DELAY_MS, BASELINE_WINDOW_MS, LOCAL_DAY, keyed, transactions
+from eventide.session import ensure_checkpoint_dir
 
 
 def _kept_baseline_windows(txn: DataFrame, ranges_from: DataFrame | None = None) -> DataFrame:
@@ -147,6 +148,34 @@ FROM m GROUP BY 1
 """
 
 
+def late_window_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Restated live results: every 5 s account window that missed late rows, as published and complete.
+
+    ``n_live`` and ``total_live`` leave the late rows out, ``n_full`` and ``total_full`` count them. A total is null
+    where no row has an amount.
+    """
+    flagged = keyed(flag_late_rows(transactions(spark, base_dir), "event_ms", size_ms=BASELINE_WINDOW_MS,
+                                   delay_ms=BASELINE_DELAY_MS))
+    amount, on_time = F.col("amount").cast("long"), ~F.col("late")
+    windows = flagged.groupBy("account_key", "window_start").agg(
+        F.count(F.when(on_time, 1)).alias("n_live"), F.sum(F.when(on_time, amount)).alias("total_live"),
+        F.count(F.lit(1)).alias("n_full"), F.sum(amount).alias("total_full"))
+    return windows.where(F.col("n_live") < F.col("n_full"))
+
+
+LATE_WINDOW_CORRECTIONS_SQL = """
+WITH m AS (
+  SELECT account_key, amount, event_ms - event_ms % 5000 AS window_start,
+         max(event_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1000 AS wm
+  FROM txn_events),
+f AS (SELECT *, coalesce(window_start + 5000 <= wm, false) AS late FROM m WHERE account_key IS NOT NULL)
+SELECT account_key, window_start, count(*) FILTER (WHERE NOT late) AS n_live,
+       CAST(sum(amount) FILTER (WHERE NOT late) AS BIGINT) AS total_live, count(*) AS n_full,
+       CAST(sum(amount) AS BIGINT) AS total_full
+FROM f GROUP BY 1, 2 HAVING bool_or(late)
+"""
+
+
 def account_local_day_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per account and UTC+8 day, rows kept by a zero-delay watermark (rows for a closed day are dropped)."""
     kept = keyed(drop_late_rows(transactions(spark, base_dir), "event_ms", delay_ms=0, **LOCAL_DAY))
@@ -263,8 +292,9 @@ def write_late_rows(spark: SparkSession, base_dir: str, windows_path: str, late_
 
     Both come from one flagged pass; the late side is a filter of it, so on-time results are unaffected.
     """
+    ensure_checkpoint_dir(spark)
     flagged = flag_late_rows(transactions(spark, base_dir), "event_ms", size_ms=BASELINE_WINDOW_MS,
-                             delay_ms=BASELINE_DELAY_MS).persist()
+                             delay_ms=BASELINE_DELAY_MS).checkpoint()
     on_time = keyed(flagged.where(~F.col("late")))
     (on_time.groupBy("account_key", "window_start", "window_end")
      .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast("long")).alias("total"))
@@ -272,4 +302,3 @@ def write_late_rows(spark: SparkSession, base_dir: str, windows_path: str, late_
     (flagged.where(F.col("late")).select("seq", "account_key", "amount", "event_ms", "watermark",
                                          (F.col("watermark") - F.col("event_ms")).alias("lateness_ms"))
      .write.mode("errorifexists").parquet(late_path))
-    flagged.unpersist()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.ids import content_hex_id
@@ -149,3 +149,36 @@ def sql_select_rows(spark: SparkSession, base_dir: str, sql: str = "select * fro
 
 
 SQL_SELECT_ROWS_SQL = PRODUCT_ROW_ENCODE_SQL
+
+
+def product_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every product: the polls between which it was present with one name and price.
+
+    ``end_poll`` is the first poll without the version, or null if it still holds. A product that vanishes and returns
+    starts a new version.
+    """
+    polled = read_table(spark, base_dir, "product_polls").select("poll_id", *PRODUCT_COLUMNS)
+    in_turn = Window.orderBy("poll_id")  # one row for each poll
+    turns = polled.select("poll_id").distinct().select(
+        "poll_id", F.lag("poll_id").over(in_turn).alias("before"), F.lead("poll_id").over(in_turn).alias("after"))
+    by_product = Window.partitionBy("id").orderBy("poll_id")  # at most one row for each poll
+    unchanged = ((F.lag("poll_id").over(by_product) == F.col("before"))
+                 & F.lag("name").over(by_product).eqNullSafe(F.col("name"))
+                 & F.lag("price").over(by_product).eqNullSafe(F.col("price")))
+    rows = polled.dropDuplicates(["poll_id", "id"]).join(turns, "poll_id").withColumn(
+        "changed", F.when(unchanged, 0).otherwise(1))
+    runs = rows.withColumn("version", F.sum("changed").over(by_product))
+    return runs.groupBy("id", "version").agg(
+        F.min("poll_id").alias("first_poll"), F.max_by("after", "poll_id").alias("end_poll"),
+        F.min_by("name", "poll_id").alias("name"), F.min_by("price", "poll_id").alias("price")).drop("version")
+
+
+PRODUCT_VERSION_HISTORY_SQL = """
+WITH p AS (SELECT DISTINCT ON (poll_id, id) poll_id, id, name, price FROM product_polls),
+o AS (SELECT poll_id, row_number() OVER (ORDER BY poll_id) AS turn, lead(poll_id) OVER (ORDER BY poll_id) AS after
+      FROM (SELECT DISTINCT poll_id FROM product_polls)),
+r AS (SELECT p.*, turn, after, turn - row_number() OVER (PARTITION BY id, name, price ORDER BY turn) AS run
+      FROM p JOIN o USING (poll_id))
+SELECT id, min(poll_id) AS first_poll, arg_max_null(after, turn) AS end_poll, name, price
+FROM r GROUP BY id, name, price, run
+"""

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.maps import merged_map
 from eventide.functions.text import joined
 from eventide.functions.time import window_start
 from eventide.operators.enrich import as_of_latest, latest_dimension, lookup
-from eventide.operators.keyed import latest_per_key
+from eventide.operators.keyed import first_per_key, latest_per_key
 from eventide.plans.common import LOCAL_DAY, keyed, transactions
 from eventide.sources.tables import read_table
 
@@ -117,3 +120,50 @@ SELECT t.event_ms - (t.event_ms - 57600000) % 86400000 AS window_start,
        CAST(floor(p.age / 10) * 10 AS INTEGER) AS age_band, count(*) AS n, CAST(sum(t.amount) AS BIGINT) AS total
 FROM txn_events t LEFT JOIN p ON t.account_key = p.account_key GROUP BY 1, 2
 """
+
+
+def account_of(key: str) -> Column:
+    """The account that a typed key names: outer ASCII spaces and the case of a-z don't matter; null if none is left."""
+    return F.nullif(F.translate(F.trim(F.col(key), F.lit(" ")), ascii_lowercase, ascii_uppercase), F.lit(""))
+
+
+def account_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per account named anywhere: its current holder and threshold, and its transactions.
+
+    Spellings of a key are brought together by :func:`account_of`. Redeliveries of a transaction count once. Every table
+    is reduced to a row per account before they meet.
+    """
+    txn = transactions(spark, base_dir).select("seq", "txn_id", account_of("account_key").alias("account_key"), "amount",
+                                               "event_ms")
+    log = profiles(spark, base_dir).withColumn("account_key", account_of("account_key"))
+    rules = read_table(spark, base_dir, "rule_updates").withColumn("account_key", account_of("rule_key"))
+    parts = [
+        txn.select("account_key").distinct(),
+        first_per_key(txn, keys=["txn_id"], order="seq").groupBy("account_key").agg(
+            F.count(F.lit(1)).alias("n_txn"), F.sum(F.col("amount").cast("long")).alias("net"),
+            F.max("event_ms").alias("last_event_ms")),
+        latest_per_key(keyed(log), keys=["account_key"], columns=["holder_name", "age"]),
+        latest_per_key(keyed(rules), keys=["account_key"], columns=["threshold"]),
+    ]
+    found = keyed(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
+    # At most one part has a value for an account's column.
+    return found.groupBy("account_key").agg(
+        F.max("holder_name").alias("holder_name"), F.max("age").alias("age"), F.max("threshold").alias("threshold"),
+        F.coalesce(F.max("n_txn"), F.lit(0)).alias("n_txn"), F.max("net").alias("net"),
+        F.max("last_event_ms").alias("last_event_ms"))
+
+
+ACCOUNT_OVERVIEW_SQL = """
+WITH lower_upper AS (SELECT 'abcdefghijklmnopqrstuvwxyz' AS l, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS u),
+t AS (SELECT *, nullif(translate(trim(account_key, ' '), l, u), '') AS k FROM txn_events, lower_upper),
+p AS (SELECT *, nullif(translate(trim(account_key, ' '), l, u), '') AS k FROM account_profiles, lower_upper),
+r AS (SELECT *, nullif(translate(trim(rule_key, ' '), l, u), '') AS k FROM rule_updates, lower_upper),
+a AS (SELECT k FROM t UNION SELECT k FROM p UNION SELECT k FROM r),
+n AS (SELECT k, count(*) AS n_txn, CAST(sum(amount) AS BIGINT) AS net, max(event_ms) AS last_event_ms
+      FROM (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY seq) = 1) GROUP BY 1)
+SELECT a.k AS account_key, holder_name, age, threshold, coalesce(n_txn, 0) AS n_txn, net, last_event_ms
+FROM a LEFT JOIN n ON a.k = n.k
+LEFT JOIN (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY k ORDER BY seq DESC) = 1) q ON a.k = q.k
+LEFT JOIN (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY k ORDER BY seq DESC) = 1) s ON a.k = s.k
+WHERE a.k IS NOT NULL
+"""

@@ -305,11 +305,10 @@ def write_validated(spark: SparkSession, base_dir: str, clean_path: str, quarant
     """Clean transactions onward to ``clean_path``; failing ones with their reason to ``quarantine_path``."""
     from eventide.operators.quarantine import split
 
-    checked = txn_validation(transactions(spark, base_dir)).persist()
+    checked = txn_validation(transactions(spark, base_dir))
     clean, quarantined = split(checked)
     clean.write.mode("errorifexists").parquet(clean_path)
     quarantined.write.mode("errorifexists").parquet(quarantine_path)
-    checked.unpersist()
 
 
 def export_tuple_lines(spark: SparkSession, base_dir: str, path: str) -> None:

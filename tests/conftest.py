@@ -7,7 +7,7 @@ import pytest
 from eventide.session import local_session
 
 TABLES = ["txn_events", "topic_messages", "balance_records", "account_profiles", "rule_updates", "line_feed",
-          "products", "events", "documents"]
+          "products", "product_polls", "events", "documents"]
 
 
 @pytest.fixture(scope="session")

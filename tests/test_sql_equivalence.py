@@ -13,6 +13,7 @@ CASES = [
     (event_time.late_row_flags, event_time.LATE_ROW_FLAGS_SQL),
     (event_time.late_rows_side_output, event_time.LATE_ROWS_SIDE_OUTPUT_SQL),
     (event_time.late_row_daily_summary, event_time.LATE_ROW_DAILY_SUMMARY_SQL),
+    (event_time.late_window_corrections, event_time.LATE_WINDOW_CORRECTIONS_SQL),
     (event_time.account_local_day_counts, event_time.ACCOUNT_LOCAL_DAY_COUNTS_SQL),
     (event_time.event_window_count_sum, event_time.EVENT_WINDOW_COUNT_SUM_SQL),
     (event_time.arrival_second_sums, event_time.ARRIVAL_SECOND_SUMS_SQL),
@@ -35,6 +36,7 @@ CASES = [
     (profiles.latest_profile_per_account, profiles.LATEST_PROFILE_PER_ACCOUNT_SQL),
     (profiles.profile_asof_enrich, profiles.PROFILE_ASOF_ENRICH_SQL),
     (profiles.profile_broadcast_lookup, profiles.PROFILE_BROADCAST_LOOKUP_SQL),
+    (profiles.account_overview, profiles.ACCOUNT_OVERVIEW_SQL),
     (profiles.accounts_without_profile, profiles.ACCOUNTS_WITHOUT_PROFILE_SQL),
     (profiles.age_band_daily_totals, profiles.AGE_BAND_DAILY_TOTALS_SQL),
     (rules.rule_table_upsert, rules.RULE_TABLE_UPSERT_SQL),
@@ -43,6 +45,7 @@ CASES = [
     (rules.window_threshold_alerts, rules.WINDOW_THRESHOLD_ALERTS_SQL),
     (rules.accounts_without_rules, rules.ACCOUNTS_WITHOUT_RULES_SQL),
     (balances.balance_retry_dedup, balances.BALANCE_RETRY_DEDUP_SQL),
+    (balances.daily_closing_balances, balances.DAILY_CLOSING_BALANCES_SQL),
     (balances.balance_by_item_code, balances.BALANCE_BY_ITEM_CODE_SQL),
     (balances.balance_state_probe, balances.BALANCE_STATE_PROBE_SQL),
     (lines.line_counts, lines.LINE_COUNTS_SQL),
@@ -51,6 +54,7 @@ CASES = [
     (topic.topic_partition_progress, topic.TOPIC_PARTITION_PROGRESS_SQL),
     (products.product_row_encode, products.PRODUCT_ROW_ENCODE_SQL),
     (products.product_snapshot_pack, products.PRODUCT_SNAPSHOT_PACK_SQL),
+    (products.product_version_history, products.PRODUCT_VERSION_HISTORY_SQL),
     (products.products_partitioned_scan, products.PRODUCTS_PARTITIONED_SCAN_SQL),
     (products.sql_select_rows, products.SQL_SELECT_ROWS_SQL),
     (shared.events_daily_totals_after_first, shared.EVENTS_DAILY_TOTALS_AFTER_FIRST_SQL),
@@ -73,7 +77,7 @@ def test_matches_sql_definition(spark, sf001, duck, query, sql):
 
 # Queries built on ordered scans, rerun with small ranges so the cross-range carry is exercised on real tables.
 SCANNED = {"baseline_window_alerts", "account_baselines", "deduped_baseline_alerts", "late_row_flags",
-           "late_rows_side_output", "late_row_daily_summary", "account_local_day_counts", "running_reduce_totals",
+           "late_rows_side_output", "late_row_daily_summary", "late_window_corrections", "account_local_day_counts", "running_reduce_totals",
            "running_sum_per_account", "keyed_running_max", "previous_txn_per_account", "txn_dedup_recent",
            "profile_asof_enrich", "rule_validity_intervals", "rule_broadcast_enrich", "window_threshold_alerts"}
 SCAN_CASES = [c for c in CASES if c[0].__name__ in SCANNED]
