@@ -70,6 +70,11 @@ def txn_first_seen_dedup_stream(spark: SparkSession, base_dir: str) -> DataFrame
                           "txn_first_seen_dedup_stream")
 
 
+def txn_dedup_recent_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Redeliveries within ten minutes of an earlier copy removed in a stream that forgets ids after that time."""
+    return replay_through(spark, base_dir, "txn_events", jobs.dedup_recent_stream, "txn_dedup_recent_stream")
+
+
 def line_dedup_merge_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both line feeds as one stream: side 1 deduplicated by first sight (seen lines in state), side 2 kept."""
     out = replay_through(spark, base_dir, "line_feed", jobs.line_dedup_merge_stream, "line_dedup_merge_stream")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import window_start
+from eventide.functions.time import DAY_MS, window_start
 from eventide.operators.enrich import as_of_latest
 from eventide.operators.keyed import first_per_key, latest_per_key
 from eventide.operators.scan import Running, running
 from eventide.plans.common import LOCAL_DAY, keyed, transactions
-from eventide.session import ensure_checkpoint_dir
+from eventide.session import ensure_checkpoint_dir, scratch_path
 from eventide.sources.tables import read_table
 
 
@@ -46,6 +46,33 @@ QUALIFY row_number() OVER (PARTITION BY rule_key ORDER BY seq DESC) = 1
 """
 
 
+def merge_rule_batch(updates: DataFrame, table_path: str, null_key_path: str) -> None:
+    """Add a batch of updates to the stored rule table that :func:`stored_rules` reads.
+
+    Only the batch's latest update of each key is written; nothing stored is read or rewritten. A batch that comes again
+    or out of order changes nothing, so after a stop any batch can be merged once more. Updates without a key go to
+    ``null_key_path``.
+    """
+    upsert_rules(None, updates).write.mode("append").parquet(table_path)
+    null_key_updates(updates).write.mode("append").parquet(null_key_path)
+
+
+def stored_rules(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored rule table: each key's update with the largest seq among all merged batches."""
+    return upsert_rules(None, spark.read.schema("rule_key string, threshold int, seq long").parquet(table_path))
+
+
+def rule_table_upsert_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored rule table after merging the updates of each UTC day in turn."""
+    updates, run = rule_updates(spark, base_dir), scratch_path(spark, "rule-table")
+    day = window_start("arrival_ms", DAY_MS)
+    merge_rule_batch(updates.limit(0), f"{run}/rules", f"{run}/without-key")
+    for row in updates.select(day.alias("day")).distinct().orderBy("day").collect():  # one row for each day
+        batch = updates.where((F.col("arrival_ms") >= row["day"]) & (F.col("arrival_ms") < row["day"] + DAY_MS))
+        merge_rule_batch(batch, f"{run}/rules", f"{run}/without-key")
+    return stored_rules(spark, f"{run}/rules")
+
+
 def rule_validity_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each threshold update as an interval [valid_from_seq, valid_to_seq) per account; open when still current."""
     upd = keyed(rule_updates(spark, base_dir), "rule_key")

@@ -64,3 +64,21 @@ def test_tuple_lines_export(spark, sf001):
     transactions.export_tuple_lines(spark, sf001, path)
     assert sorted(r.line for r in read_lines(spark, path).collect()) == \
         sorted(r.line for r in transactions.tuple_text_export(spark, sf001).collect())
+
+
+def test_a_rule_batch_merged_again_changes_nothing(spark, sf001):
+    run = tempfile.mkdtemp(prefix="run-")
+    updates = rules.rule_updates(spark, sf001)
+    middle = updates.agg(F.expr("median(seq)")).first()[0]
+    newer, older = updates.where(F.col("seq") > middle), updates.where(F.col("seq") <= middle)
+    for batch in (newer, older, newer):
+        rules.merge_rule_batch(batch, f"{run}/rules", f"{run}/without-key")
+    assert rows_of(rules.stored_rules(spark, f"{run}/rules").collect()) == rows_of(
+        rules.rule_table_upsert(spark, sf001).collect())
+
+
+def test_closing_balances_posted_twice_stay_once(spark, odd):
+    path = tempfile.mkdtemp(prefix="run-") + "/balances"
+    for _ in range(2):
+        balances.post_closing_balances(spark, odd, path)
+    assert rows_of(read_current(spark, path).collect()) == rows_of(balances.daily_closing_balances(spark, odd).collect())

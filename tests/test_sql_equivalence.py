@@ -40,6 +40,7 @@ CASES = [
     (profiles.accounts_without_profile, profiles.ACCOUNTS_WITHOUT_PROFILE_SQL),
     (profiles.age_band_daily_totals, profiles.AGE_BAND_DAILY_TOTALS_SQL),
     (rules.rule_table_upsert, rules.RULE_TABLE_UPSERT_SQL),
+    (rules.rule_table_upsert_incremental, rules.RULE_TABLE_UPSERT_SQL),
     (rules.rule_validity_intervals, rules.RULE_VALIDITY_INTERVALS_SQL),
     (rules.rule_broadcast_enrich, rules.RULE_BROADCAST_ENRICH_SQL),
     (rules.window_threshold_alerts, rules.WINDOW_THRESHOLD_ALERTS_SQL),
@@ -63,6 +64,7 @@ CASES = [
     (live.running_reduce_totals_stream, transactions.RUNNING_REDUCE_TOTALS_SQL),
     (live.previous_txn_per_account_stream, transactions.PREVIOUS_TXN_PER_ACCOUNT_SQL),
     (live.txn_first_seen_dedup_stream, transactions.TXN_FIRST_SEEN_DEDUP_SQL),
+    (live.txn_dedup_recent_stream, transactions.TXN_DEDUP_RECENT_SQL),
     (live.line_dedup_merge_stream, lines.LINE_DEDUP_MERGE_SQL),
 ]
 
