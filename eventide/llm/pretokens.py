@@ -36,7 +36,7 @@ class Encoder:
         return {"encode": self.encode, "known": {}}
 
     def _ids(self, stretches: list[str]) -> list[bytes]:
-        found = [self.known.get(s) for s in stretches]
+        found = list(map(self.known.get, stretches))
         new = [i for i, x in enumerate(found) if x is None]
         for i, ids in zip(new, self.encode([stretches[i] for i in new]) if new else []):
             found[i] = ids
@@ -54,7 +54,7 @@ class Encoder:
                          pc.replace_substring(texts, pattern=" ", replacement=mark + " "))
         lists = pc.split_pattern(cut, mark)
         distinct = lists.flatten().dictionary_encode()
-        found = self._ids(distinct.dictionary.to_pylist())
+        found = self._ids(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         flat = np.frombuffer(b"".join(found), dtype="<u4")
         codes = distinct.indices.to_numpy(zero_copy_only=False)

@@ -55,7 +55,7 @@ class Tokenized:
             self.sizes[list(pieces.values())] = [len(piece) for piece in pieces]  # a character stands for a byte
         found: list[bytes] = [b""] * len(stretches)
         # A space before a visible character begins a token, whatever stands before it.
-        spaced = [i for i, s in enumerate(stretches) if s[:1] == " " and not s[1:2].isspace() and len(s) > 1]
+        spaced = [i for i, s in enumerate(stretches) if s[:1] == " " and len(s) > 1 and not s[1].isspace()]
         joined = set(spaced)
         alone = [i for i in range(len(stretches)) if i not in joined]
         for start in range(0, len(spaced), JOINED):

@@ -45,9 +45,9 @@ class WaveletMatrix:
             plane = np.zeros((len(ids) + 63) // 64 * 8, dtype=np.uint8)
             plane[:len(packed)] = packed
             pressed = pa.compress(plane.tobytes(), codec="zstd", asbytes=True) if len(plane) else b""
-            zeros = rest[~bits]
+            zeros = rest.take(np.flatnonzero(~bits))
             out += [struct.pack(_LEVEL, len(zeros), len(pressed)), pressed]
-            rest = np.concatenate((zeros, rest[bits]))
+            rest = np.concatenate((zeros, rest.take(np.flatnonzero(bits))))
         return b"".join(out)
 
     def _bits(self, level: int) -> np.ndarray:
@@ -58,8 +58,8 @@ class WaveletMatrix:
         rest = np.zeros(self.size, dtype=np.uint32)
         for k in range(len(self.planes) - 1, -1, -1):
             bits, before = self._bits(k), np.empty_like(rest)
-            before[~bits] = rest[:self.zeros[k]]
-            before[bits] = rest[self.zeros[k]:] | np.uint32(1 << (len(self.planes) - 1 - k))
+            before[np.flatnonzero(~bits)] = rest[:self.zeros[k]]
+            before[np.flatnonzero(bits)] = rest[self.zeros[k]:] | np.uint32(1 << (len(self.planes) - 1 - k))
             rest = before
         return rest
 
