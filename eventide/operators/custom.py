@@ -5,6 +5,7 @@ built-in operators (:mod:`eventide.operators.keyed`, :mod:`eventide.operators.wi
 associative fold, an aggregate or a row filter; they stay in the JVM and split hot keys.
 
 - :func:`map_rows`: a row-wise map over batches, with optional per-task setup (a model, a lookup file).
+- :func:`running_apply`: a running fold by any associative function; hot keys are split.
 - :func:`keyed_apply`: a function over each key's rows in order (per-key state in batch form).
 - :func:`window_apply`: a function over each (key, window)'s rows, returning zero or more rows.
 
@@ -16,10 +17,17 @@ from __future__ import annotations
 
 from typing import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from eventide.functions.time import with_window
+from eventide.operators.scan import RANGE_COL, split_hot_keys
+
+# Joins an earlier and a later state: two equally long NumPy arrays to a third.
+Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame, object], pd.DataFrame], schema: str,
@@ -34,6 +42,72 @@ def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame, object], pd.DataFrame],
     return df.mapInPandas(run, schema=schema)
 
 
+def _folded(df: DataFrame, combine: Combine, groups: Sequence[str], order: str, column: str) -> DataFrame:
+    """``df`` with ``column`` replaced by its fold over the group's rows up to this one."""
+    in_group = Window.partitionBy(*groups).orderBy(order)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            at = batch.schema.get_field_index(column)
+            values = batch.column(at).to_numpy(zero_copy_only=False).copy()
+            earlier = batch.column("_scan_row").to_numpy() - 1
+            here = np.minimum(earlier, np.arange(len(values)))  # earlier rows of the group in this batch
+            step = 1
+            while step <= here.max():  # each state covers twice as many rows after each step
+                later = np.flatnonzero(here >= step)
+                values[later] = combine(values[later - step], values[later])
+                step *= 2
+            open_rows = np.flatnonzero(earlier > here)  # of a group that began in an earlier batch
+            if len(open_rows):
+                values[open_rows] = combine(np.repeat(held, len(open_rows)), values[open_rows])
+            held = values[-1:].copy()
+            yield batch.set_column(at, batch.schema.field(at), pa.array(values, batch.schema.field(at).type))
+
+    numbered = df.withColumn("_scan_row", F.row_number().over(in_group))
+    return numbered.mapInArrow(run, numbered.schema).drop("_scan_row")
+
+
+def _joined(df: DataFrame, combine: Combine, earlier: str, column: str) -> DataFrame:
+    """``df`` with ``column`` joined to the state ``earlier`` where there is one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index(column)
+            values = batch.column(at).to_numpy(zero_copy_only=False).copy()
+            carried = batch.column(earlier)
+            rows = np.flatnonzero(carried.is_valid().to_numpy(zero_copy_only=False))
+            if len(rows):
+                values[rows] = combine(carried.drop_null().to_numpy(zero_copy_only=False), values[rows])
+            yield batch.set_column(at, batch.schema.field(at), pa.array(values, batch.schema.field(at).type))
+
+    return df.mapInArrow(run, df.schema)
+
+
+def running_apply(df: DataFrame, combine: Combine, *, keys: Sequence[str], value: str, order: str = "seq",
+                  out: str = "folded", rows_per_range: int | None = None, min_ranges: int = 1) -> DataFrame:
+    """Add ``out``: each key's values up to this row, in ``order``, joined by ``combine``.
+
+    ``combine(earlier, later)`` takes two equally long NumPy arrays, such as ``numpy.maximum``, and must be
+    associative; it need not be commutative. ``out`` has the type of ``value``. Rows with a null ``value`` must be
+    removed first, and ``order`` must be unique per key. Tasks hold one Arrow batch and one state at a time. A key
+    with more rows than a range is split, and the states of its earlier ranges are joined in afterwards.
+    """
+    base = df.withColumns({"_scan_key": F.struct(*keys), out: F.col(value)})
+    ranged, whole = split_hot_keys(base, F.col(order), rows_per_range, min_ranges)
+    within = _folded(ranged, combine, ["_scan_key", RANGE_COL], order, out)
+    if not whole:
+        ends = (within.where("_scan_hot").groupBy("_scan_key", RANGE_COL)
+                .agg(F.max_by(out, order).alias("_scan_state")))
+        before = Window.partitionBy("_scan_key").orderBy(RANGE_COL)
+        carried = (_folded(ends, combine, ["_scan_key"], RANGE_COL, "_scan_state")
+                   .withColumn("_scan_state", F.lag("_scan_state").over(before)))
+        within = _joined(within.join(carried, ["_scan_key", RANGE_COL], "left"), combine, "_scan_state", out)
+    return within.select(*[c for c in df.columns if c != out], out)
+
+
 def keyed_apply(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], *, keys: Sequence[str], order: str,
                 schema: str) -> DataFrame:
     """Call ``fn`` once per key with that key's rows sorted by ``order``; it returns the rows to emit."""

@@ -138,8 +138,8 @@ def hot_keys(df: DataFrame, key_col: str, rows_per_range: int) -> DataFrame | No
     return spark.createDataFrame(rows, counted.select(key_col).schema) if rows else None
 
 
-def _split_hot_keys(base: DataFrame, order: Column, rows_per_range: int | None, min_ranges: int
-                    ) -> tuple[DataFrame, bool]:
+def split_hot_keys(base: DataFrame, order: Column, rows_per_range: int | None, min_ranges: int
+                   ) -> tuple[DataFrame, bool]:
     """Range-split only the keys too big for one task; every other key is one group (range 0).
 
     Adds ``_scan_hot``, true for the split keys: only their groups can have earlier ranges to carry in.
@@ -233,7 +233,7 @@ def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column]
     if RANGE_COL in base.columns:
         single_range = False
     elif keys:
-        base, single_range = _split_hot_keys(base, order_cols[0], rows_per_range, min_ranges)
+        base, single_range = split_hot_keys(base, order_cols[0], rows_per_range, min_ranges)
     else:
         source = base if ranges_from is None else ranges_from
         splits = order_splits(source, order_cols[0], rows_per_range=rows_per_range, min_ranges=min_ranges)

@@ -6,7 +6,7 @@ key never ships its rows, only one partial row per input partition.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,13 +64,13 @@ def window_median(df: DataFrame, *, keys: Sequence[str], time_ms: str, size_ms:
 
 
 def rows_at_window_extreme(df: DataFrame, *, keys: Sequence[str], time_ms: str, size_ms: int, offset_ms: int = 0,
-                           value: str = "amount", largest: bool = True) -> DataFrame:
-    """Every row whose ``value`` equals its window's maximum (or minimum); ties are all kept.
+                           value: str = "amount", pick: Callable[[str], Column] = F.max) -> DataFrame:
+    """Every row whose ``value`` equals what ``pick`` returns for its window; ties are all kept.
 
-    The per-window extreme is a map-side-combined aggregate; rows are matched back with an equi-join that includes
-    the value itself, so a hot key's rows spread over the join by value instead of landing in one task.
+    ``pick`` is any aggregate function of a column: ``F.max``, ``F.min``, ``F.mode`` or the caller's own. The
+    aggregate runs once per window; rows are matched back with an equi-join that includes the value itself, so a hot
+    key's rows spread over the join by value instead of landing in one task.
     """
     windowed = with_window(df, time_ms, size_ms, offset_ms)
-    agg = F.max(value) if largest else F.min(value)
-    extremes = windowed.groupBy(*keys, "window_start").agg(agg.alias(value))
-    return windowed.join(extremes, on=[*keys, "window_start", value], how="left_semi")
+    picked = windowed.groupBy(*keys, "window_start").agg(pick(value).alias(value))
+    return windowed.join(picked, on=[*keys, "window_start", value], how="left_semi")

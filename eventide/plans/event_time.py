@@ -6,7 +6,9 @@ all earlier rows (any account) minus the delay, and a row whose window already e
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import SECOND_MS, window_start
@@ -272,10 +274,14 @@ FROM txn_events WHERE account_key IS NOT NULL GROUP BY 1, 2
 """
 
 
-def window_largest_txn(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per account and UTC+8 day, every transaction at the day's largest amount (ties kept)."""
+def window_largest_txn(spark: SparkSession, base_dir: str, pick: Callable[[str], Column] = F.max) -> DataFrame:
+    """Per account and UTC+8 day, every transaction at the day's largest amount (ties kept).
+
+    ``pick`` may be another aggregate function, such as ``F.min`` or ``F.mode``, that names the day's amount.
+    """
     rows = keyed(transactions(spark, base_dir)).where(F.col("amount").isNotNull())
-    out = rows_at_window_extreme(rows, keys=["account_key"], time_ms="event_ms", value="amount", **LOCAL_DAY)
+    out = rows_at_window_extreme(rows, keys=["account_key"], time_ms="event_ms", value="amount", pick=pick,
+                                 **LOCAL_DAY)
     return out.select("seq", "account_key", "window_start", "amount")
 
 

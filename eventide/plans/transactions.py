@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.text import tuple_line
 from eventide.functions.time import DAY_MS, HOUR_MS, window_start
+from eventide.operators.custom import Combine, running_apply
 from eventide.operators.keyed import Fold, first_per_key, previous_row, running_fold, running_reduce
 from eventide.operators.quarantine import with_reason
 from eventide.operators.scan import Running, running
@@ -57,10 +58,16 @@ FROM txn_events WHERE account_key IS NOT NULL AND amount IS NOT NULL
 """
 
 
-def keyed_running_max(spark: SparkSession, base_dir: str, fold: Fold | None = None) -> DataFrame:
-    """Largest single amount so far per account, from a caller-supplied keyed fold (default: max of amount)."""
-    fold = fold or Fold.max("amount")
-    out = running_fold(_amount_rows(spark, base_dir), fold, keys=["account_key"], out="running_max")
+def keyed_running_max(spark: SparkSession, base_dir: str, fold: Fold | Combine | None = None) -> DataFrame:
+    """Largest single amount so far per account, or what the caller's ``fold`` makes of the amounts so far.
+
+    ``fold`` is a built-in :class:`Fold` or any associative function of two NumPy arrays.
+    """
+    fold, rows = fold or Fold.max("amount"), _amount_rows(spark, base_dir)
+    if isinstance(fold, Fold):
+        out = running_fold(rows, fold, keys=["account_key"], out="running_max")
+    else:
+        out = running_apply(rows, fold, keys=["account_key"], value="amount", out="running_max")
     return out.select("seq", "account_key", F.col("running_max").cast("int").alias("running_max"))
 
 

@@ -2,11 +2,13 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators.custom import keyed_apply, map_rows, window_apply
+from eventide.operators.custom import keyed_apply, map_rows, running_apply, window_apply
 from eventide.operators.keyed import Fold, running_fold
 from eventide.operators.windows import rows_at_window_extreme
+from eventide.plans import event_time, transactions
 from eventide.plans.common import LOCAL_DAY
 from tests.helpers import rows_of
 
@@ -49,3 +51,35 @@ def test_row_map_with_task_setup(spark):
 
     out = map_rows(df, label, "id long, text string", setup=lambda: {"p": "name:"})
     assert sorted(tuple(r) for r in out.collect()) == [(1, "name:ss"), (2, "name:null")]
+
+
+@pytest.mark.parametrize("rows_per_range", [None, 50])
+def test_running_apply_keeps_order_across_batches_and_ranges(spark, rows_per_range):
+    # One key holds a third of the rows, others one or a few; joining texts depends on their order.
+    made = [(i, "hot" if i % 3 == 0 else None if i % 50 == 1 else f"k{i * i % 97}", chr(97 + i % 26)) for i in range(600)]
+    df = spark.createDataFrame(made, "seq long, k string, v string").repartition(5)
+    expected, state = set(), {}
+    for seq, k, v in made:
+        state[k] = state.get(k, "") + v
+        expected.add((seq, k, v, state[k]))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = running_apply(df, lambda a, b: a + b, keys=["k"], value="v", rows_per_range=rows_per_range).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(got) == len(made) and {tuple(r) for r in got} == expected
+
+
+def test_running_apply_of_an_empty_table(spark):
+    df = spark.createDataFrame([], "seq long, k string, v int")
+    assert running_apply(df, np.maximum, keys=["k"], value="v").collect() == []
+
+
+def test_queries_take_the_callers_functions(spark, sf001):
+    builtin = transactions.keyed_running_max(spark, sf001)
+    assert rows_of(transactions.keyed_running_max(spark, sf001, np.maximum).collect()) == rows_of(builtin.collect())
+    rows = _txn(spark, sf001)
+    smallest = window_apply(rows, lambda g: g[g.amount == g.amount.min()][["seq", "amount"]], keys=["account_key"],
+                            time_ms="event_ms", schema="seq long, amount int", **LOCAL_DAY)
+    picked = event_time.window_largest_txn(spark, sf001, F.min).select("seq", "amount")
+    assert rows_of(picked.collect()) == rows_of(smallest.collect())

@@ -65,11 +65,11 @@ def test_ranges_are_balanced_and_keep_ties_together(spark):
 
 
 def test_only_hot_keys_are_split(spark):
-    from eventide.operators.scan import _split_hot_keys
+    from eventide.operators.scan import split_hot_keys
 
     data = [(i, "hot" if i % 3 else f"k{i % 50}", i % 17) for i in range(3000)]
     df = spark.createDataFrame(data, "seq long, k string, v int").withColumn("_scan_key", F.struct("k"))
-    ranged, single = _split_hot_keys(df, F.col("seq"), 400, 1)
+    ranged, single = split_hot_keys(df, F.col("seq"), 400, 1)
     assert not single
     per_key = {r.k: r.n for r in ranged.groupBy("k").agg(F.countDistinct("_range").alias("n")).collect()}
     assert per_key["hot"] > 1 and all(n == 1 for k, n in per_key.items() if k != "hot")
