@@ -100,7 +100,7 @@ def product_poll_packed(spark: SparkSession, base_dir: str, n_polls: int = DEFAU
 def change_feed(previous: DataFrame | None, current: DataFrame, key: str = "id") -> DataFrame:
     """Rows inserted, changed or deleted between two snapshots: ``op`` plus the row (the old one for deletes).
 
-    Rows are compared by a content hash of all columns, so the full outer join moves one hash per row.
+    Rows are compared by a content hash of all columns, which are joined whole.
     """
     cols = current.columns
     cur = current.withColumn("_h", content_hex_id(cols))
@@ -116,15 +116,44 @@ def change_feed(previous: DataFrame | None, current: DataFrame, key: str = "id")
                            for c in cols], "op")
 
 
-def product_poll_change_feed(spark: SparkSession, base_dir: str, n_polls: int = DEFAULT_POLLS) -> DataFrame:
-    """Changes between consecutive polls: the first poll inserts every row, later polls only what changed."""
-    parts = []
-    previous = None
-    for i in range(n_polls):
-        current = products(spark, base_dir)
-        parts.append(change_feed(previous, current).withColumn("poll_id", F.lit(i).cast("long")))
-        previous = current
-    return reduce(DataFrame.unionByName, parts).select("poll_id", "op", *PRODUCT_COLUMNS)
+def _landed_polls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the landed polls, copies removed, each beside the polls ``before`` and ``after`` its own."""
+    polled = read_table(spark, base_dir, "product_polls").select("poll_id", *PRODUCT_COLUMNS)
+    in_turn = Window.orderBy("poll_id")  # one row for each poll
+    turns = polled.select("poll_id").distinct().select(
+        "poll_id", F.lag("poll_id").over(in_turn).alias("before"), F.lead("poll_id").over(in_turn).alias("after"))
+    return polled.dropDuplicates(["poll_id", "id"]).join(turns, "poll_id")
+
+
+def product_poll_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What changed from each landed poll to the next: ``op`` is insert, update or delete.
+
+    The first poll inserts every row. A deleted row has the content that it had last. Each product is compared with
+    itself in the neighbouring polls, so all polls take one shuffle together.
+    """
+    by_product = Window.partitionBy("id").orderBy("poll_id")  # at most one row for each poll
+    there_before = F.coalesce(F.lag("poll_id").over(by_product) == F.col("before"), F.lit(False))
+    same = (F.lag("name").over(by_product).eqNullSafe(F.col("name"))
+            & F.lag("price").over(by_product).eqNullSafe(F.col("price")))
+    gone_after = F.col("after").isNotNull() & ~F.lead("poll_id").over(by_product).eqNullSafe(F.col("after"))
+    rows = _landed_polls(spark, base_dir).select(*PRODUCT_COLUMNS, F.array(
+        F.struct(F.col("poll_id"), F.when(~there_before, "insert").when(~same, "update").alias("op")),
+        F.struct(F.col("after").alias("poll_id"), F.when(gone_after, "delete").alias("op"))).alias("changes"))
+    return rows.select(*PRODUCT_COLUMNS, F.inline("changes")).where(F.col("op").isNotNull()).select(
+        "poll_id", "op", *PRODUCT_COLUMNS)
+
+
+PRODUCT_POLL_CHANGE_FEED_SQL = """
+WITH p AS (SELECT DISTINCT ON (poll_id, id) poll_id, id, name, price FROM product_polls),
+o AS (SELECT poll_id, lag(poll_id) OVER (ORDER BY poll_id) AS before FROM (SELECT DISTINCT poll_id FROM product_polls)),
+c AS (SELECT p.*, before FROM p JOIN o USING (poll_id)),
+b AS (SELECT o.poll_id, p.id, p.name, p.price FROM o JOIN p ON p.poll_id = o.before)
+SELECT c.poll_id, CASE WHEN b.id IS NULL THEN 'insert' ELSE 'update' END AS op, c.id, c.name, c.price
+FROM c LEFT JOIN b ON b.poll_id = c.poll_id AND b.id = c.id
+WHERE b.id IS NULL OR b.name IS DISTINCT FROM c.name OR b.price IS DISTINCT FROM c.price
+UNION ALL
+SELECT b.poll_id, 'delete', b.id, b.name, b.price FROM b ANTI JOIN c ON b.poll_id = c.poll_id AND b.id = c.id
+"""
 
 
 def products_partitioned_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,16 +186,11 @@ def product_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
     ``end_poll`` is the first poll without the version, or null if it still holds. A product that vanishes and returns
     starts a new version.
     """
-    polled = read_table(spark, base_dir, "product_polls").select("poll_id", *PRODUCT_COLUMNS)
-    in_turn = Window.orderBy("poll_id")  # one row for each poll
-    turns = polled.select("poll_id").distinct().select(
-        "poll_id", F.lag("poll_id").over(in_turn).alias("before"), F.lead("poll_id").over(in_turn).alias("after"))
     by_product = Window.partitionBy("id").orderBy("poll_id")  # at most one row for each poll
     unchanged = ((F.lag("poll_id").over(by_product) == F.col("before"))
                  & F.lag("name").over(by_product).eqNullSafe(F.col("name"))
                  & F.lag("price").over(by_product).eqNullSafe(F.col("price")))
-    rows = polled.dropDuplicates(["poll_id", "id"]).join(turns, "poll_id").withColumn(
-        "changed", F.when(unchanged, 0).otherwise(1))
+    rows = _landed_polls(spark, base_dir).withColumn("changed", F.when(unchanged, 0).otherwise(1))
     runs = rows.withColumn("version", F.sum("changed").over(by_product))
     return runs.groupBy("id", "version").agg(
         F.min("poll_id").alias("first_poll"), F.max_by("after", "poll_id").alias("end_poll"),

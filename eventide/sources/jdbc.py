@@ -79,7 +79,7 @@ def encode_result(df: DataFrame) -> DataFrame:
 def append(df: DataFrame, conn: Connection, table: str, *, batch_size: int = 1_000,
            max_connections: int | None = None) -> None:
     """Plain INSERT of every row (no upsert); ``max_connections`` caps concurrent writers."""
-    out = df.coalesce(max_connections) if max_connections else df
+    out = df.repartition(max_connections) if max_connections else df  # the work before keeps all its tasks
     (out.write.format("jdbc").options(**conn.options()).option("dbtable", table)
      .option("batchsize", str(batch_size)).mode("append").save())
 

@@ -256,8 +256,24 @@ def test_polls(spark, sf001):
     snap = {(r.bucket, r.packed) for r in products.product_snapshot_pack(spark, sf001).collect()}
     for p in range(3):
         assert {(r.bucket, r.packed) for r in packed if r.poll_id == p} == snap
-    feed = products.product_poll_change_feed(spark, sf001).collect()
-    assert all(r.poll_id == 0 and r.op == "insert" for r in feed) and len(feed) == len(enc)
+
+
+def test_changes_rebuild_every_poll(spark, sf001):
+    polls, changes, held = {}, {}, {}
+    for r in spark.read.parquet(f"{sf001}/product_polls.parquet").collect():
+        polls.setdefault(r.poll_id, {})[r.id] = (r.name, r.price)
+    for r in products.product_poll_change_feed(spark, sf001).collect():
+        changes.setdefault(r.poll_id, []).append(r)
+    assert {r.op for rows in changes.values() for r in rows} == {"insert", "update", "delete"}
+    for poll in sorted(polls):
+        for r in changes.get(poll, []):
+            assert (r.id in held) == (r.op != "insert")
+            if r.op == "delete":
+                assert held.pop(r.id) == (r.name, r.price)
+            else:
+                assert held.get(r.id) != (r.name, r.price)
+                held[r.id] = (r.name, r.price)
+        assert held == polls[poll]
 
 
 def test_change_feed_detects_each_kind(spark):

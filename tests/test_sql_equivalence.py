@@ -56,6 +56,7 @@ CASES = [
     (products.product_row_encode, products.PRODUCT_ROW_ENCODE_SQL),
     (products.product_snapshot_pack, products.PRODUCT_SNAPSHOT_PACK_SQL),
     (products.product_version_history, products.PRODUCT_VERSION_HISTORY_SQL),
+    (products.product_poll_change_feed, products.PRODUCT_POLL_CHANGE_FEED_SQL),
     (products.products_partitioned_scan, products.PRODUCTS_PARTITIONED_SCAN_SQL),
     (products.sql_select_rows, products.SQL_SELECT_ROWS_SQL),
     (shared.events_daily_totals_after_first, shared.EVENTS_DAILY_TOTALS_AFTER_FIRST_SQL),
