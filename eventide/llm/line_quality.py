@@ -3,9 +3,8 @@
 A line is normalised and hashed, and the distinct documents of its host that hold it are counted. Lines above the
 limit are boilerplate. They are removed, and a document of which almost nothing is left is rejected.
 
-Copies of one document must not make its own lines look like boilerplate. A document therefore counts once for all
-others that hold the line in the same company: for each line, a document is known by the smallest hash among its
-other lines.
+Copies of one document must not make its own lines look like boilerplate. Documents with the same set of lines
+therefore count as one.
 
 Everything here is a DataFrame expression; no Python runs on the executors.
 """
@@ -57,29 +56,30 @@ def line_hashes(text: Column, host: Column) -> Column:
 
 
 def document_lines(docs: DataFrame, host: str) -> DataFrame:
-    """(doc_id, host, line, chars, company): a row for each line with words, kept on shared storage."""
+    """(doc_id, host, line, chars, content): a row for each line with words, kept on shared storage.
+
+    ``content`` is a hash of the document's whole set of lines, and so the same for copies.
+    """
     text, hosts = F.coalesce(F.col("text").cast("string"), F.lit("")), F.col(host).cast("string")
     chars = F.transform(F.split(text, "\n"), F.length)
     lines = F.arrays_zip(line_hashes(text, hosts).alias("line"), chars.alias("chars"))
     found = docs.select("doc_id", hosts.alias("host"), lines.alias("lines"))
-    least = F.slice(F.array_sort(F.array_distinct(F.array_compact("lines.line"))), 1, 2)
+    content = F.xxhash64(F.array_sort(F.array_distinct(F.array_compact("lines.line"))))
     # An outer explode: a plain one would compute the lines once more to look for empty arrays first.
-    rows = (found.select("doc_id", "host", "lines", least.alias("least"))
-            .select("doc_id", "host", "least", F.explode_outer("lines").alias("x"))
+    rows = (found.select("doc_id", "host", "lines", content.alias("content"))
+            .select("doc_id", "host", "content", F.explode_outer("lines").alias("x"))
             .where("x.line is not null"))
-    company = F.when(F.col("x.line") == F.get("least", F.lit(0)), F.get("least", F.lit(1))).otherwise(
-        F.get("least", F.lit(0)))
-    return saved(rows.select("doc_id", "host", "x.line", "x.chars", company.alias("company")), "lines")
+    return saved(rows.select("doc_id", "host", "x.line", "x.chars", "content"), "lines")
 
 
 def common_lines(lines: DataFrame, docs: DataFrame, *, host: str, max_percent: float, min_documents: int
                  ) -> DataFrame:
     """(line): hashes of lines in over ``max_percent`` of a host's documents, and in ``min_documents`` at least.
 
-    Documents in which the line has the same company count once.
+    Documents with the same set of lines count once.
     """
     hosts = docs.groupBy(F.col(host).cast("string").alias("of")).agg(F.count("*").alias("all"))
-    counts = (lines.groupBy("host", "line", "company").agg(F.lit(1)).groupBy("host", "line")
+    counts = (lines.groupBy("host", "line", "content").agg(F.lit(1)).groupBy("host", "line")
               .agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents))
     return (counts.join(hosts, F.col("host").eqNullSafe(F.col("of")))
             .where(100 * F.col("documents") > max_percent * F.col("all")).select("line"))

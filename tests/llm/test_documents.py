@@ -46,6 +46,15 @@ def test_lines_of_many_documents_go_and_their_documents_stay(spark, corpus, noth
     assert judged(nothing).count() == 0 and cleaned(nothing).count() == 0
 
 
+def test_template_lines_go_whatever_they_stand_with(spark):
+    # Made-up pages: 20 lines are on each of them, and one is its own.
+    template = [f"Menu entry {chr(97 + k)} of the site" for k in range(20)]
+    own = [" ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + k)}" for k in range(25)) for i in range(60)]
+    docs = spark.createDataFrame([(i, "\n".join([*template, x]), f"h{i % 3}") for i, x in enumerate(own)],
+                                 "doc_id long, text string, source string")
+    assert {r["doc_id"]: r["text"] for r in cleaned(docs).collect()} == dict(enumerate(own))
+
+
 def test_personal_data_found_and_replaced(spark, corpus, nothing):
     # The numbers, addresses and credentials are made up for the test.
     texts = ["call +1 (269) 555-3296 4524132264652876 now", "password=4e95835415d967660e1a and 1234567890123456",
