@@ -72,13 +72,14 @@ def document_lines(docs: DataFrame, host: str) -> DataFrame:
     return saved(rows.select("doc_id", "host", "x.line", "x.chars", "content"), "lines")
 
 
-def common_lines(lines: DataFrame, docs: DataFrame, *, host: str, max_percent: float, min_documents: int
-                 ) -> DataFrame:
+def common_lines(lines: DataFrame, *, max_percent: float, min_documents: int) -> DataFrame:
     """(line): hashes of lines in over ``max_percent`` of a host's documents, and in ``min_documents`` at least.
 
-    Documents with the same set of lines count once.
+    Documents with the same set of lines count once, among those with the line and in the host alike. Documents
+    without words don't count.
     """
-    hosts = docs.groupBy(F.col(host).cast("string").alias("of")).agg(F.count("*").alias("all"))
+    hosts = (lines.groupBy("host", "content").agg(F.lit(1)).groupBy(F.col("host").alias("of"))
+             .agg(F.count("*").alias("all")))
     counts = (lines.groupBy("host", "line", "content").agg(F.lit(1)).groupBy("host", "line")
               .agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents))
     return (counts.join(hosts, F.col("host").eqNullSafe(F.col("of")))
@@ -88,7 +89,7 @@ def common_lines(lines: DataFrame, docs: DataFrame, *, host: str, max_percent: f
 def _losses(docs: DataFrame, host: str, max_percent: float, min_documents: int) -> DataFrame:
     """(doc_id, _lines, _lost, _chars) of documents with common lines: their number, hashes and characters."""
     lines = document_lines(docs, host)
-    common = common_lines(lines, docs, host=host, max_percent=max_percent, min_documents=min_documents)
+    common = common_lines(lines, max_percent=max_percent, min_documents=min_documents)
     return lines.join(common, "line").groupBy("doc_id").agg(
         F.count("*").alias("_lines"), F.collect_set("line").alias("_lost"), F.sum("chars").alias("_chars"))
 

@@ -55,6 +55,16 @@ def test_template_lines_go_whatever_they_stand_with(spark):
     assert {r["doc_id"]: r["text"] for r in cleaned(docs).collect()} == dict(enumerate(own))
 
 
+def test_copies_do_not_raise_the_limit_for_others(spark):
+    # Made-up documents: 12 of 60 share a footer, beside 1,000 copies of another text.
+    own = [" ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + k)}" for k in range(25)) for i in range(61)]
+    rows = [(i, own[i] + "\nPrinted on both sides" * (i < 12), "h") for i in range(60)]
+    rows += [(100 + i, own[60], "h") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = {r["doc_id"]: r["text"] for r in cleaned(docs).collect()}
+    assert left == {i: own[min(i, 60)] for i, _, _ in rows}
+
+
 def test_personal_data_found_and_replaced(spark, corpus, nothing):
     # The numbers, addresses and credentials are made up for the test.
     texts = ["call +1 (269) 555-3296 4524132264652876 now", "password=4e95835415d967660e1a and 1234567890123456",
