@@ -1,7 +1,7 @@
 """Quality rules over words and lines, with lines that recur across the documents of a host taken out.
 
 A line is normalised and hashed, and the distinct documents of its host that hold it are counted. Lines above the
-limit are boilerplate. They are removed, and a document of which almost nothing is left is rejected.
+limit are boilerplate. They are removed, and a document of which almost nothing or too few words are left is rejected.
 
 Copies of one document must not make its own lines look like boilerplate. Documents with the same set of lines
 therefore count as one.
@@ -56,20 +56,21 @@ def line_hashes(text: Column, host: Column) -> Column:
 
 
 def document_lines(docs: DataFrame, host: str) -> DataFrame:
-    """(doc_id, host, line, chars, content): a row for each line with words, kept on shared storage.
+    """(doc_id, host, line, chars, words, content): a row for each line with words, kept on shared storage.
 
     ``content`` is a hash of the document's whole set of lines, and so the same for copies.
     """
     text, hosts = F.coalesce(F.col("text").cast("string"), F.lit("")), F.col(host).cast("string")
-    chars = F.transform(F.split(text, "\n"), F.length)
-    lines = F.arrays_zip(line_hashes(text, hosts).alias("line"), chars.alias("chars"))
+    sizes = F.transform(F.split(text, "\n"), lambda line: F.struct(
+        F.length(line).alias("chars"), F.size(words_of(line)).alias("words")))
+    lines = F.arrays_zip(line_hashes(text, hosts).alias("line"), sizes.alias("sizes"))
     found = docs.select("doc_id", hosts.alias("host"), lines.alias("lines"))
     content = F.xxhash64(F.array_sort(F.array_distinct(F.array_compact("lines.line"))))
     # An outer explode: a plain one would compute the lines once more to look for empty arrays first.
     rows = (found.select("doc_id", "host", "lines", content.alias("content"))
             .select("doc_id", "host", "content", F.explode_outer("lines").alias("x"))
             .where("x.line is not null"))
-    return saved(rows.select("doc_id", "host", "x.line", "x.chars", "content"), "lines")
+    return saved(rows.select("doc_id", "host", "x.line", "x.sizes.chars", "x.sizes.words", "content"), "lines")
 
 
 def common_lines(lines: DataFrame, *, max_percent: float, min_documents: int) -> DataFrame:
@@ -87,11 +88,19 @@ def common_lines(lines: DataFrame, *, max_percent: float, min_documents: int) ->
 
 
 def _losses(docs: DataFrame, host: str, max_percent: float, min_documents: int) -> DataFrame:
-    """(doc_id, _lines, _lost, _chars) of documents with common lines: their number, hashes and characters."""
+    """(doc_id, _lines, _lost, _chars, _words) of documents with common lines: their number, hashes, characters and
+    words."""
     lines = document_lines(docs, host)
     common = common_lines(lines, max_percent=max_percent, min_documents=min_documents)
     return lines.join(common, "line").groupBy("doc_id").agg(
-        F.count("*").alias("_lines"), F.collect_set("line").alias("_lost"), F.sum("chars").alias("_chars"))
+        F.count("*").alias("_lines"), F.collect_set("line").alias("_lost"), F.sum("chars").alias("_chars"),
+        F.sum("words").alias("_words"))
+
+
+def _enough_left(chars: Column, words: Column, min_left_percent: int) -> Column:
+    """Whether enough of a text's ``chars`` and ``words`` is outside its common lines."""
+    return ((100 * (chars - F.coalesce("_chars", F.lit(0))) >= min_left_percent * chars)
+            & (words - F.coalesce("_words", F.lit(0)) >= MIN_WORDS))
 
 
 def judged(docs: DataFrame, *, host: str = "source", max_percent: float = 2.0, min_documents: int = 10,
@@ -100,8 +109,8 @@ def judged(docs: DataFrame, *, host: str = "source", max_percent: float = 2.0, m
     n_common_chars, kept) for every document.
 
     ``kept`` is false if the rules on the text itself fail (:func:`text_measures`), or if under ``min_left_percent``
-    percent of the characters are outside common lines (:func:`common_lines`). Null texts have no words and aren't
-    kept; a null host is a host. doc_id must be unique; equal texts are judged alike.
+    percent of the characters or under ``MIN_WORDS`` words are outside common lines (:func:`common_lines`). Null texts
+    have no words and aren't kept; a null host is a host. doc_id must be unique; equal texts are judged alike.
     """
     lost = _losses(docs, host, max_percent, min_documents).drop("_lost")
     measures = text_measures(docs).select(
@@ -110,9 +119,8 @@ def judged(docs: DataFrame, *, host: str = "source", max_percent: float = 2.0, m
     return (measures.join(lost, "doc_id", "left")
             .withColumns({"n_common_lines": F.coalesce("_lines", F.lit(0)),
                           "n_common_chars": F.coalesce("_chars", F.lit(0))})
-            .withColumn("kept", ~F.col("base_failed") & (100 * (F.col("_all") - F.col("n_common_chars"))
-                                                         >= min_left_percent * F.col("_all")))
-            .drop("_all", "_lines", "_chars"))
+            .withColumn("kept", ~F.col("base_failed") & _enough_left(F.col("_all"), F.col("n_words"), min_left_percent))
+            .drop("_all", "_lines", "_chars", "_words"))
 
 
 def cleaned(docs: DataFrame, *, host: str = "source", max_percent: float = 2.0, min_documents: int = 10,
@@ -123,9 +131,9 @@ def cleaned(docs: DataFrame, *, host: str = "source", max_percent: float = 2.0,
     :func:`judged` for what is kept.
     """
     lost = _losses(docs, host, max_percent, min_documents).drop("_lines").withColumnRenamed("doc_id", "_id")
-    passed = text_measures(docs).where("not base_failed").select(*docs.columns)
+    passed = text_measures(docs).where("not base_failed").select(*docs.columns, F.col("n_words").alias("_all_words"))
     kept = passed.join(lost, F.col("doc_id") == F.col("_id"), "left").where(
-        100 * (F.length("text") - F.coalesce("_chars", F.lit(0))) >= min_left_percent * F.length("text"))
+        _enough_left(F.length("text"), F.col("_all_words"), min_left_percent))
     hashes = line_hashes(F.col("text"), F.col(host).cast("string"))
     left = bound(hashes, lambda h: F.filter(
         F.split("text", "\n"), lambda x, i: ~F.coalesce(F.array_contains("_lost", F.get(h, i)), F.lit(False))))

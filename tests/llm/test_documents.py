@@ -65,6 +65,17 @@ def test_copies_do_not_raise_the_limit_for_others(spark):
     assert left == {i: own[min(i, 60)] for i, _, _ in rows}
 
 
+def test_remnants_of_few_words_are_rejected(spark):
+    # Made-up documents: a footer of 20 words is on all; every second one has 3 other words, the rest 25.
+    own = [" ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + k)}" for k in range(25 if i % 2 else 3))
+           for i in range(40)]
+    footer = " ".join(f"f{chr(97 + k)}" for k in range(20))
+    docs = spark.createDataFrame([(i, f"{x}\n{footer}", "h") for i, x in enumerate(own)],
+                                 "doc_id long, text string, source string")
+    assert {r["doc_id"]: r["text"] for r in cleaned(docs).collect()} == {i: own[i] for i in range(1, 40, 2)}
+    assert {r["doc_id"] for r in judged(docs).where("kept").collect()} == set(range(1, 40, 2))
+
+
 def test_personal_data_found_and_replaced(spark, corpus, nothing):
     # The numbers, addresses and credentials are made up for the test.
     texts = ["call +1 (269) 555-3296 4524132264652876 now", "password=4e95835415d967660e1a and 1234567890123456",
