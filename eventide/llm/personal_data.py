@@ -34,14 +34,23 @@ PATTERNS = {
 }
 # What every match of a pattern holds; texts without it need no search.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-# What the labelers judge: phone numbers and cards of the usual shapes, and long strings of letters and digits.
-CANDIDATES = (r"\+[0-9]{1,3}[\x20-]?\(?[0-9]{2,4}\)?[\x20-]?[0-9]{3,4}[\x20-]?[0-9]{4}(?![0-9])"
-              r"|[0-9](?<![0-9][0-9])[0-9]{3}[\x20-]?(?:[0-9]{4}[\x20-]?){2}[0-9]{4}(?![0-9])"
-              r"|[A-Za-z0-9+/_-]{16,}+")
 # Words, in several languages, that stand before credentials, phone numbers and cards.
 GAZETTEER = ("password", "passwd", "passwort", "contraseña", "passe", "pwd", "token", "secret", "key", "apikey",
              "auth", "bearer", "phone", "tel", "telefon", "téléphone", "teléfono", "mobile", "call", "fax",
              "card", "karte", "carte", "tarjeta", "visa", "iban")
+# What the labelers judge: phone numbers and cards of the usual shapes, other groups of 7 to 15 digits, what stands after
+# a word of the gazetteer up to the next blank, closing quote, tag or assignment, and long strings of letters and digits.
+CANDIDATES = (r"\+[0-9]{1,3}[\x20-]?\(?[0-9]{2,4}\)?[\x20-]?[0-9]{3,4}[\x20-]?[0-9]{4}(?![0-9])"
+              r"|[0-9](?<![0-9][0-9])[0-9]{3}[\x20-]?(?:[0-9]{4}[\x20-]?){2}[0-9]{4}(?![0-9])"
+              r"|[0-9(](?<![\p{L}\p{N}+/_-].)(?<![0-9][.,].)(?:(?<=\()[0-9])?(?:[\x20()./-]{0,2}[0-9]){6,14}(?![\p{L}\p{N}+/_-]|[.,][0-9])"
+              r"|[^\s:=>\"'.,;()\]}](?<=[^\p{L}\p{N}_/+-].)(?<=(?<!\p{L})(?i:" + "|".join(GAZETTEER) + r")[^\p{L}\p{N}_/+-]{1,4}.)"
+              r"(?:(?![\"'](?![\p{L}\p{N}])|<[/A-Za-z]|[&,;][\"']?[\w-]++[\"']?[=:])\S)*+"
+              r"|[A-Za-z0-9+/_-]{16,}+")
+# Numbers that are dates or rows of single digits; and those that look like amounts or addresses, if nothing introduces them.
+DATES = (r"^(?:19|20)[0-9]{2}(?:[^0-9]|[01][0-9][0-3][0-9]$)|[^0-9](?:19|20)[0-9]{2}$"
+         r"|(?:^|[^0-9.])[0-9][^0-9]+[0-9](?:[^0-9.]|$)")
+AMOUNTS = r"^[0-9]{1,3}(?:[\x20.][0-9]{3})+$|^[0-9]+(?:\.[0-9]+){3}$"
+LOCAL_PHONES = r"^\([0-9]{2,5}\)|^0[0-9]+[^0-9]|^(?:1[^0-9])?[0-9]{3}[^0-9][0-9]{3}[^0-9][0-9]{4}$"
 LABELERS = ("shape", "gazetteer", "assigned", "mixture", "alone")
 CONTEXT = 24
 
@@ -49,7 +58,7 @@ CONTEXT = 24
 def located(text: Column, pattern: str) -> Column:
     """Matches of ``pattern`` from left to right: (start, end, match, before), in code points, ``end`` exclusive.
 
-    ``before`` is the end of the text between the match and the one before it.
+    ``before`` is the end of the text before the match, at most back to the start of the match before it.
     """
     empty = F.array().cast("array<struct<start:int,end:int,match:string,before:string>>")
 
@@ -61,10 +70,10 @@ def located(text: Column, pattern: str) -> Column:
             start = state["at"] + F.length(pair["gap"])
             end = start + F.length(pair["match"])
             span = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match"),
-                            F.right(pair["gap"], F.lit(CONTEXT)).alias("before"))
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+                            F.right(F.concat(state["last"], F.right(pair["gap"], F.lit(CONTEXT))), F.lit(CONTEXT)).alias("before"))
+            return F.struct(end.alias("at"), F.right(pair["match"], F.lit(CONTEXT)).alias("last"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-        return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda s: s["spans"])
+        return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), empty.alias("spans")), step, lambda s: s["spans"])
 
     return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                  lambda found: F.when(F.size(found) > 0, place(found)).otherwise(empty))
@@ -109,26 +118,37 @@ def _vote(yes: Column, no: Column) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """Candidate spans with their votes: kind, start, end, and a column of -1, 0 or 1 for each of ``LABELERS``.
+    """Candidate spans with their votes: kind, start, end, telling, and a column of -1, 0 or 1 for each of ``LABELERS``.
+
+    ``telling`` ones have a shape that is rare by chance, and teach how reliable the labelers are. Dates, amounts and
+    the words after a word of the gazetteer can outnumber all personal data, and would hide it.
 
     A text without any digit has none.
     """
     def voted(m: Column) -> Column:
-        match, before = m["match"], F.lower(m["before"])
-        number, phone = match.rlike(r"^[0-9\x20-]+$"), match.startswith("+")
+        # Punctuation after a credential isn't part of it.
+        match, before = F.rtrim(m["match"], F.lit(".,;:)]}\"'")), F.lower(m["before"])
         digits = F.length(_digits(match))
+        local = match.rlike(r"^[0-9\x20()./-]+$") & digits.between(7, 15)
+        number, phone = ~local & (F.length(match) >= 16) & match.rlike(r"^[0-9\x20-]+$"), match.startswith("+")
+        introduced = before.rlike(r"(?:^|[^\p{L}])(?:" + "|".join(GAZETTEER) + r")[^\p{L}]{1,4}$")
+        other = match.rlike(DATES) | (match.rlike(AMOUNTS) & ~introduced)
         votes = {
-            "shape": _vote(phone | F.when(number, passes_luhn(_digits(match))).otherwise(
+            "shape": _vote(phone | F.when(local, match.rlike(LOCAL_PHONES) & ~other).when(number, passes_luhn(_digits(match))).otherwise(
                 match.rlike("^(?:AKIA|ASIA)[A-Z0-9]{16}$|^[0-9a-f]{16,}$|^(?:gh[pousr]|sk|pk|xox[bp])[_-]")),
-                number | match.rlike("^[A-Za-z]?[a-z/_-]+$")),
-            "gazetteer": _vote(before.rlike(r"(?:^|[^\p{L}])(?:" + "|".join(GAZETTEER) + r")[^\p{L}]{1,4}$"), F.lit(False)),
-            "assigned": _vote(m["before"].rlike(r"[=:][\x20]?[\"']?$"), m["before"].rlike(r"[\p{L}]$")),
-            "mixture": _vote(~phone & ~number & (digits >= 2) & (digits < F.length(match)), digits == 0),
+                number | F.when(local, other).otherwise(
+                    match.rlike(r"^\p{L}?[\p{Ll}/_'’-]+[!?…]*$|^\p{Lu}{1,15}$"))),
+            "gazetteer": _vote(introduced, F.lit(False)),
+            # Amounts are seldom introduced, so a bare number needs a word or a sign before it.
+            "assigned": _vote(m["before"].rlike(r"[=:][\x20]?[\"']?$"), m["before"].rlike(r"[\p{L}]$") | (local & ~introduced)),
+            "mixture": _vote(~phone & ~number & ~local & (digits < F.length(match)) & (
+                (digits >= 2) | match.rlike(r"^(?=.*[0-9])(?=.*\p{L}).*[^\p{L}\p{N}/_+-]")), digits == 0),
             "alone": _vote(m["before"].rlike(r"(?:^|[\s\"'=:(])$"), m["before"].rlike(r"[\p{L}\p{N}/.-]$")),
         }
-        kind = F.when(phone, KINDS.index("phone")).when(number, KINDS.index("card")).otherwise(KINDS.index("secret"))
-        return F.struct(kind.alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
-                        *[v.alias(k) for k, v in votes.items()])
+        kind = F.when(phone | local, KINDS.index("phone")).when(number, KINDS.index("card")).otherwise(KINDS.index("secret"))
+        return F.struct(kind.alias("kind"), m["start"].alias("start"),
+                        (m["start"] + F.length(match)).alias("end"),
+                        (phone | (~local & match.rlike(r"^[A-Za-z0-9\x20+/_-]{16,}$"))).alias("telling"), *[v.alias(k) for k, v in votes.items()])
     # The pattern is slow to search with; most texts hold no digit, which is quick to see.
     return bound(F.when(text.rlike("[0-9]"), text).otherwise(""),
                  lambda t: F.transform(located(t, CANDIDATES), voted))
@@ -186,9 +206,9 @@ def train(votes: dict[tuple[int, ...], int], rounds: int = 400) -> list[float]:
 
 
 def fitted(docs: DataFrame) -> list[float]:
-    """The classifier's weights, from the votes on all candidates of ``docs``."""
+    """The classifier's weights, from the votes on all telling candidates of ``docs``."""
     found = docs.select(F.explode_outer(candidates(F.coalesce(F.col("text").cast("string"), F.lit("")))).alias("c"))
-    rows = found.where("c is not null").groupBy(*[F.col(f"c.{x}") for x in LABELERS]).count().collect()
+    rows = found.where("c.telling").groupBy(*[F.col(f"c.{x}") for x in LABELERS]).count().collect()
     return train({tuple(r[:-1]): r[-1] for r in rows})
 
 
@@ -196,8 +216,9 @@ def all_spans(text: Column, fixed: Column, weights: list[float]) -> Column:
     """The ``fixed`` spans and the candidates that the classifier accepts and that overlap none of them, in order."""
     def accepted(c: Column) -> Column:
         score = sum((F.lit(w) * c[x] for x, w in zip(LABELERS, weights)), F.lit(weights[-1]))
-        # Whatever else speaks for it, a card number has a right check digit.
-        sound = (c["kind"] != KINDS.index("card")) | (c["shape"] > 0)
+        # Whatever else speaks for it, a card number has a right check digit, and a date is no phone number.
+        sound = F.when(c["kind"] == KINDS.index("card"), c["shape"] > 0).otherwise(
+            (c["kind"] != KINDS.index("phone")) | (c["shape"] >= 0))
         return (score > 0) & sound & ~F.exists(fixed, lambda f: (f["start"] < c["end"]) & (c["start"] < f["end"]))
     added = F.transform(F.filter(candidates(text), accepted), lambda c: F.struct(c["kind"], c["start"], c["end"]))
     return F.sort_array(F.concat(fixed, added))

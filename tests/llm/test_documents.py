@@ -91,6 +91,18 @@ def test_personal_data_found_and_replaced(spark, corpus, nothing):
     assert redacted(corpus).columns == corpus.columns and redacted(nothing).count() == 0
 
 
+def test_local_phones_and_short_passwords_are_found(spark):
+    # The numbers and credentials are made up for the test.
+    texts = {"Tel. 030 1234567 bis 18 Uhr": "Tel. <phone> bis 18 Uhr", "or (509) 555-6973 today": "or <phone> today",
+             "password: P@ssw0rd!": "password: <secret>", 'db-user-password="hunter-2$x", ok': 'db-user-password="<secret>", ok',
+             "on 2022-07-12 about 1250000 people": None, "the key points of 12.345.678 votes": None,
+             "call +1 (269) 555-3296 now": "call <phone> now", "token = 4e95835415d967660e1a": "token = <secret>",
+             "die Donaudampfschifffahrt 1 ist": None}
+    docs = spark.createDataFrame(list(enumerate(list(texts) * 20)), "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in redacted(docs).collect()}
+    assert [clean[i] for i in range(len(texts))] == [new or old for old, new in texts.items()]
+
+
 def test_fingerprints_are_equal_for_equal_texts(corpus, nothing):
     found = with_fingerprints(corpus, {"fp": "text"}).withColumn("same", similarity("fp", "fp")).orderBy("doc_id").collect()
     assert found[0]["fp"] == found[1]["fp"] != found[2]["fp"] and found[3]["fp"] == found[4]["fp"]
