@@ -28,7 +28,11 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 # Elements that can hold blocks and so are parents; others, such as p, may be left open.
 HOLDERS = frozenset("article aside blockquote body details div dl fieldset figure footer form header html main menu nav ol "
                     "section table ul".split())
-ASIDE = frozenset("nav footer aside form menu".split())
+ASIDE = frozenset("nav footer aside menu".split())
+# Class names of boilerplate. Those of a place in the page are often part of a longer name for something else, such as
+# "section-header" or "has-sidebar", and then say little.
+PLACES = re.compile(r"(?<=[_-])(?:banner|footer|header|menu|nav\w*|notice|search|sidebar|toolbar|widget)(?![^\s_-])"
+                    r"|(?<![^\s_-])(?:banner|footer|header|menu|nav\w*|notice|search|sidebar|toolbar|widget)(?=[_-])", re.I)
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|login|menu|modal|"
     r"nav\w*|newsletter|notice|pager|pagination|popup|promo\w*|related|repl(?:y|ies)|respond|search|share|sharing|sidebar|"
@@ -36,7 +40,7 @@ ASIDE_NAMES = re.compile(
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 # The classifier: what speaks for content, and against it.
-WEIGHTS = {"constant": -0.5, "article": 5.0, "aside": -12.0, "links": -3.0, "sentence": 1.0, "length": 1.0}
+WEIGHTS = {"constant": -0.5, "article": 5.0, "aside": -12.0, "named": -8.0, "place": -2.0, "links": -3.0, "sentence": 1.0, "length": 1.0}
 # Cost of different labels for neighbours in the page, and for neighbours within one parent.
 NEXT, SIBLING = 0.3, 0.7
 
@@ -47,21 +51,35 @@ class Block:
     parent: int
     article: bool
     aside: bool
+    # What class names say, and what those say that may belong to a wrapper of the whole text.
+    names: float
+    around: float
     links: float
 
     def score(self) -> float:
         """Positive for content; what the other label costs."""
         w = WEIGHTS
-        return (w["constant"] + w["article"] * self.article + w["aside"] * self.aside + w["links"] * self.links
+        return (w["constant"] + w["article"] * self.article + w["aside"] * self.aside + self.names + self.around
+                + w["links"] * self.links
                 + w["sentence"] * self.text.endswith((".", "!", "?", "…", ":", "。")) + w["length"] * min(1, len(self.text) / 100))
 
 
+def named(names: str) -> tuple[float, float]:
+    """What the class names of an element add to the scores in it: those of boilerplate, and those of places."""
+    rest = PLACES.sub("", names)
+    return (WEIGHTS["named"] * bool(ASIDE_NAMES.search(rest)), WEIGHTS["place"] * (rest != names))
+
+
 def blocks_of(page: str) -> list[Block]:
-    """The page's blocks of text in order, white space turned into single spaces."""
+    """The page's blocks of text in order, white space turned into single spaces.
+
+    Names around an article tell it from other articles, such as comments. If they leave no article, or no text at all,
+    they belong to a wrapper of the page and don't count.
+    """
     found: list[Block] = []
     held: list[str] = []
-    # Open elements: name, number, whether within an article and within an aside.
-    stack = [("", 0, False, False)]
+    # Open elements: name, number, whether within an article and within an aside, and what names say in and around it.
+    stack = [("", 0, False, False, 0.0, 0.0)]
     number = linked = in_link = 0
 
     def close() -> None:
@@ -69,8 +87,8 @@ def blocks_of(page: str) -> list[Block]:
         if held:
             text = " ".join(html.unescape("".join(held)).split())
             if text:
-                _, parent, article, aside = stack[-1]
-                found.append(Block(text, parent, article, aside, min(1.0, linked / len(text))))
+                _, parent, article, aside, names, around = stack[-1]
+                found.append(Block(text, parent, article, aside, names, around, min(1.0, linked / len(text))))
             held.clear()
         linked = 0
 
@@ -98,14 +116,24 @@ def blocks_of(page: str) -> list[Block]:
                         break
             elif not attributes.endswith("/"):
                 number += 1
-                _, _, article, aside = stack[-1]
-                names = " ".join(x.strip("\"'") for x in _NAMES.findall(attributes)) if attributes else ""
-                aside = aside or name in ASIDE or (name == "header" and not article) or bool(
-                    names and name not in ("body", "html", "article", "main") and ASIDE_NAMES.search(names))
-                stack.append((name, number, article or name in ("article", "main"), aside))
+                _, _, article, aside, names, around = stack[-1]
+                aside = aside or name in ASIDE or (name == "header" and not article)
+                if name in ("article", "main"):
+                    if not article:
+                        names, around = 0.0, min(names, around)
+                    article = True
+                elif name not in ("body", "html"):
+                    own = " ".join(x.strip("\"'") for x in _NAMES.findall(attributes)) if attributes else ""
+                    sure, place = named(own) if own else (0.0, 0.0)
+                    names = min(names, sure, WEIGHTS["named"] * (name == "form"))
+                    around = min(around, place)
+                stack.append((name, number, article, aside, names, around))
         elif silent and silent.lower() not in ("svg", "button"):
             close()
     close()
+    if not any(b.score() > 0 for b in [b for b in found if b.article] or found):
+        for b in found:
+            b.around = 0.0
     return found
 
 

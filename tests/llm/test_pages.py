@@ -17,6 +17,18 @@ def test_main_text_of_a_page():
     assert main_text(None) == main_text("") == main_text("<p> </p>") == ""
 
 
+def test_names_of_wrappers_and_headings_do_not_empty_a_page():
+    text = "This is the first sentence of a text that is long enough to be one. And here it goes on for a while."
+    article = f'<article><header class="entry-header"><h1>A title</h1></header><p>{text}<div class="section-header"><h2>Part</h2></div><p>{text}</article>'
+    whole = f"A title\n{text}\nPart\n{text}"
+    comments = f'<div id="comments"><article class="comment-body"><p>{text}</article></div>'
+    for name in ("has-sidebar", "content-sidebar-wrap", "search", "newsletter-archive"):
+        assert main_text(f'<div class="{name}">{article}</div>') == whole
+        assert main_text(f'<div class="left-sidebar"><p>{text}</div>{article}{comments}') == whole
+    assert main_text(f'<form id="page">{article}</form>') == whole
+    assert main_text(f'<div class="has-sidebar"><p>{text}<p>{text}</div>') == f"{text}\n{text}"
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(1)
     for _ in range(40):
