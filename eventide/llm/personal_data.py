@@ -45,7 +45,9 @@ CANDIDATES = (r"\+[0-9]{1,3}[\x20-]?\(?[0-9]{2,4}\)?[\x20-]?[0-9]{3,4}[\x20-]?[0
               r"|[0-9(](?<![\p{L}\p{N}+/_-].)(?<![0-9][.,].)(?:(?<=\()[0-9])?(?:[\x20()./-]{0,2}[0-9]){6,14}(?![\p{L}\p{N}+/_-]|[.,][0-9])"
               r"|[^\s:=>\"'.,;()\]}](?<=[^\p{L}\p{N}_/+-].)(?<=(?<!\p{L})(?i:" + "|".join(GAZETTEER) + r")[^\p{L}\p{N}_/+-]{1,4}.)"
               r"(?:(?![\"'](?![\p{L}\p{N}])|<[/A-Za-z]|[&,;][\"']?[\w-]++[\"']?[=:])\S)*+"
-              r"|[A-Za-z0-9+/_-]{16,}+")
+              r"|[A-Za-z0-9+/_-](?:(?<=\G.)|(?<![A-Za-z0-9+/_-].))[A-Za-z0-9+/_-]{15,}+")
+# What every candidate holds, or has before it.
+SIGNS = (r"[0-9]|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16}|(?<!\p{L})(?i:" + "|".join(GAZETTEER) + r")[^\p{L}\p{N}_/+-]")
 # Numbers that are dates or rows of single digits; and those that look like amounts or addresses, if nothing introduces them.
 DATES = (r"^(?:19|20)[0-9]{2}(?:[^0-9]|[01][0-9][0-3][0-9]$)|[^0-9](?:19|20)[0-9]{2}$"
          r"|(?:^|[^0-9.])[0-9][^0-9]+[0-9](?:[^0-9.]|$)")
@@ -122,8 +124,6 @@ def candidates(text: Column) -> Column:
 
     ``telling`` ones have a shape that is rare by chance, and teach how reliable the labelers are. Dates, amounts and
     the words after a word of the gazetteer can outnumber all personal data, and would hide it.
-
-    A text without any digit has none.
     """
     def voted(m: Column) -> Column:
         # Punctuation after a credential isn't part of it.
@@ -149,8 +149,8 @@ def candidates(text: Column) -> Column:
         return F.struct(kind.alias("kind"), m["start"].alias("start"),
                         (m["start"] + F.length(match)).alias("end"),
                         (phone | (~local & match.rlike(r"^[A-Za-z0-9\x20+/_-]{16,}$"))).alias("telling"), *[v.alias(k) for k, v in votes.items()])
-    # The pattern is slow to search with; most texts hold no digit, which is quick to see.
-    return bound(F.when(text.rlike("[0-9]"), text).otherwise(""),
+    # The pattern is slow to search with; most texts have no sign of a candidate, which is quicker to see.
+    return bound(F.when(text.rlike(SIGNS), text).otherwise(""),
                  lambda t: F.transform(located(t, CANDIDATES), voted))
 
 

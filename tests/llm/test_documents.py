@@ -7,7 +7,7 @@ from eventide.llm.fingerprints import similarity, with_fingerprints
 from eventide.llm.line_quality import cleaned, judged
 from eventide.llm.mixing import leaf_budgets, mixed, shares
 from eventide.llm.near_duplicates import near_duplicates
-from eventide.llm.personal_data import redacted, spans_text, with_spans
+from eventide.llm.personal_data import candidates, redacted, spans_text, with_spans
 from eventide.llm.toxicity import fit, scored
 
 
@@ -103,6 +103,14 @@ def test_local_phones_and_short_passwords_are_found(spark):
     assert [clean[i] for i in range(len(texts))] == [new or old for old, new in texts.items()]
 
 
+def test_credentials_of_letters_need_no_digit_elsewhere(spark):
+    # The credentials are made up for the test.
+    texts = ["token = ghp_QwErTyUiOpAsDfGhJkLz", "token = ghp_QwErTyUiOpAsDfGhJkLz in 7", "PASSWORD: Qw$Er!", "no such word"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = docs.select(F.size(candidates(F.col("text"))).alias("n")).collect()
+    assert [r["n"] for r in found] == [1, 1, 1, 0]
+
+
 def test_fingerprints_are_equal_for_equal_texts(corpus, nothing):
     found = with_fingerprints(corpus, {"fp": "text"}).withColumn("same", similarity("fp", "fp")).orderBy("doc_id").collect()
     assert found[0]["fp"] == found[1]["fp"] != found[2]["fp"] and found[3]["fp"] == found[4]["fp"]
