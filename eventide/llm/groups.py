@@ -32,3 +32,21 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBa
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
+    """Batches sorted by ``key`` as tables of about ``rows`` rows or more, none of which ends within a run of equal keys."""
+    held: list[pa.RecordBatch] = []
+    for batch in slices(batches, rows):
+        if held and sum(b.num_rows for b in held) >= rows:
+            keys = batch.column(batch.schema.get_field_index(key)).to_numpy(zero_copy_only=False)
+            last = held[-1].column(held[-1].schema.get_field_index(key))[-1].as_py()
+            others = np.flatnonzero(keys != last)
+            if len(others):
+                first = int(others[0])
+                yield pa.Table.from_batches([*held, batch.slice(0, first)])
+                held = [batch.slice(first)]
+                continue
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)

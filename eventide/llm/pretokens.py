@@ -23,6 +23,15 @@ REMEMBERED, REMEMBERED_CHARS = 200_000, 40
 TEXTS_AT_ONCE = 1_000
 
 
+def stretches_of(texts: pa.Array) -> pa.ListArray:
+    """Each text cut before its spaces, or left whole if one of these follows other white space."""
+    marks = (chr(c) for c in (*range(0xE000, 0xF900), *range(0xF0000, 0x10FFFE)))
+    mark = next(m for m in marks if not pc.any(pc.match_substring(texts, m)).as_py())
+    cut = pc.if_else(pc.match_substring_regex(texts, _DOUBLE), texts,
+                     pc.replace_substring(texts, pattern=" ", replacement=mark + " "))
+    return pc.split_pattern(cut, mark)
+
+
 class Encoder:
     """Encodes texts by ``encode``, a function from a list of stretches to a uint32 array of ids for each.
 
@@ -48,11 +57,7 @@ class Encoder:
         """All ids of the texts (uint32), and where each text's ids end after a leading 0."""
         if not len(texts):
             return np.empty(0, np.uint32), np.zeros(1, np.int64)
-        marks = (chr(c) for c in (*range(0xE000, 0xF900), *range(0xF0000, 0x10FFFE)))
-        mark = next(m for m in marks if not pc.any(pc.match_substring(texts, m)).as_py())
-        cut = pc.if_else(pc.match_substring_regex(texts, _DOUBLE), texts,
-                         pc.replace_substring(texts, pattern=" ", replacement=mark + " "))
-        lists = pc.split_pattern(cut, mark)
+        lists = stretches_of(texts)
         distinct = lists.flatten().dictionary_encode()
         found = self._ids(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4

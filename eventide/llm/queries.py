@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.alignment import link_counts
 from eventide.llm.byte_pairs import decoded, encoded, read_ranks
+from eventide.llm.filter_audit import interactions, text_failures
 from eventide.llm.line_quality import judged
 from eventide.llm.main_text import with_main_text
 from eventide.llm.mixing import mixed
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.personal_data import KINDS, spans_text, with_spans
+from eventide.llm.simhash import simhash_groups
 from eventide.llm.tables import documents
 from eventide.llm.token_shards import shard_documents, write_shards
 from eventide.llm.toxicity import fit, scored
@@ -92,3 +95,20 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url", "html")
     return with_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five filters remove in every order, for each language, and how many good and toxic documents go with it."""
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return interactions(text_failures(documents(spark, sf_dir)).join(labels, "doc_id", "left"), "ABCDE", ["good", "toxic"])
+
+
+def fingerprint_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SimHash over runs of four words, and its group of fingerprints that differ in four bits at most."""
+    return simhash_groups(documents(spark, sf_dir), words=4, most=4)
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the ids of a byte-level and a piece tokenizer align in each document, and how common its links are."""
+    with open(_tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as first, open(_tokenizer_file("piece_bpe_32k.model"), "rb") as second:
+        return link_counts(documents(spark, sf_dir), first.read(), second.read())
