@@ -1,8 +1,8 @@
 """Alignment of two tokenizers' ids, and how widely each linked pair of ids is used.
 
 Tokens of both tokenizers are laid over the bytes of a text. Where a token of either ends, the text can be cut: a
-dictionary from ends to places is made for each tokenizer, and the ends that both have cut the ids into groups. Within a
-group, tokens whose bytes overlap are linked.
+dictionary from ends to places is made for each tokenizer, and the sorted ends that both have cut the ids into groups.
+Within a group, tokens whose bytes overlap are linked.
 
 Both tokenizers begin a token at a space, so distinct stretches between spaces are aligned once and remembered. Counts over
 the corpus go back to the documents in blocks: a block of documents asks once for each of its distinct pairs, which spreads
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -42,22 +41,20 @@ class Aligned(NamedTuple):
     links: bytes
 
 
-def cut_groups(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int, int, int]]:
-    """The groups between ends that both lists have: first and last place (exclusive) of the one, then of the other."""
-    after_a, after_b = ({end: i + 1 for i, end in enumerate(ends)} for ends in (ends_a, ends_b))
-    common = sorted(after_a.keys() & after_b.keys())
-    places = [(0, 0), *((after_a[end], after_b[end]) for end in common)]
-    return [(a, next_a, b, next_b) for (a, b), (next_a, next_b) in zip(places, places[1:])]
+def cuts(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
+    """For each end that both lists have, in order, how many of the first list and of the second are up to it."""
+    places_a, places_b = ({end: i for i, end in enumerate(ends, 1)} for ends in (ends_a, ends_b))
+    common = sorted(places_a.keys() & places_b.keys())
+    return [places_a[end] for end in common], [places_b[end] for end in common]
 
 
-def overlaps(ends_a: list[int], ends_b: list[int], group: tuple[int, int, int, int]) -> Iterator[tuple[int, int]]:
-    """The places of all tokens of a group whose bytes overlap."""
-    a, last_a, b, last_b = group
-    while a < last_a and b < last_b:
-        yield a, b
-        end_a, end_b = ends_a[a], ends_b[b]
-        a += end_a <= end_b
-        b += end_b <= end_a
+def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pairs of tokens whose bytes overlap, as places in the first list and in the second, and where each overlap ends.
+
+    Two tokens overlap in one run of bytes, which an end of either closes; so each end of either list closes one pair.
+    """
+    ends = np.union1d(ends_a, ends_b)
+    return np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends), ends
 
 
 class Aligner:
@@ -79,17 +76,23 @@ class Aligner:
         self.second = SentencePieceProcessor(model_proto=self.piece_model)
         self.pieces = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
                        for i in range(self.second.get_piece_size()) for p in [self.second.id_to_piece(i)]]
-
-    def _aligned(self, stretch: str, raw_a: bytes, b: list[int]) -> Aligned:
-        pieces, raw = [self.pieces[i] for i in b], stretch.encode("utf-8", "surrogatepass")
-        a = np.frombuffer(raw_a, dtype="<u4").tolist()
-        ends_a, ends_b = list(accumulate(self.sizes[i] for i in a)), list(accumulate(map(len, pieces)))
-        if b"".join(pieces) != raw or ends_a[-1:] != [len(raw)]:
-            return Aligned(None, 0, 0, 0, b"")
-        groups = cut_groups(ends_a, ends_b)
-        links = [(a[i] << 32) + b[j] for group in groups for i, j in overlaps(ends_a, ends_b, group)]
-        text = ";".join(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}" for i, k, j, m in groups)
-        return Aligned(text, len(a), len(b), len(groups), np.array(links, dtype=np.int64).tobytes())
+        self.sizes, self.space = np.array(list(map(len, self.pieces))), self.second.piece_to_id("▁")
+
+    def _aligned(self, raws: list[bytes], a: list[bytes], b: list[list[int]]) -> list[Aligned]:
+        """The alignment of stretches, laid end to end, whose ids are ``a`` and ``b``."""
+        first, second = np.frombuffer(b"".join(a), dtype="<u4").astype(np.int64), np.array([i for ids in b for i in ids], dtype=np.int64)
+        ends_a, ends_b = np.cumsum(self.first.sizes[first]), np.cumsum(self.sizes[second])
+        cut_a, cut_b = cuts(ends_a.tolist(), ends_b.tolist())
+        text_a, text_b = list(map(str, first.tolist())), list(map(str, second.tolist()))
+        groups = [f"{text_a[i] if k - i == 1 else ','.join(text_a[i:k])}|{text_b[j] if m - j == 1 else ','.join(text_b[j:m])}"
+                  for i, k, j, m in zip([0, *cut_a], cut_a, [0, *cut_b], cut_b)]
+        place_a, place_b, link_ends = overlaps(ends_a, ends_b)
+        links = ((first[place_a] << 32) + second[place_b]).tobytes()
+        # Both tokenizers end a token where a stretch ends.
+        ends = np.cumsum(np.fromiter(map(len, raws), np.int64, len(raws)))
+        until = [np.searchsorted(x, ends, side="right").tolist() for x in (ends_a, ends_b, ends_a[np.array(cut_a) - 1], link_ends)]
+        return [Aligned(";".join(groups[g:h]), j - i, m - k, h - g, links[8 * x:8 * y])
+                for i, j, k, m, g, h, x, y in zip(*(z for u in until for z in ([0, *u], u)))]
 
     def __call__(self, stretches: list[str]) -> list[Aligned]:
         if self.second is None:
@@ -97,12 +100,14 @@ class Aligner:
         found = list(map(self.known.get, stretches))
         new = [i for i, x in enumerate(found) if x is None]
         texts = [stretches[i] for i in new]
-        firsts = self.first(texts)
-        if texts:
-            self.sizes = self.first.sizes.tolist()
-        for i, a, b in zip(new, firsts, self.second.encode([t[1:] for t in texts], num_threads=1)):
-            # The tokenizer adds no space to nothing, but a last space is a token.
-            found[i] = self._aligned(stretches[i], a, b or [self.second.piece_to_id("▁")])
+        raws = [t.encode("utf-8", "surrogatepass") for t in texts]
+        # The tokenizer adds no space to nothing, but a last space is a token.
+        b = [ids or [self.space] for ids in self.second.encode([t[1:] for t in texts], num_threads=1)]
+        a = self.first(texts)
+        right = [b"".join([self.pieces[i] for i in ids]) == raw for ids, raw in zip(b, raws)]
+        given = iter(self._aligned(*([x for x, r in zip(xs, right) if r] for xs in (raws, a, b))) if any(right) else ())
+        for i, r in zip(new, right):
+            found[i] = next(given) if r else Aligned(None, 0, 0, 0, b"")
             if len(stretches[i]) <= REMEMBERED_CHARS and len(self.known) < REMEMBERED:
                 self.known[stretches[i]] = found[i]
         return found

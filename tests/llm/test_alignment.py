@@ -3,10 +3,11 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from eventide.llm import alignment
-from eventide.llm.alignment import cut_groups, link_counts, overlaps, token_groups
+from eventide.llm.alignment import cuts, link_counts, overlaps, token_groups
 
 
 @pytest.fixture(scope="module")
@@ -70,10 +71,11 @@ def test_alignment_equals_comparing_all_tokens(spark, monkeypatch, files, plain,
     assert len(found) == len(texts)
 
 
-def test_groups_and_overlaps():
+def test_cuts_and_overlaps():
     ends_a, ends_b = [2, 5, 6, 9], [3, 4, 6, 7, 9]
-    assert cut_groups(ends_a, ends_b) == [(0, 3, 0, 3), (3, 4, 3, 5)]
-    assert list(overlaps(ends_a, ends_b, (0, 3, 0, 3))) == [(0, 0), (1, 0), (1, 1), (1, 2), (2, 2)]
+    assert cuts(ends_a, ends_b) == ([3, 4], [3, 5])
+    a, b, _ = overlaps(np.array(ends_a), np.array(ends_b))
+    assert list(zip(a.tolist(), b.tolist())) == [(0, 0), (1, 0), (1, 1), (1, 2), (2, 2), (3, 3), (3, 4)]
 
 
 def test_odd_tables(corpus, nothing, files):
