@@ -222,13 +222,6 @@ FROM txn_events WHERE account_key IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
-def wall_clock_second_sums(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per account 1 s sums on the engine's own clock at processing (one reading per query or micro-batch)."""
-    txn = keyed(transactions(spark, base_dir)).withColumn("_clock_ms", F.unix_millis(F.current_timestamp()))
-    out = window_count_sum(txn, keys=["account_key"], time_ms="_clock_ms", size_ms=SECOND_MS)
-    return out.select("account_key", "window_start", "window_end", "n", "total")
-
-
 def daily_totals_after_first_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each account's total on every active UTC+8 day after its first, beside the first day's total."""
     days = window_count_sum(keyed(transactions(spark, base_dir)), keys=["account_key"], time_ms="event_ms",

@@ -6,14 +6,13 @@ DataFrame, so the same code runs on a JDBC read, a landed columnar copy or a str
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.ids import content_hex_id
 from eventide.functions.text import EMPTY_PACK, encode_row, pack
 from eventide.session import scratch_path
+from eventide.sources.jdbc import poll_times
 from eventide.sources.tables import read_table
 
 # Snapshot messages pack products in blocks of this many ids.
@@ -28,9 +27,9 @@ def products(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "products")
 
 
-def encoded(df: DataFrame) -> DataFrame:
+def encoded(df: DataFrame, *others: str) -> DataFrame:
     """``id`` and ``line``: every column as ``name_value:`` in column order, null as ``null``, no escaping."""
-    return df.select("id", encode_row(df, PRODUCT_COLUMNS).alias("line"))
+    return df.select(*others, "id", encode_row(df, PRODUCT_COLUMNS).alias("line"))
 
 
 def product_row_encode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,13 +44,13 @@ FROM products
 """
 
 
-def packed_snapshot(df: DataFrame) -> DataFrame:
-    """One bracketed list record per block of 100 ids: ``bucket``, ``n`` and ``packed``.
+def packed_snapshot(df: DataFrame, *others: str) -> DataFrame:
+    """One bracketed list record per block of 100 ids: ``bucket``, ``n`` and ``packed``; a block has equal ``others``.
 
     A block holds at most 100 rows (ids are unique), so collecting a block is bounded by construction.
     """
-    blocks = encoded(df).withColumn("bucket", F.floor(F.col("id") / PACK_BLOCK_IDS).cast("long"))
-    return blocks.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), pack(F.col("line"), F.col("id")).alias("packed"))
+    blocks = encoded(df, *others).withColumn("bucket", F.floor(F.col("id") / PACK_BLOCK_IDS).cast("long"))
+    return blocks.groupBy(*others, "bucket").agg(F.count(F.lit(1)).alias("n"), pack(F.col("line"), F.col("id")).alias("packed"))
 
 
 def _empty_snapshot(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -75,26 +74,22 @@ FROM e GROUP BY 1
 """
 
 
-def polls(read, n_polls: int) -> DataFrame:
-    """``n_polls`` full reads of a table, numbered ``poll_id`` 0..n-1; every poll really re-reads the source."""
-    return reduce(DataFrame.unionByName,
-                  [read().withColumn("poll_id", F.lit(i).cast("long")) for i in range(n_polls)])
+def product_polls(spark: SparkSession, base_dir: str, n_polls: int = DEFAULT_POLLS) -> DataFrame:
+    """``n_polls`` snapshots of the product table, one each second, numbered by ``poll_id`` from 0."""
+    return poll_times(spark, lambda session: products(session, base_dir), scratch_path(spark, "product-polls"), n_polls)
 
 
 def product_table_poll(spark: SparkSession, base_dir: str, n_polls: int = DEFAULT_POLLS) -> DataFrame:
     """Each poll's snapshot rows encoded as text (unchanged rows are emitted again)."""
-    polled = polls(lambda: products(spark, base_dir), n_polls)
+    polled = product_polls(spark, base_dir, n_polls)
     return polled.select("poll_id", "id", encode_row(polled, PRODUCT_COLUMNS).alias("line"))
 
 
 def product_poll_packed(spark: SparkSession, base_dir: str, n_polls: int = DEFAULT_POLLS) -> DataFrame:
-    """Each poll's snapshot as packed list records, one per block of 100 ids."""
-    parts = []
-    for i in range(n_polls):
-        snap = products(spark, base_dir)
-        packed = packed_snapshot(snap).unionByName(_empty_snapshot(spark, snap))
-        parts.append(packed.select(F.lit(i).cast("long").alias("poll_id"), "bucket", "packed"))
-    return reduce(DataFrame.unionByName, parts)
+    """Each poll's snapshot as packed list records, one per block of 100 ids; an empty snapshot is one empty list."""
+    packed = packed_snapshot(product_polls(spark, base_dir, n_polls), "poll_id").select("poll_id", "bucket", "packed")
+    empty = spark.range(n_polls).toDF("poll_id").join(packed.select("poll_id").distinct(), "poll_id", "left_anti")
+    return packed.unionByName(empty.withColumn("packed", F.lit(EMPTY_PACK)), allowMissingColumns=True)
 
 
 def change_feed(previous: DataFrame | None, current: DataFrame, key: str = "id") -> DataFrame:

@@ -11,6 +11,7 @@ from eventide.operators.keyed import first_per_key, latest_per_key
 from eventide.operators.scan import Running, running
 from eventide.plans.common import LOCAL_DAY, keyed, transactions
 from eventide.session import ensure_checkpoint_dir, scratch_path
+from eventide.sources.keyed_table import KeyedTable
 from eventide.sources.tables import read_table
 
 
@@ -46,31 +47,28 @@ QUALIFY row_number() OVER (PARTITION BY rule_key ORDER BY seq DESC) = 1
 """
 
 
-def merge_rule_batch(updates: DataFrame, table_path: str, null_key_path: str) -> None:
-    """Add a batch of updates to the stored rule table that :func:`stored_rules` reads.
+def stored_rules(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored rule table in the folder ``path``."""
+    return KeyedTable(spark, path, "rule_key string, threshold int, seq long", "rule_key", buckets=8)
 
-    Only the batch's latest update of each key is written; nothing stored is read or rewritten. A batch that comes again
-    or out of order changes nothing, so after a stop any batch can be merged once more. Updates without a key go to
-    ``null_key_path``.
-    """
-    upsert_rules(None, updates).write.mode("append").parquet(table_path)
-    null_key_updates(updates).write.mode("append").parquet(null_key_path)
 
+def merge_rule_batch(table: KeyedTable, batch: str, updates: DataFrame) -> bool:
+    """Merge a batch of updates into the stored rule table; False if this batch was merged before.
 
-def stored_rules(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored rule table: each key's update with the largest seq among all merged batches."""
-    return upsert_rules(None, spark.read.schema("rule_key string, threshold int, seq long").parquet(table_path))
+    An update replaces a stored one only if its seq is larger, so batches may come in any order. Updates without a key are
+    set aside among the table's results.
+    """
+    return table.merge(batch, updates, combine=upsert_rules, emitted=null_key_updates(updates))
 
 
 def rule_table_upsert_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored rule table after merging the updates of each UTC day in turn."""
-    updates, run = rule_updates(spark, base_dir), scratch_path(spark, "rule-table")
-    day = window_start("arrival_ms", DAY_MS)
-    merge_rule_batch(updates.limit(0), f"{run}/rules", f"{run}/without-key")
+    updates, day = rule_updates(spark, base_dir), window_start("arrival_ms", DAY_MS)
+    table = stored_rules(spark, scratch_path(spark, "rule-table"))
     for row in updates.select(day.alias("day")).distinct().orderBy("day").collect():  # one row for each day
         batch = updates.where((F.col("arrival_ms") >= row["day"]) & (F.col("arrival_ms") < row["day"] + DAY_MS))
-        merge_rule_batch(batch, f"{run}/rules", f"{run}/without-key")
-    return stored_rules(spark, f"{run}/rules")
+        merge_rule_batch(table, str(row["day"]), batch)
+    return table.rows()
 
 
 def rule_validity_intervals(spark: SparkSession, base_dir: str) -> DataFrame:

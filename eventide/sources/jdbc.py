@@ -7,11 +7,14 @@ query. Errors raise: a failed query never looks like an empty or short table.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
+from threading import Event
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from eventide.functions.text import encode_row
 
@@ -104,3 +107,30 @@ def poll(spark: SparkSession, read: Callable[[SparkSession], DataFrame],
 
     return (ticks.writeStream.foreachBatch(each_tick).option("checkpointLocation", checkpoint)
             .trigger(processingTime=interval).start())
+
+
+def poll_times(spark: SparkSession, read: Callable[[SparkSession], DataFrame], path: str, times: int,
+               interval: str = "1 second") -> DataFrame:
+    """Poll a table ``times`` times, a read each ``interval``, and return all snapshots with their ``poll_id``.
+
+    Snapshots are landed in the folder ``path``. Another call with the same folder, after a stop, goes on with the polls
+    that are missing; what a stopped poll had written doesn't count.
+    """
+    done, schema = Event(), read(spark).withColumn("poll_id", F.lit(0).cast("long")).schema
+
+    def land(snapshot: DataFrame, number: int) -> None:
+        if number < times:
+            snapshot.drop("poll_id").write.mode("append").parquet(f"{path}/polls/try={time.time_ns()}/poll_id={number}")
+        if number >= times - 1:
+            done.set()
+
+    query = poll(spark, read, land, f"{path}/checkpoint", interval)
+    while not done.wait(0.05):
+        if not query.isActive:
+            query.awaitTermination()  # raises what ended it
+            break
+    query.stop()
+    landed = spark.read.schema(StructType([*schema.fields, StructField("try", LongType())])).parquet(f"{path}/polls")
+    # Of a poll that was repeated after a stop, only the last try is whole.
+    tries = landed.groupBy("poll_id").agg(F.max("try").alias("try"))
+    return landed.join(F.broadcast(tries), ["poll_id", "try"]).select(schema.names)

@@ -17,18 +17,20 @@ from eventide.operators.scan import order_profile
 
 # Rows per replay file: each range is written by about (range rows / ROWS_PER_FILE) tasks.
 ROWS_PER_FILE = 2_000_000
+# Most rows of a range, so that micro-batches don't grow with the table.
+ROWS_PER_BATCH = 50_000_000
 
 
 def write_replay_files(df: DataFrame, path: str, *, order: str = "seq", batches: int = 8,
                        rows_per_file: int = ROWS_PER_FILE) -> int:
-    """Write ``df`` under ``path`` as ``batches`` consecutive ``order`` ranges; returns the files per range.
+    """Write ``df`` under ``path`` as ``batches`` or more consecutive ``order`` ranges; returns the files per range.
 
     Each range is written by its own job after the previous one, so every file of a range is older than every file
     of the next; reading with ``maxFilesPerTrigger`` set to the returned number replays about one range per
     micro-batch, in order. The range filter is pushed into the source scan, and each range is written by as many
     tasks as its size needs (``rows_per_file`` rows each), never by one task for a large table.
     """
-    splits, n_rows = order_profile(df, order, min_ranges=batches, rows_per_range=1 << 62)
+    splits, n_rows = order_profile(df, order, min_ranges=batches, rows_per_range=ROWS_PER_BATCH)
     edges = [None, *splits, None]
     files_per_range = max(1, math.ceil(n_rows / max(1, len(edges) - 1) / rows_per_file))
     col = F.col(order)

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
-from eventide.plans import balances, event_time, lines, products, profiles, topic, transactions
+from eventide.plans import balances, event_time, lines, live, products, profiles, topic, transactions
 
 UTC8 = datetime.timezone(datetime.timedelta(hours=8))
 DAY, OFFSET = 86_400_000, 57_600_000
@@ -308,11 +308,13 @@ def test_profile_pairs_to_map(spark, sf001):
 def test_wall_clock_second_sums_keeps_every_amount(spark, sf001):
     txn = load(sf001, "txn_events")
     txn = txn[txn.account_key.notna()]
-    got = defaultdict(int)
-    for r in event_time.wall_clock_second_sums(spark, sf001).collect():
+    got, windows = defaultdict(int), Counter()
+    for r in live.wall_clock_second_sums(spark, sf001).collect():
         assert r.window_end - r.window_start == 1000
         got[r.account_key] += r.n
+        windows[r.account_key] += 1
     assert dict(got) == txn.groupby("account_key").size().to_dict()
+    assert max(windows.values()) > 1  # transactions arrive over several seconds
 
 
 def test_amount_anomaly_model_uses_only_the_past(spark, sf001):

@@ -25,7 +25,7 @@ def test_merges_touch_only_their_buckets(spark):
     assert stored.merge("two", spark.createDataFrame([("k7", 700)], "key string, n long"))
     after = files_of(f"{stored.path}/rows")
     assert before.items() <= after.items()
-    assert len({os.path.dirname(f) for f in after.keys() - before.keys() if "bucket=" in f}) == 1
+    assert len({os.path.dirname(f) for f in after.keys() - before.keys() if "key_bucket=" in f}) == 1
     assert rows(stored.rows()) == {f"k{i}": 700 if i == 7 else i for i in range(50)}
 
 
@@ -34,7 +34,7 @@ def test_a_stopped_merge_leaves_no_trace(spark, monkeypatch):
     update = lambda n: spark.createDataFrame([("a", n)], "key string, n long")
     stored.merge("one", update(1), emitted=update(10))
     # Made up: the run ends after the rows are written and before the merge is recorded.
-    monkeypatch.setattr(stored, "_latest", lambda: (_ for _ in ()).throw(KeyboardInterrupt))
+    monkeypatch.setattr(type(stored), "_bucket", lambda self: (_ for _ in ()).throw(KeyboardInterrupt))
     try:
         stored.merge("two", update(2), emitted=update(20))
     except KeyboardInterrupt:
@@ -42,6 +42,8 @@ def test_a_stopped_merge_leaves_no_trace(spark, monkeypatch):
     monkeypatch.undo()
     update(20).write.parquet(f"{stored.path}/results/merge=unrecorded")
     assert rows(stored.rows()) == {"a": 1} and rows(stored.results("key string, n long")) == {"a": 10}
+    again = KeyedTable(spark, stored.path, "key string, n long", "key", 4)
+    assert again.has("one") and rows(again.rows()) == {"a": 1}
     assert stored.merge("two", update(2)) and rows(stored.rows()) == {"a": 2}
     stored.merge("three", update(3).limit(0), emitted=update(30))
     assert sorted(r["n"] for r in stored.results("key string, n long").collect()) == [10, 30]

@@ -67,14 +67,15 @@ def test_tuple_lines_export(spark, sf001):
 
 
 def test_a_rule_batch_merged_again_changes_nothing(spark, sf001):
-    run = tempfile.mkdtemp(prefix="run-")
     updates = rules.rule_updates(spark, sf001)
     middle = updates.agg(F.expr("median(seq)")).first()[0]
     newer, older = updates.where(F.col("seq") > middle), updates.where(F.col("seq") <= middle)
-    for batch in (newer, older, newer):
-        rules.merge_rule_batch(batch, f"{run}/rules", f"{run}/without-key")
-    assert rows_of(rules.stored_rules(spark, f"{run}/rules").collect()) == rows_of(
-        rules.rule_table_upsert(spark, sf001).collect())
+    table = rules.stored_rules(spark, tempfile.mkdtemp(prefix="run-") + "/rules")
+    assert [rules.merge_rule_batch(table, name, batch) for name, batch in
+            (("newer", newer), ("older", older), ("newer", newer), ("newer again", newer))] == [True, True, False, True]
+    assert rows_of(table.rows().collect()) == rows_of(rules.rule_table_upsert(spark, sf001).collect())
+    aside = table.results("seq long, threshold int").where(F.col("seq") <= middle)
+    assert aside.count() == rules.null_key_updates(older).count()
 
 
 def test_closing_balances_posted_twice_stay_once(spark, odd):

@@ -3,6 +3,9 @@
 import tempfile
 import time
 
+import pytest
+
+from eventide.session import scratch_path
 from eventide.sources import jdbc
 from eventide.sources.text import read_lines, write_lines
 from eventide.sources.topic import decode_utf8, parse_payloads
@@ -75,3 +78,18 @@ def test_text_folder_read_back_as_a_line_stream(spark):
     write_lines(spark.createDataFrame([(s,) for s in lines], "line string"), f"{run}/text")
     run_to_end(line_stream(spark, f"{run}/text"), f"{run}/out", f"{run}/ck")
     assert sorted(r.line for r in read_batches(spark, f"{run}/out").collect()) == sorted(lines)
+
+
+def test_polls_go_on_after_a_stop(spark):
+    run, reads = scratch_path(spark, "polls"), []
+
+    def read(session):
+        reads.append(len(reads))
+        if len(reads) == 3:
+            raise RuntimeError("lost")  # made up
+        return session.range(3)
+
+    with pytest.raises(Exception, match="lost"):
+        jdbc.poll_times(spark, read, run, 4, interval="0 seconds")
+    polls = jdbc.poll_times(spark, read, run, 4, interval="0 seconds").groupBy("poll_id").count().collect()
+    assert sorted((r["poll_id"], r["count"]) for r in polls) == [(0, 3), (1, 3), (2, 3), (3, 3)]
