@@ -8,13 +8,16 @@ associative fold, an aggregate or a row filter; they stay in the JVM and split h
 - :func:`running_apply`: a running fold by any associative function; hot keys are split.
 - :func:`keyed_apply`: a function over each key's rows in order (per-key state in batch form).
 - :func:`window_apply`: a function over each (key, window)'s rows, returning zero or more rows.
+- :func:`aggregate`: an aggregate with mergeable states, of which only states are shuffled.
 
-``keyed_apply`` and ``window_apply`` hand one whole group to one call, so a group must fit in a task's memory;
-use them for bounded groups (windows, sessions), not for a key that may hold a large share of all rows.
+``keyed_apply`` hands one whole group to one call, so a group must fit in a task's memory; use it for bounded groups, not for
+a key that may hold a large share of all rows.
 """
 
 from __future__ import annotations
 
+import pickle
+from dataclasses import dataclass
 from typing import Callable, Iterator, Sequence
 
 import numpy as np
@@ -22,6 +25,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from eventide.functions.time import with_window
 from eventide.operators.scan import RANGE_COL, split_hot_keys
@@ -118,8 +123,91 @@ def keyed_apply(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], *, ke
     return df.groupBy(*keys).applyInPandas(run, schema=schema)
 
 
-def window_apply(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], *, keys: Sequence[str], time_ms: str,
-                 size_ms: int, offset_ms: int = 0, schema: str) -> DataFrame:
-    """Call ``fn`` once per (key, tumbling window) with its rows (``window_start``/``window_end`` added)."""
+def window_apply(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], *, keys: Sequence[str],
+                 time_ms: str, size_ms: int, offset_ms: int = 0, schema: str) -> DataFrame:
+    """Call ``fn`` once per (key, tumbling window); it returns any number of rows, as data frames like ``schema``.
+
+    ``fn`` gets the window's rows (``window_start``/``window_end`` added) batch by batch in no given order, so that a window
+    of any size takes no more memory than what ``fn`` keeps.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from fn(batches)
+
     windowed = with_window(df, time_ms, size_ms, offset_ms)
-    return windowed.groupBy(*keys, "window_start").applyInPandas(fn, schema=schema)
+    return windowed.groupBy(*keys, "window_start").applyInPandas(run, schema=schema)
+
+
+@dataclass(frozen=True)
+class Mergeable:
+    """An aggregate of the caller: ``add(state, values)`` takes a NumPy array of values without nulls into a state that
+    ``create()`` made, ``merge`` joins two states, and ``finish`` turns one into the result, of the SQL type ``type``."""
+
+    create: Callable[[], object]
+    add: Callable[[object, np.ndarray], object]
+    merge: Callable[[object, object], object]
+    finish: Callable[[object], object]
+    type: str
+
+
+# Groups whose states a task holds before it hands them on, and tasks' states of one group that are merged side by side.
+HELD_GROUPS, SALTS = 100_000, 32
+
+
+def aggregate(df: DataFrame, by: Mergeable, *, keys: Sequence[str], value: str, out: str = "result") -> DataFrame:
+    """One row per ``keys`` with ``out``, what ``by`` makes of the group's values.
+
+    Each task makes one state of all its rows of a group, so that only states are shuffled. Those of one group are merged in
+    two steps, first within salts, so that a hot group's states don't all meet at once. Null keys are a group, and a group
+    with null values only has the result of a new state.
+    """
+    keys, kind = list(keys), df.select(*keys).schema
+    partial = StructType([*kind.fields, StructField("_state", BinaryType())])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple, object] = {}
+        for batch in batches:
+            names = list(zip(*(batch.column(k).to_pylist() for k in keys)))
+            codes, groups = pd.factorize(pd.Series(names, dtype=object))
+            order = np.argsort(codes, kind="stable")
+            values = batch.column(value).take(pa.array(order))
+            for group, start, end in zip(groups, *_ends(codes[order])):
+                own = values.slice(start, end - start).drop_null().to_numpy(zero_copy_only=False)
+                state = held[group] if group in held else by.create()
+                held[group] = by.add(state, own) if len(own) else state
+            if len(held) >= HELD_GROUPS:
+                yield _packed(held, partial)
+                held = {}
+        yield _packed(held, partial)
+
+    def merged(finish: bool, schema: StructType):
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            group, state, done = None, None, {}
+            for batch in batches:
+                for *here, data in zip(*(batch.column(c).to_pylist() for c in [*keys, "_state"])):
+                    if group == tuple(here):
+                        state = by.merge(state, pickle.loads(data))
+                        continue
+                    if group is not None:
+                        done[group] = state
+                    group, state = tuple(here), pickle.loads(data)
+                yield _packed(done, schema, by.finish if finish else pickle.dumps)
+                done = {}
+            if group is not None:
+                yield _packed({group: state}, schema, by.finish if finish else pickle.dumps)
+        return merge
+
+    result = StructType([*kind.fields, *StructType.fromDDL(f"{out} {by.type}").fields])
+    states = df.select(*keys, value).mapInArrow(add, partial).withColumn("_salt", F.spark_partition_id() % SALTS)
+    within = states.repartition(*keys, "_salt").sortWithinPartitions(*keys, "_salt").mapInArrow(merged(False, partial), partial)
+    return within.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(merged(True, result), result)
+
+
+def _ends(codes: np.ndarray) -> tuple[list[int], list[int]]:
+    """Where each run of equal codes starts and ends."""
+    cuts = [0, *(np.flatnonzero(np.diff(codes)) + 1).tolist(), len(codes)]
+    return cuts[:-1], cuts[1:]
+
+
+def _packed(states: dict[tuple, object], schema: StructType, form: Callable[[object], object] = pickle.dumps) -> pa.RecordBatch:
+    rows = [(*group, form(state)) for group, state in states.items()]
+    return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))

@@ -6,13 +6,15 @@ all earlier rows (any account) minus the delay, and a row whose window already e
 
 from __future__ import annotations
 
-from typing import Callable
+from typing import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import SECOND_MS, window_start
+from eventide.functions.time import SECOND_MS, window_start, with_window
 from eventide.operators.baseline import first_windows, split_baseline
+from eventide.operators.custom import Mergeable, aggregate, window_apply
 from eventide.operators.keyed import first_per_key
 from eventide.operators.lateness import drop_late_rows, flag_late_rows
 from eventide.operators.windows import (rows_at_window_extreme, window_count_sum, window_mean, window_median)
@@ -241,10 +243,15 @@ FROM w QUALIFY row_number() OVER (PARTITION BY account_key ORDER BY window_start
 """
 
 
-def window_mean_amount(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean amount per account and UTC+8 day, finished from a mergeable (count, sum) accumulator."""
-    return window_mean(keyed(transactions(spark, base_dir)), keys=["account_key"], time_ms="event_ms",
-                       **LOCAL_DAY).select("account_key", "window_start", "n", "mean")
+def window_mean_amount(spark: SparkSession, base_dir: str, by: Mergeable | None = None) -> DataFrame:
+    """Mean amount per account and UTC+8 day, finished from a mergeable (count, sum) accumulator.
+
+    ``by`` may be another mergeable aggregate; its result is the column ``result``.
+    """
+    rows = keyed(transactions(spark, base_dir))
+    if by is not None:
+        return aggregate(with_window(rows, "event_ms", **LOCAL_DAY), by, keys=["account_key", "window_start"], value="amount")
+    return window_mean(rows, keys=["account_key"], time_ms="event_ms", **LOCAL_DAY).select("account_key", "window_start", "n", "mean")
 
 
 WINDOW_MEAN_AMOUNT_SQL = """
@@ -267,12 +274,18 @@ FROM txn_events WHERE account_key IS NOT NULL GROUP BY 1, 2
 """
 
 
-def window_largest_txn(spark: SparkSession, base_dir: str, pick: Callable[[str], Column] = F.max) -> DataFrame:
+def window_largest_txn(spark: SparkSession, base_dir: str, pick: Callable[[str], Column] = F.max,
+                       function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]] | None = None) -> DataFrame:
     """Per account and UTC+8 day, every transaction at the day's largest amount (ties kept).
 
-    ``pick`` may be another aggregate function, such as ``F.min`` or ``F.mode``, that names the day's amount.
+    ``pick`` may be another aggregate function, such as ``F.min`` or ``F.mode``, that names the day's amount. For what none
+    can say, ``function`` gets the day's rows in batches and returns any of them, with the columns of the result; see
+    :func:`eventide.operators.custom.window_apply`.
     """
     rows = keyed(transactions(spark, base_dir)).where(F.col("amount").isNotNull())
+    if function is not None:
+        return window_apply(rows, function, keys=["account_key"], time_ms="event_ms", **LOCAL_DAY,
+                            schema="seq long, account_key string, window_start long, amount int")
     out = rows_at_window_extreme(rows, keys=["account_key"], time_ms="event_ms", value="amount", pick=pick,
                                  **LOCAL_DAY)
     return out.select("seq", "account_key", "window_start", "amount")
