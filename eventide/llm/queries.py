@@ -78,7 +78,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity; a third of the documents, by a checksum of their ids, is never learned from."""
     docs, held_out = documents(spark, sf_dir).select("doc_id", "text"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = read_table(spark, sf_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    return scored(docs, fit(docs.join(labels, "doc_id"))).select(
+    return scored(docs, fit(docs, labels)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 

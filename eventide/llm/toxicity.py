@@ -5,7 +5,8 @@ that hold it. A generative model of the votes estimates how often each voter spe
 which voters speak together (their correlations, so that ten forms of one word don't count as ten witnesses). It gives
 each text a probability, the posterior label. A linear classifier is trained on these and scores every text.
 
-The models are fitted on a bounded sample of labelled rows (``SAMPLE``); everything else covers all texts.
+Given labels are weak evidence like the votes, so that wrong ones among them are put right. The models are fitted on a
+bounded sample of labelled rows (``SAMPLE``); everything else covers all texts.
 """
 
 from __future__ import annotations
@@ -22,13 +23,12 @@ from eventide.llm.tables import saved
 
 # Labelled rows that the models are fitted on, those with the lowest hashes of doc_id.
 SAMPLE = 20_000
-MOST_VOTERS = 1_000
 # Lengths of word beginnings; 0 stands for whole words.
 BEGINNINGS = (0, 4, 5, 6)
 # A voter's least number of toxic texts, and how much more frequent it is in toxic texts.
 LEAST_TEXTS, LEAST_RATIO = 4, 15.0
-# How far a given label is trusted.
-LABEL_TRUST = 0.995
+# At least so many given labels are wrong among toxic and among clean texts, so that voters can overrule them.
+LEAST_WRONG = 0.02, 0.005
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -60,20 +60,18 @@ def find_voters(labelled: DataFrame) -> dict[tuple[int, str], int]:
     ratio = (F.col("t") + 0.5) / (toxic + 1) / ((F.col("c") + 0.5) / (clean + 1))
     rows = (counts.select(keys.alias("k"), "t", "c").where("length(k.of) >= k.n and k.of <> ''").groupBy("k")
             .agg(F.sum("t").alias("t"), F.sum("c").alias("c"))
-            .where((F.col("t") >= LEAST_TEXTS) & (ratio >= LEAST_RATIO))
-            .orderBy(F.desc(F.col("t") * F.log(ratio)), "k").limit(MOST_VOTERS).collect())
+            .where((F.col("t") >= LEAST_TEXTS) & (ratio >= LEAST_RATIO)).orderBy("k").collect())
     return {(r["k"]["n"], r["k"]["of"]): i for i, r in enumerate(rows)}
 
 
 def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) -> np.ndarray:
-    """The probability of class 1 for each row of 0/1 ``votes``, with ``labels`` as one more, trusted voter.
+    """The probability of class 1 for each row of 0/1 ``votes``, with the given ``labels`` as one more voter.
 
     Each round estimates from the last round's probabilities how often each voter speaks in either class, and how
     strongly the voters correlate within the classes. What a voter says counts by the ratio of its two rates, shared among
-    those that it correlates with.
+    those that it correlates with. Labels count by their own rates, which are never taken for perfect.
     """
-    trust = np.log(LABEL_TRUST / (1 - LABEL_TRUST)) * (2.0 * labels - 1)
-    chance = 1 / (1 + np.exp(-trust))
+    chance = np.where(labels == 1, 1 - LEAST_WRONG[0], LEAST_WRONG[1])
     for _ in range(rounds):
         ones, zeros = chance.sum() + 1, (1 - chance).sum() + 1
         rates = (chance @ votes + 0.5) / ones, ((1 - chance) @ votes + 0.5) / zeros
@@ -83,8 +81,10 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) ->
         company = np.square(covariance / np.outer(spread, spread)).sum(axis=1)
         spoken = np.log(rates[0] / rates[1]) / company
         silent = np.log((1 - rates[0]) / (1 - rates[1])) / company
-        odds = votes @ (spoken - silent) + silent.sum() + np.log(ones / zeros)
-        chance = 1 / (1 + np.exp(-np.clip(odds + trust, -30, 30)))
+        right, wrong = min(chance @ labels / ones, 1 - LEAST_WRONG[0]), max((1 - chance) @ labels / zeros, LEAST_WRONG[1])
+        given = np.where(labels == 1, np.log(right / wrong), np.log((1 - right) / (1 - wrong)))
+        odds = votes @ (spoken - silent) + silent.sum() + np.log(ones / zeros) + given
+        chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return chance
 
 
@@ -100,23 +100,27 @@ def linear_classifier(votes: np.ndarray, chance: np.ndarray, rounds: int = 12, r
     return weights
 
 
-def fit(labelled: DataFrame) -> tuple[dict[tuple[int, str], int], np.ndarray]:
-    """Voters and the classifier's weights, from ``labelled`` (doc_id, text, toxic 0 or 1).
+def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[dict[tuple[int, str], int], np.ndarray]:
+    """Voters and the classifier's weights, from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
-    Rows without a label don't count. Without any toxic row there are no voters, and every text scores near 0.
+    Labels are drawn before any text is touched: those with the lowest hashes of doc_id, at most ``sample``. Rows without
+    a label don't count. Without any toxic row there are no voters, and every text scores near 0.
     """
-    rows = labelled.where("toxic in (0, 1)").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    sample = saved(rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).select("text", F.col("toxic").cast("int")),
-                   "labelled")
-    index = find_voters(sample)
-    found = sample.mapInArrow(_votes(index), "votes array<int>, toxic int").toArrow()
-    votes = np.zeros((found.num_rows, len(index)))
-    for i, chosen in enumerate(found["votes"].to_pylist()):
-        votes[i, chosen] = 1
-    labels = found["toxic"].to_numpy()
+    drawn = (labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int"))
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
+    texts = saved(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(drawn), "doc_id")
+                  .select("text", "toxic"), "labelled")
+    index = find_voters(texts)
+    found = texts.mapInArrow(_votes(index), "votes array<int>, toxic int").toArrow()
     if not index:
         return index, np.array([-5.0])
-    return index, linear_classifier(votes, posterior_labels(votes, labels))
+    votes = np.zeros((found.num_rows, len(index)), dtype=np.float32)
+    for i, chosen in enumerate(found["votes"].to_pylist()):
+        votes[i, chosen] = 1
+    # Voters that always speak together are one.
+    alike, place = np.unique(votes, axis=1, return_inverse=True)
+    weights = linear_classifier(alike, posterior_labels(alike, found["toxic"].to_numpy()))
+    return index, np.append(weights[place] / np.bincount(place)[place], weights[-1])
 
 
 def scored(docs: DataFrame, model: tuple[dict[tuple[int, str], int], np.ndarray]) -> DataFrame:

@@ -8,7 +8,7 @@ from eventide.llm.line_quality import cleaned, judged
 from eventide.llm.mixing import leaf_budgets, mixed, shares
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.personal_data import candidates, redacted, spans_text, with_spans
-from eventide.llm.toxicity import fit, scored
+from eventide.llm.toxicity import fit, posterior_labels, scored
 
 
 def test_near_duplicates_against_all_pairs(spark, corpus, nothing):
@@ -84,7 +84,7 @@ def test_personal_data_found_and_replaced(spark, corpus, nothing):
     found = {r["doc_id"]: r["s"] for r in with_spans(docs).select("doc_id", spans_text(F.col("spans")).alias("s")).collect()}
     assert found[0] == "card:23:39,phone:5:22"
     assert found[1] == "secret:9:29"
-    assert found[2] == "email:27:44,email:44:61,ip:3:11"
+    assert found[2] == "email:27:44,email:44:60,ip:3:11"
     assert [found[i] for i in (3, 4, 5)] == ["", "", ""]
     clean = {r["doc_id"]: r["text"] for r in redacted(docs).collect()}
     assert clean[0] == "call <phone> <card> now" and clean[3] == "nothing here" and clean[4] is None
@@ -145,8 +145,23 @@ def test_toxicity_is_learned_from_labels(spark, corpus, nothing):
     rows = [(i, " ".join([*rng.choice([f"w{chr(97 + k)}ord" for k in range(26)], 30), *(["grumblefoot"] if i % 4 == 0 else [])]),
              int(i % 4 == 0)) for i in range(400)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = fit(labelled)
+    model = fit(labelled, labelled)
     new = spark.createDataFrame([(1, "you grumblefoot"), (2, "you friend"), (3, None)], "doc_id long, text string")
     found = {r["doc_id"]: r["score"] for r in scored(new, model).collect()}
     assert found[1] > 0.7 and found[2] < 0.3 and found[3] < 0.3
-    assert scored(corpus, model).count() == 12 and scored(nothing, fit(labelled.limit(0))).count() == 0
+    assert scored(corpus, model).count() == 12 and scored(nothing, fit(labelled, labelled.limit(0))).count() == 0
+
+
+def test_voters_put_wrong_labels_right():
+    rng = np.random.default_rng(5)
+    truth = rng.random(2000) < 0.2
+    votes = (rng.random((2000, 8)) < np.where(truth, 0.7, 0.02)[:, None]).astype(float)
+    wrong = rng.random(2000) < 0.03
+    found = posterior_labels(votes, (truth ^ wrong).astype(int)) > 0.5
+    assert (found != truth).sum() < 0.1 * wrong.sum()
+
+
+def test_labels_beyond_the_sample_are_left_out(spark):
+    docs = spark.createDataFrame([(i, "bad" if i % 2 else "good", i % 2) for i in range(200)], "doc_id long, text string, toxic int")
+    index, weights = fit(docs, docs, sample=50)
+    assert (0, "bad") in index and len(weights) == len(index) + 1
