@@ -18,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Elements whose content is never text of the page.
-_SILENT = "script|style|noscript|template|svg|iframe|object|canvas|head|select|textarea|button"
-_PART = re.compile(rf"<!--.*?(?:-->|$)|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|$)"
-                   r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
+# Elements whose content is never text of the page. The first go on to the end of the page if nothing closes them; of the
+# others, only what is closed is left out.
+_RAW, _SILENT = "script|style|noscript|iframe|textarea|title", "template|svg|object|canvas|select|button"
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"
+_PART = re.compile(rf"<!--.*?(?:-->|$)|<({_RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)|<({_SILENT})(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?</\2\s*>"
+                   rf"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)({_ATTRIBUTES})>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
 # Elements that stay within a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
@@ -93,7 +95,7 @@ def blocks_of(page: str) -> list[Block]:
         linked = 0
 
     for part in _PART.finditer(page):
-        silent, ending, name, attributes, text = part.groups()
+        raw, silent, ending, name, attributes, text = part.groups()
         if text:
             held.append(text)
             linked += len(text.strip()) * in_link
@@ -128,7 +130,7 @@ def blocks_of(page: str) -> list[Block]:
                     names = min(names, sure, WEIGHTS["named"] * (name == "form"))
                     around = min(around, place)
                 stack.append((name, number, article, aside, names, around))
-        elif silent and silent.lower() not in ("svg", "button"):
+        elif raw or silent and silent.lower() not in ("svg", "button"):
             close()
     close()
     if not any(b.score() > 0 for b in [b for b in found if b.article] or found):
@@ -140,38 +142,43 @@ def blocks_of(page: str) -> list[Block]:
 def cut(scores: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
     """Which nodes stay with the source in a minimum cut.
 
-    A positive score is the capacity from the source, a negative one that to the sink; edges hold both ways. Flow goes along
-    shortest paths until none is left.
+    A positive score is the capacity from the source, a negative one that to the sink; edges hold both ways. Each node with
+    flow to give sends it to the nearest nodes that can take it. Once none is left in its reach, nothing can ever leave that
+    reach again: it stays with the source and is not searched any more.
     """
     rest = list(scores)
     flow: list[dict[int, float]] = [{} for _ in scores]
     for (a, b), capacity in edges.items():
         flow[a][b] = flow[a].get(b, 0) + capacity
         flow[b][a] = flow[b].get(a, 0) + capacity
-    while True:
-        came = {i: -1 for i, r in enumerate(rest) if r > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
-            a = queue.popleft()
-            for b, capacity in flow[a].items():
-                if capacity > 1e-9 and b not in came:
-                    came[b] = a
-                    if rest[b] < -1e-9:
-                        end = b
-                        break
-                    queue.append(b)
-        if end is None:
-            return [i in came for i in range(len(scores))]
-        path = [end]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        steps = list(zip(path[1:], path))
-        amount = min(rest[path[-1]], -rest[end], *(flow[a][b] for a, b in steps))
-        rest[path[-1]] -= amount
-        rest[end] += amount
-        for a, b in steps:
-            flow[a][b] -= amount
-            flow[b][a] += amount
+    kept = [False] * len(scores)
+    for source in range(len(scores)):
+        while rest[source] > 1e-9 and not kept[source]:
+            came, queue, end = {source: -1}, deque([source]), None
+            while queue and end is None:
+                a = queue.popleft()
+                for b, capacity in flow[a].items():
+                    if capacity > 1e-9 and b not in came and not kept[b]:
+                        came[b] = a
+                        if rest[b] < -1e-9:
+                            end = b
+                            break
+                        queue.append(b)
+            if end is None:
+                for a in came:
+                    kept[a] = True
+                break
+            path = [end]
+            while came[path[-1]] >= 0:
+                path.append(came[path[-1]])
+            steps = list(zip(path[1:], path))
+            amount = min(rest[source], -rest[end], *(flow[a][b] for a, b in steps))
+            rest[source] -= amount
+            rest[end] += amount
+            for a, b in steps:
+                flow[a][b] -= amount
+                flow[b][a] += amount
+    return kept
 
 
 def main_text(page: str | None) -> str:

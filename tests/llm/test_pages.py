@@ -1,3 +1,4 @@
+import time
 from itertools import product
 
 import numpy as np
@@ -53,3 +54,17 @@ def test_longest_rule_wins(spark):
     pages = spark.createDataFrame([(u, "own") for u in urls], "url string, rule string")
     found = {r["url"]: (r["host"], r["path"], r["rule"]) for r in with_verdicts(pages, rules).collect()}
     assert found == urls
+
+
+def test_text_goes_on_after_odd_tags():
+    body = "<article><p>First words of the page.</p>{}<p>Last words of the page.</p></article>"
+    for tag in ("<svg/>", "<svg width='1' />", "<button-group>", "<button>", "<canvas id='a>b'></canvas>", "<select><option>no</select>"):
+        assert main_text(f"<html><body>{body.format(tag)}</body></html>") == "First words of the page.\nLast words of the page.", tag
+    assert main_text(f"<html><head><title>No</title><meta charset=x><body>{body.format('')}") == "First words of the page.\nLast words of the page."
+
+
+def test_pages_of_many_blocks_take_seconds():
+    page = "".join(f"<p>{'A sentence of some length.' if i % 3 else 'x'}</p>" if i % 7 else "<p><a href=x>link text</a></p>" for i in range(50_000))
+    start = time.perf_counter()
+    assert main_text(page).count("sentence") > 20_000
+    assert time.perf_counter() - start < 20
