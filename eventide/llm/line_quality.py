@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.arrays import bound, repeated_words, words_of
-from eventide.llm.tables import saved
+from eventide.llm.tables import saved, with_new_text
 
 # Characters that mark up or decorate text.
 SYMBOLS = "#*$%&|<>"
@@ -56,21 +56,22 @@ def line_hashes(text: Column, host: Column) -> Column:
 
 
 def document_lines(docs: DataFrame, host: str) -> DataFrame:
-    """(doc_id, host, line, chars, words, content): a row for each line with words, kept on shared storage.
+    """(doc_id, text_hash, row, host, line, chars, words, content): a row for each line with words, kept on shared storage.
 
-    ``content`` is a hash of the document's whole set of lines, and so the same for copies.
+    ``content`` is a hash of the document's whole set of lines, and so the same for copies; ``row`` numbers the rows.
     """
     text, hosts = F.coalesce(F.col("text").cast("string"), F.lit("")), F.col(host).cast("string")
     sizes = F.transform(F.split(text, "\n"), lambda line: F.struct(
         F.length(line).alias("chars"), F.size(words_of(line)).alias("words")))
     lines = F.arrays_zip(line_hashes(text, hosts).alias("line"), sizes.alias("sizes"))
-    found = docs.select("doc_id", hosts.alias("host"), lines.alias("lines"))
+    found = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.monotonically_increasing_id().alias("row"),
+                        hosts.alias("host"), lines.alias("lines"))
     content = F.xxhash64(F.array_sort(F.array_distinct(F.array_compact("lines.line"))))
     # An outer explode: a plain one would compute the lines once more to look for empty arrays first.
-    rows = (found.select("doc_id", "host", "lines", content.alias("content"))
-            .select("doc_id", "host", "content", F.explode_outer("lines").alias("x"))
+    rows = (found.select("doc_id", "text_hash", "row", "host", "lines", content.alias("content"))
+            .select("doc_id", "text_hash", "row", "host", "content", F.explode_outer("lines").alias("x"))
             .where("x.line is not null"))
-    return saved(rows.select("doc_id", "host", "x.line", "x.sizes.chars", "x.sizes.words", "content"), "lines")
+    return saved(rows.select("doc_id", "text_hash", "row", "host", "x.line", "x.sizes.chars", "x.sizes.words", "content"), "lines")
 
 
 def common_lines(lines: DataFrame, *, max_percent: float, min_documents: int) -> DataFrame:
@@ -88,13 +89,14 @@ def common_lines(lines: DataFrame, *, max_percent: float, min_documents: int) ->
 
 
 def _losses(docs: DataFrame, host: str, max_percent: float, min_documents: int) -> DataFrame:
-    """(doc_id, _lines, _lost, _chars, _words) of documents with common lines: their number, hashes, characters and
-    words."""
+    """(doc_id, text_hash, _lines, _lost, _chars, _words) of documents with common lines: their number, hashes, characters
+    and words. Repeated rows of a document count once."""
     lines = document_lines(docs, host)
     common = common_lines(lines, max_percent=max_percent, min_documents=min_documents)
-    return lines.join(common, "line").groupBy("doc_id").agg(
+    rows = lines.join(common, "line").groupBy("doc_id", "text_hash", "row").agg(
         F.count("*").alias("_lines"), F.collect_set("line").alias("_lost"), F.sum("chars").alias("_chars"),
         F.sum("words").alias("_words"))
+    return rows.drop("row").dropDuplicates(["doc_id", "text_hash"])
 
 
 def _enough_left(chars: Column, words: Column, min_left_percent: int) -> Column:
@@ -110,17 +112,17 @@ def judged(docs: DataFrame, *, host: str = "source", max_percent: float = 2.0, m
 
     ``kept`` is false if the rules on the text itself fail (:func:`text_measures`), or if under ``min_left_percent``
     percent of the characters or under ``MIN_WORDS`` words are outside common lines (:func:`common_lines`). Null texts
-    have no words and aren't kept; a null host is a host. doc_id must be unique; equal texts are judged alike.
+    have no words and aren't kept; a null host is a host. Repeated rows are judged alike, a row each.
     """
     lost = _losses(docs, host, max_percent, min_documents).drop("_lost")
     measures = text_measures(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        F.coalesce(F.length("text"), F.lit(0)).alias("_all"))
-    return (measures.join(lost, "doc_id", "left")
+        F.coalesce(F.length("text"), F.lit(0)).alias("_all"), F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_hash"))
+    return (measures.join(lost, ["doc_id", "text_hash"], "left")
             .withColumns({"n_common_lines": F.coalesce("_lines", F.lit(0)),
                           "n_common_chars": F.coalesce("_chars", F.lit(0))})
             .withColumn("kept", ~F.col("base_failed") & _enough_left(F.col("_all"), F.col("n_words"), min_left_percent))
-            .drop("_all", "_lines", "_chars", "_words"))
+            .drop("_all", "_lines", "_chars", "_words", "text_hash"))
 
 
 def cleaned(docs: DataFrame, *, host: str = "source", max_percent: float = 2.0, min_documents: int = 10,
@@ -130,14 +132,13 @@ def cleaned(docs: DataFrame, *, host: str = "source", max_percent: float = 2.0,
     ``n_chars``, if there is such a column, is set to the new length. Other lines stay as they are. See
     :func:`judged` for what is kept.
     """
-    lost = _losses(docs, host, max_percent, min_documents).drop("_lines").withColumnRenamed("doc_id", "_id")
-    passed = text_measures(docs).where("not base_failed").select(*docs.columns, F.col("n_words").alias("_all_words"))
-    kept = passed.join(lost, F.col("doc_id") == F.col("_id"), "left").where(
-        _enough_left(F.length("text"), F.col("_all_words"), min_left_percent))
-    hashes = line_hashes(F.col("text"), F.col(host).cast("string"))
-    left = bound(hashes, lambda h: F.filter(
+    lost = _losses(docs, host, max_percent, min_documents).drop("_lines")
+    # The caller's columns stay apart, as some may be named like new ones.
+    own = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", F.col("text").cast("string"), F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_hash"),
+                      F.col(host).cast("string").alias("_host"))
+    kept = (text_measures(own).where("not base_failed").join(lost, ["doc_id", "text_hash"], "left")
+            .where(_enough_left(F.length("text"), F.col("n_words"), min_left_percent)))
+    left = bound(line_hashes(F.col("text"), F.col("_host")), lambda h: F.filter(
         F.split("text", "\n"), lambda x, i: ~F.coalesce(F.array_contains("_lost", F.get(h, i)), F.lit(False))))
-    out = kept.withColumn("text", F.when(F.col("_lost").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    text = F.when(F.col("_lost").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    return with_new_text(kept.select("_row", text.alias("text")), docs)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.arrays import bound
+from eventide.llm.tables import with_new_text
 
 # Kinds in the order in which spans are listed; fixed patterns exist for the first four.
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -39,13 +40,13 @@ GAZETTEER = ("password", "passwd", "passwort", "contraseña", "passe", "pwd", "t
              "auth", "bearer", "phone", "tel", "telefon", "téléphone", "teléfono", "mobile", "call", "fax",
              "card", "karte", "carte", "tarjeta", "visa", "iban")
 # What the labelers judge: phone numbers and cards of the usual shapes, other groups of 7 to 15 digits, what stands after
-# a word of the gazetteer up to the next blank, closing quote, tag or assignment, and long strings of letters and digits.
+# a word of the gazetteer up to the next blank, closing quote, tag or assignment, and long strings of letters and digits, but not of digits alone.
 CANDIDATES = (r"\+[0-9]{1,3}[\x20-]?\(?[0-9]{2,4}\)?[\x20-]?[0-9]{3,4}[\x20-]?[0-9]{4}(?![0-9])"
               r"|[0-9](?<![0-9][0-9])[0-9]{3}[\x20-]?(?:[0-9]{4}[\x20-]?){2}[0-9]{4}(?![0-9])"
               r"|[0-9(](?<![\p{L}\p{N}+/_-].)(?<![0-9][.,].)(?:(?<=\()[0-9])?(?:[\x20()./-]{0,2}[0-9]){6,14}(?![\p{L}\p{N}+/_-]|[.,][0-9])"
               r"|[^\s:=>\"'.,;()\]}](?<=[^\p{L}\p{N}_/+-].)(?<=(?<!\p{L})(?i:" + "|".join(GAZETTEER) + r")[^\p{L}\p{N}_/+-]{1,4}.)"
               r"(?:(?![\"'](?![\p{L}\p{N}])|<[/A-Za-z]|[&,;][\"']?[\w-]++[\"']?[=:])\S)*+"
-              r"|[A-Za-z0-9+/_-](?:(?<=\G.)|(?<![A-Za-z0-9+/_-].))[A-Za-z0-9+/_-]{15,}+")
+              r"|(?![0-9]{20,}+(?![A-Za-z+/_-]))[A-Za-z0-9+/_-](?:(?<=\G.)|(?<![A-Za-z0-9+/_-].))[A-Za-z0-9+/_-]{15,}+")
 # What every candidate holds, or has before it.
 SIGNS = (r"[0-9]|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16}|(?<!\p{L})(?i:" + "|".join(GAZETTEER) + r")[^\p{L}\p{N}_/+-]")
 # Numbers that are dates or rows of single digits; and those that look like amounts or addresses, if nothing introduces them.
@@ -259,7 +260,7 @@ def redacted(docs: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
     clean = F.aggregate(ordered, start, step, lambda s: F.concat(
         F.array_join(s["out"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    out = with_spans(docs).withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    # The caller's columns stay apart, as some may be named like new ones.
+    found = with_spans(docs.select(F.struct(*docs.columns).alias("_row"), "text"))
+    out = found.select("_row", F.when(F.size("spans") > 0, clean).otherwise(F.col("text")).alias("text"))
+    return with_new_text(out, docs)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.session import scratch_path
 from eventide.sources.tables import read_table
@@ -22,3 +23,12 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_new_text(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows (_row, text), where ``_row`` is a row of ``docs``, as rows of ``docs`` with the new text.
+
+    ``n_chars``, if there is such a column, is set to the new length.
+    """
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return changed.select(*[(new[c].cast(docs.schema[c].dataType) if c in new else F.col("_row")[c]).alias(c) for c in docs.columns])

@@ -165,3 +165,15 @@ def test_labels_beyond_the_sample_are_left_out(spark):
     docs = spark.createDataFrame([(i, "bad" if i % 2 else "good", i % 2) for i in range(200)], "doc_id long, text string, toxic int")
     index, weights = fit(docs, docs, sample=50)
     assert (0, "bad") in index and len(weights) == len(index) + 1
+
+
+def test_repeated_rows_and_own_columns_stay(spark):
+    own = [" ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + k)}" for k in range(25)) for i in range(30)]
+    footer = " ".join(f"f{chr(97 + k)}" for k in range(20))
+    rows = [(i, f"{x}\n{footer}\nat 10.0.0.1", "h", "mine", "own") for i, x in enumerate(own)]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string, source string, n_words string, spans string")
+    assert judged(docs).where("kept").count() == 60
+    for clean in (cleaned(docs), redacted(docs)):
+        found = clean.collect()
+        assert len(found) == 60 and {(r["n_words"], r["spans"]) for r in found} == {("mine", "own")}
+    assert {r["text"] for r in cleaned(docs).collect()} == set(own)
