@@ -22,12 +22,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.groups import portions
 from eventide.llm.pretokens import REMEMBERED, REMEMBERED_CHARS, received, shared, stretches_of
 from eventide.llm.tables import saved
 from eventide.llm.token_shards import Tokenized
 
 # Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 _TOTALS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -155,22 +156,10 @@ class _Texts:
         return flat[np.arange(counts.sum()) + np.repeat(shift, counts)], np.repeat(text, counts)
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (doc_id, text) in blocks of about ``BLOCK_BYTES``."""
-    for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False) + 1)
-        start = 0
-        while start < batch.num_rows:
-            before = ends[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, side="right")))
-            yield batch.slice(start, end - start)
-            start = end
-
-
 def _counted(sent):
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, task = received(sent), TaskContext.get().partitionId()
-        for number, block in enumerate(_blocks(batches)):
+        for number, block in enumerate(portions(batches, 1, BLOCK_BYTES)):
             texts = _Texts(block.column(1), aligner)
             digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in texts.groups()]
             links, text = texts.links()
@@ -222,7 +211,7 @@ def token_groups(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> Da
     the ids don't give back byte for byte, have no groups. Repeated rows give a row each.
     """
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
+        for block in portions(batches, 1, BLOCK_BYTES):
             yield pa.RecordBatch.from_arrays([block.column(0), pa.array(_Texts(block.column(1), received(sent)).groups(), pa.string())],
                                              names=["doc_id", "groups"])
 

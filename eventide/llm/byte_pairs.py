@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.groups import slices
-from eventide.llm.pretokens import TEXTS_AT_ONCE, WORDS, Encoder, received, shared
+from eventide.llm.groups import portions
+from eventide.llm.pretokens import BYTES_AT_ONCE, WORDS, Encoder, received, shared
 
 # Words of more bytes are merged one by one; side by side, each step would wait for the longest.
 SIDE_BY_SIDE_BYTES = 64
@@ -112,7 +112,7 @@ class Merges:
 def _encode(sent):
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = received(sent)
-        for batch in slices(batches, TEXTS_AT_ONCE):
+        for batch in portions(batches, -1, BYTES_AT_ONCE):
             ids, ends = encoder.texts(batch.column(batch.num_columns - 1))
             lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names=[*batch.schema.names[:-1], "ids"])

@@ -18,9 +18,9 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # A space after white space as Unicode has it; such texts are one stretch each.
 _DOUBLE = r"[\t-\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}] "
 # Stretches that a worker remembers, and the longest such stretch.
-REMEMBERED, REMEMBERED_CHARS = 200_000, 40
-# Texts encoded at once.
-TEXTS_AT_ONCE = 1_000
+REMEMBERED, REMEMBERED_CHARS = 100_000, 40
+# Bytes of text encoded at once; a longer text is encoded alone.
+BYTES_AT_ONCE = 2_000_000
 
 
 def stretches_of(texts: pa.Array) -> pa.ListArray:

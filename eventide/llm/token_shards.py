@@ -18,14 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.groups import slices
-from eventide.llm.pretokens import TEXTS_AT_ONCE, Encoder, received, shared
+from eventide.llm.groups import portions, slices
+from eventide.llm.pretokens import BYTES_AT_ONCE, Encoder, received, shared
 from eventide.llm.tables import saved
 from eventide.llm.wavelet import WaveletMatrix
 from eventide.operators.scan import order_splits, with_ranges
 
 # Ids after which a shard is closed; the last document may exceed it.
-SHARD_IDS = 4_000_000
+SHARD_IDS = 1_000_000
 DOCUMENTS_IN_RANGE = 20_000
 # Documents whose ids are taken from a batch at once.
 DOCUMENTS_AT_ONCE = 500
@@ -98,7 +98,7 @@ def _tokenized(sent, end_id: int | None, levels: int):
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = received(sent)
         end = b"" if end_id is None else end_id.to_bytes(kind.itemsize, "little")
-        for batch in slices(batches, TEXTS_AT_ONCE):
+        for batch in portions(batches, 2, BYTES_AT_ONCE):
             ids, ends = encoder.texts(batch.column(2))
             raw, at = ids.astype(kind).tobytes(), (kind.itemsize * ends).tolist()
             yield pa.RecordBatch.from_arrays(
