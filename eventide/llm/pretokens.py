@@ -1,7 +1,8 @@
 """Encoding each distinct stretch of text once.
 
 A tokenizer's work on a stretch between two spaces does not depend on its surroundings if no white space stands before
-the space it begins with. Natural text is cut there by Arrow, and only distinct stretches are encoded.
+the space it begins with. Natural text is cut there by Arrow, and only distinct stretches are encoded. Byte-level
+tokenizers also end a piece between a word and a punctuation mark, which leaves far fewer distinct stretches.
 """
 
 from __future__ import annotations
@@ -17,18 +18,26 @@ from pyspark import Broadcast, SparkContext, cloudpickle
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space after white space as Unicode has it; such texts are one stretch each.
 _DOUBLE = r"[\t-\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}] "
+# Where byte-level tokenizers end a piece besides: after a word, and after a single line break that a word follows.
+_WORD_END = r"([\p{L}\p{N}])([!-/:-@\[-`{-~\n])"
+_LINE_START = r"([!-~]\n)([A-Za-z])"
 # Stretches that a worker remembers, and the longest such stretch.
-REMEMBERED, REMEMBERED_CHARS = 100_000, 40
+REMEMBERED, REMEMBERED_CHARS = 150_000, 40
 # Bytes of text encoded at once; a longer text is encoded alone.
 BYTES_AT_ONCE = 2_000_000
 
 
-def stretches_of(texts: pa.Array) -> pa.ListArray:
-    """Each text cut before its spaces, or left whole if one of these follows other white space."""
+def stretches_of(texts: pa.Array, words: bool = False) -> pa.ListArray:
+    """Each text cut before its spaces, or left whole if one of these follows other white space.
+
+    With ``words``, texts are also cut between words and punctuation marks or line breaks.
+    """
     marks = (chr(c) for c in (*range(0xE000, 0xF900), *range(0xF0000, 0x10FFFE)))
     mark = next(m for m in marks if not pc.any(pc.match_substring(texts, m)).as_py())
     cut = pc.if_else(pc.match_substring_regex(texts, _DOUBLE), texts,
                      pc.replace_substring(texts, pattern=" ", replacement=mark + " "))
+    for ends in (_WORD_END, _LINE_START) if words else ():
+        cut = pc.replace_substring_regex(cut, pattern=ends, replacement=rf"\1{mark}\2")
     return pc.split_pattern(cut, mark)
 
 
@@ -57,7 +66,7 @@ class Encoder:
         """All ids of the texts (uint32), and where each text's ids end after a leading 0."""
         if not len(texts):
             return np.empty(0, np.uint32), np.zeros(1, np.int64)
-        lists = stretches_of(texts)
+        lists = stretches_of(texts, words=True)
         distinct = lists.flatten().dictionary_encode()
         found = self._ids(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
