@@ -6,7 +6,9 @@ The merges of many words run side by side on NumPy arrays. Decoding concatenates
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterable, Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -30,22 +32,29 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def merged(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ids of ``word``: its bytes, joined pair by pair, the best rank first, until no pair has a rank.
 
-    All places of the best pair are joined in one pass. That equals joining the leftmost one again and again, since
-    every pair that a new piece forms has a later rank than the piece itself.
+    Pairs wait in a heap, so the time grows with n log n. Of equal ranks the leftmost is joined first.
     """
-    pieces = [word[i:i + 1] for i in range(len(word))]
-    while len(pieces) > 1:
-        order = [ranks.get(a + b, _NONE) for a, b in zip(pieces, pieces[1:])]
-        best = min(order)
-        if best == _NONE:
-            break
-        joined, i = [], 0
-        while i < len(pieces):
-            step = 2 if i < len(order) and order[i] == best else 1
-            joined.append(b"".join(pieces[i:i + step]))
-            i += step
-        pieces = joined
-    return [ranks[p] for p in pieces]
+    size = len(word)
+    after = array("q", range(1, size + 1))  # where the piece that starts here ends; 0 if none starts here any more
+    before = array("q", range(-1, size - 1))
+
+    def rank(i: int) -> int | None:
+        return ranks.get(word[i:after[after[i]]]) if after[i] < size else None
+
+    waiting = [r * size + i for i in range(size - 1) if (r := rank(i)) is not None]
+    heapify(waiting)
+    while waiting:
+        best, i = divmod(heappop(waiting), size)
+        if not after[i] or rank(i) != best:  # one of its pieces has been joined with another since
+            continue
+        gone = after[i]
+        after[i], after[gone] = after[gone], 0
+        if after[i] < size:
+            before[after[i]] = i
+        for left in (before[i], i):
+            if left >= 0 and (r := rank(left)) is not None:
+                heappush(waiting, r * size + left)
+    return [ranks[word[i:end]] for i, end in enumerate(after) if end]
 
 
 class Merges:

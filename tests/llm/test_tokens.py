@@ -3,10 +3,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from eventide.llm.byte_pairs import decoded, encoded, read_ranks
-from eventide.llm.pretokens import WORDS
+from eventide.llm.byte_pairs import Merges, decoded, encoded, merged, read_ranks
+from eventide.llm.pretokens import WORDS, Encoder
 from eventide.llm.token_shards import shard_documents, write_shards
 from eventide.llm.wavelet import WaveletMatrix
 
@@ -30,6 +31,25 @@ def test_encoding_equals_tiktoken_and_decodes_to_the_text(corpus, nothing, ranks
     assert encoded(nothing, ranks).count() == 0
 
 
+@pytest.mark.parametrize("word", ["a" * 300_000, "".join(random.Random(5).choices("aeinrst", k=300_000)), "ab", "é" * 99])
+def test_long_words_equal_tiktoken(word, ranks):
+    import tiktoken
+
+    known = tiktoken.Encoding("own", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    assert merged(word.encode(), ranks) == known.encode_ordinary(word)
+
+
+def test_words_end_where_the_tokenizer_ends_them(ranks):
+    import tiktoken
+
+    known = tiktoken.Encoding("own", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    parts = ["a", "The", "don't", "'s", " ", "  ", "\n", "\n\n", "\t", ".", ",", "!!", "é", "12", "²", "中", "\u3000", "\x85", "_", "😀"]
+    made = random.Random(3)
+    texts = ["".join(made.choices(parts, k=made.randrange(30))) for _ in range(3000)]
+    ids, ends = Encoder(Merges(ranks)).texts(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [known.encode_ordinary(t) for t in texts]
+
+
 def test_shards_hold_every_documents_ids_in_order(corpus, nothing):
     from tokenizers import Tokenizer
 
