@@ -19,6 +19,8 @@ from pyspark.sql.functions import pandas_udf
 BUCKETS = 1024
 # The part of the greatest difference that the lengths may make up.
 LENGTH_SHARE = 0.1
+# Digests that fill fewer buckets than this are those of short texts.
+FEW_FILLED = BUCKETS // 8
 
 
 def digest(text: str | None) -> bytes:
@@ -34,12 +36,21 @@ def digest(text: str | None) -> bytes:
 
 
 def likeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """1 for equal digests (rows of bytes) down to 0 for those that could not differ more."""
-    far = np.zeros(len(left))
+    """1 for equal digests (rows of bytes) down to 0 for those that could not differ more.
+
+    Short texts leave most buckets empty, in which they can't differ. The fewer buckets the shorter text fills, the less
+    those count that are empty in both, or any two short texts would look alike.
+    """
+    far, either = np.zeros(len(left)), np.zeros(len(left))
+    filled = np.zeros((2, len(left)))
     for shift in (0, 2, 4, 6):
-        far += np.abs((left[:, 1:] >> shift & 3).astype(np.int8) - (right[:, 1:] >> shift & 3).astype(np.int8)).sum(axis=1)
+        one, other = ((x[:, 1:] >> shift & 3).astype(np.int8) for x in (left, right))
+        far += np.abs(one - other).sum(axis=1)
+        either += ((one | other) > 0).sum(axis=1)
+        filled += [(one > 0).sum(axis=1), (other > 0).sum(axis=1)]
+    counted = either + (BUCKETS - either) * np.minimum(filled.min(axis=0) / FEW_FILLED, 1) ** 3
     lengths = np.minimum(np.abs(left[:, 0].astype(int) - right[:, 0].astype(int)) / 64, 1)
-    return 1 - (1 - LENGTH_SHARE) * far / (3 * BUCKETS) - LENGTH_SHARE * lengths
+    return 1 - (1 - LENGTH_SHARE) * far / np.maximum(3 * counted, 1) - LENGTH_SHARE * lengths
 
 
 def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
