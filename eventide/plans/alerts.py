@@ -7,8 +7,6 @@ same functions run over a whole table at once, as a backfill does.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,9 +140,11 @@ def sum_alerts(rows: DataFrame, stored: DataFrame, *, end: bool = False) -> tupl
     ensure_checkpoint_dir(spark)
     shared = stored.where("name = ''").first()
     clock, latest, progress = (shared["clock"], shared["latest_ms"], shared["progress"]) if shared else (None, None, {})
-    # A topic has few partitions.
-    done = reduce(lambda rest, p: F.when(F.concat_ws("/", "topic", "partition") == p, progress[p]).otherwise(rest), progress, F.lit(-1))
-    fresh = distinct_positions(rows.where("message is not null").select("message.*").where(F.col("offset") > done))
+    # How far each partition was read is looked up, so that a row's work doesn't grow with the number of partitions.
+    done = stored.where("name = ''").select(F.explode("progress").alias("_partition", "_done"))
+    messages = rows.where("message is not null").select("message.*").withColumn("_partition", F.concat_ws("/", "topic", "partition"))
+    unread = messages.join(F.broadcast(done), "_partition", "left").where(F.col("offset") > F.coalesce("_done", F.lit(-1)))
+    fresh = distinct_positions(unread.drop("_partition", "_done"))
     parsed = parse_payloads(fresh).select("topic", "partition", "offset", F.unix_micros("timestamp").alias("at_us"), "account_key",
                                           "amount", "event_ms", "payload_error").checkpoint()
     reached = parsed.groupBy(F.concat_ws("/", "topic", "partition").alias("p")).agg(
@@ -181,13 +181,14 @@ def sum_alerts(rows: DataFrame, stored: DataFrame, *, end: bool = False) -> tupl
     changed = windows.select("account_key").unionByName(rows.where("update.rule_key is not null").select(F.col("update.rule_key").alias("account_key"))).distinct()
     window = F.struct("window_start", "total", "last_ms")
     left = windows.where("not closed").groupBy("account_key").agg(F.collect_list(window).alias("open"), F.min("last_ms").alias("from_ms"))
-    known = rules.groupBy("account_key").agg(F.collect_set(F.struct("arrival_ms", "seq", "threshold")).alias("rules"))
     since = F.coalesce("from_ms", F.lit(latest).cast("long"), F.lit(-1))
-    best = F.array_max(F.transform(F.filter("rules", lambda r: r["arrival_ms"] <= F.col("since")), lambda r: r["seq"]))
+    update, early = F.struct("arrival_ms", "seq", "threshold"), F.col("arrival_ms") <= since
+    known = (rules.join(left.select("account_key", "from_ms"), "account_key", "left").groupBy("account_key")
+             .agg(F.max(F.when(early, F.struct("seq", "threshold", update.alias("update"))))["update"].alias("best"),
+                  F.collect_set(F.when(~early, update)).alias("later")))
+    kept_rules = F.when(F.col("best").isNull(), F.col("later")).otherwise(F.concat(F.array("best"), "later"))
     state = (changed.join(baselines, "account_key", "left").join(left, "account_key", "left").join(known, "account_key", "left")
-             .withColumn("since", since).withColumn("best", best)
-             .select(F.col("account_key").alias("name"), "baseline", "open",
-                     F.filter("rules", lambda r: (r["arrival_ms"] > F.col("since")) | (r["seq"] == F.col("best"))).alias("rules")))
+             .select(F.col("account_key").alias("name"), "baseline", "open", kept_rules.alias("rules")))
     common = spark.createDataFrame([("", clock, latest, progress)], "name string, clock long, latest_ms long, progress map<string, long>")
     return (alerts.unionByName(rejected, allowMissingColumns=True),
             common.unionByName(state, allowMissingColumns=True).select(*stored.columns))

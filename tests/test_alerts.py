@@ -1,5 +1,6 @@
 import datetime
 import re
+import time
 
 import pytest
 
@@ -71,6 +72,24 @@ def test_sums_of_the_whole_odd_table_at_once(spark, odd):
     assert {(r["partition"], r["offset"]) for r in emitted.where("account_key is null").collect()} == wrong
 
 
+def test_many_updates_of_one_account_and_many_partitions(spark):
+    """Work grows with the updates, not with their square, and one update of the past is enough to go on from."""
+    messages = spark.range(2000).selectExpr(
+        "'t' as topic", "cast(id as int) as partition", "0L as offset", "cast('x,a,5,2026-03-01 08:00:00' as binary) as value",
+        "timestamp_millis(1772323200000) as timestamp")
+    updates = spark.range(60_000).selectExpr("id as seq", "'a' as rule_key", "cast(id as int) as threshold", "id as arrival_ms")
+    rows = with_messages(messages, updates)
+    table = KeyedTable(spark, scratch_path(spark, "many"), alerts._SUM_STATE, "name")
+    began = time.monotonic()
+    table.merge("first", sum_alerts(rows, table.rows())[1])
+    emitted, state = sum_alerts(rows.where("message is not null"), table.rows())
+    table.merge("again", state, emitted=emitted)
+    assert time.monotonic() - began < 100
+    kept = table.rows().where("name = 'a'").first()
+    assert [tuple(r) for r in kept["rules"]] == [(59_999, 59_999, 59_999)]
+    assert [w["total"] for w in kept["open"]] == [10_000]
+
+
 @pytest.mark.parametrize("batches", [1, 3])
 def test_throttled_alerts_equal_sql(spark, sf001, duck, batches):
     found = alerts.throttled_rule_alerts(spark, sf001, batches=batches)
