@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.arrays import bound
-from eventide.llm.tables import with_new_text
+from eventide.llm.tables import saved, with_new_text
 
 # Kinds in the order in which spans are listed; fixed patterns exist for the first four.
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -56,6 +56,8 @@ AMOUNTS = r"^[0-9]{1,3}(?:[\x20.][0-9]{3})+$|^[0-9]+(?:\.[0-9]+){3}$"
 LOCAL_PHONES = r"^\([0-9]{2,5}\)|^0[0-9]+[^0-9]|^(?:1[^0-9])?[0-9]{3}[^0-9][0-9]{3}[^0-9][0-9]{4}$"
 LABELERS = ("shape", "gazetteer", "assigned", "mixture", "alone")
 CONTEXT = 24
+# A code point that no character has.
+MARK = "\uFFFF"
 
 
 def located(text: Column, pattern: str) -> Column:
@@ -65,9 +67,9 @@ def located(text: Column, pattern: str) -> Column:
     """
     empty = F.array().cast("array<struct<start:int,end:int,match:string,before:string>>")
 
-    def place(found: Column) -> Column:
-        pairs = F.zip_with(found, F.slice(F.split(text, pattern), 1, F.size(found)),
-                           lambda match, gap: F.struct(match.alias("match"), gap.alias("gap")))
+    def place(parts: Column) -> Column:
+        pairs = F.transform(F.sequence(F.lit(1), F.size(parts) - 2, F.lit(2)),
+                            lambda i: F.struct(F.get(parts, i).alias("match"), F.get(parts, i - 1).alias("gap")))
 
         def step(state: Column, pair: Column) -> Column:
             start = state["at"] + F.length(pair["gap"])
@@ -78,8 +80,12 @@ def located(text: Column, pattern: str) -> Column:
 
         return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), empty.alias("spans")), step, lambda s: s["spans"])
 
-    return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                 lambda found: F.when(F.size(found) > 0, place(found)).otherwise(empty))
+    # Gaps and matches in turn. One search marks all matches; a text that holds the mark itself is searched twice.
+    marked = F.split(F.regexp_replace(text, F.lit(pattern), F.lit(f"{MARK}$0{MARK}")), MARK)
+    twice = bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.flatten(F.zip_with(
+        F.split(text, pattern), found, lambda gap, match: F.array(gap, F.coalesce(match, F.lit(""))))))
+    return bound(F.when(text.contains(MARK), F.slice(twice, 1, F.size(twice) - 1)).otherwise(marked),
+                 lambda parts: F.when(F.size(parts) > 2, place(parts)).otherwise(empty))
 
 
 def _digits(match: Column) -> Column:
@@ -206,22 +212,22 @@ def train(votes: dict[tuple[int, ...], int], rounds: int = 400) -> list[float]:
     return weights
 
 
-def fitted(docs: DataFrame) -> list[float]:
-    """The classifier's weights, from the votes on all telling candidates of ``docs``."""
-    found = docs.select(F.explode_outer(candidates(F.coalesce(F.col("text").cast("string"), F.lit("")))).alias("c"))
-    rows = found.where("c.telling").groupBy(*[F.col(f"c.{x}") for x in LABELERS]).count().collect()
+def fitted(found: DataFrame) -> list[float]:
+    """The classifier's weights, from the votes on all telling ones of the ``candidates`` in ``found``."""
+    each = found.select(F.explode("candidates").alias("c"))
+    rows = each.where("c.telling").groupBy(*[F.col(f"c.{x}") for x in LABELERS]).count().collect()
     return train({tuple(r[:-1]): r[-1] for r in rows})
 
 
-def all_spans(text: Column, fixed: Column, weights: list[float]) -> Column:
-    """The ``fixed`` spans and the candidates that the classifier accepts and that overlap none of them, in order."""
+def all_spans(found: Column, fixed: Column, weights: list[float]) -> Column:
+    """The ``fixed`` spans and those of the ``found`` candidates that the classifier accepts and that overlap none of them, in order."""
     def accepted(c: Column) -> Column:
         score = sum((F.lit(w) * c[x] for x, w in zip(LABELERS, weights)), F.lit(weights[-1]))
         # Whatever else speaks for it, a card number has a right check digit, and a date is no phone number.
         sound = F.when(c["kind"] == KINDS.index("card"), c["shape"] > 0).otherwise(
             (c["kind"] != KINDS.index("phone")) | (c["shape"] >= 0))
         return (score > 0) & sound & ~F.exists(fixed, lambda f: (f["start"] < c["end"]) & (c["start"] < f["end"]))
-    added = F.transform(F.filter(candidates(text), accepted), lambda c: F.struct(c["kind"], c["start"], c["end"]))
+    added = F.transform(F.filter(found, accepted), lambda c: F.struct(c["kind"], c["start"], c["end"]))
     return F.sort_array(F.concat(fixed, added))
 
 
@@ -230,10 +236,13 @@ def with_spans(docs: DataFrame) -> DataFrame:
 
     A null or empty text has no spans. Equal texts get equal spans; all other columns and repeated rows stay.
     """
-    weights = fitted(docs)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = docs.withColumn("fixed_spans", F.sort_array(fixed_spans(text)))
-    return found.withColumn("spans", bound(F.col("fixed_spans"), lambda fixed: all_spans(text, fixed, weights)))
+    # Searching the texts is nearly all of the work, so what it finds is kept for both training and judging. The
+    # caller's columns stay apart, as some may be named like new ones.
+    found = saved(docs.select(F.struct(*docs.columns).alias("_row"), F.sort_array(fixed_spans(text)).alias("fixed_spans"),
+                              candidates(text).alias("candidates")), "personal-data")
+    spans = all_spans(F.col("candidates"), F.col("fixed_spans"), fitted(found))
+    return found.select("_row.*", "fixed_spans", spans.alias("spans"))
 
 
 def spans_text(spans: Column) -> Column:

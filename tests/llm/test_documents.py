@@ -91,6 +91,15 @@ def test_personal_data_found_and_replaced(spark, corpus, nothing):
     assert redacted(corpus).columns == corpus.columns and redacted(nothing).count() == 0
 
 
+def test_personal_data_is_searched_for_once(spark):
+    # The address and the phone number are made up for the test.
+    texts = ["a@example.org or +1 (269) 555-3296", "\uffffa@example.org\uffff or +1 (269) 555-3296\uffff", "\uffff"]
+    found = with_spans(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert {r["text"]: r["s"] for r in found.select("text", spans_text(F.col("spans")).alias("s")).collect()} == dict(zip(
+        texts, ["email:0:13,phone:17:34", "email:1:14,phone:19:36", ""]))
+    assert "regexp" not in found._jdf.queryExecution().toString()
+
+
 def test_local_phones_and_short_passwords_are_found(spark):
     # The numbers and credentials are made up for the test.
     texts = {"Tel. 030 1234567 bis 18 Uhr": "Tel. <phone> bis 18 Uhr", "or (509) 555-6973 today": "or <phone> today",
