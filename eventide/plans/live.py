@@ -62,18 +62,21 @@ def micro_batch_late_drop(spark: SparkSession, base_dir: str, batches: int = DEF
 
 
 def replay_into(spark: SparkSession, base_dir: str, table: str, step: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]],
-                *, state: str, emits: str, purpose: str, combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+                *, columns: list[str], state: str, emits: str, purpose: str, combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
                 batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Replay ``table`` in arrival order through ``step``, with its state in a keyed table; returns what all batches emit.
 
+    ``columns``, ``seq`` among them, are those that ``step`` needs; only they are laid out for the replay.
     ``state`` is the schema of the state, whose first column is its key. A batch is handled like one more range of the whole
     table: the state's rows stand for all earlier ones, and built-in operators do the rest. ``combine`` is as for
     :meth:`eventide.sources.keyed_table.KeyedTable.merge`.
     """
     run = scratch_path(spark, purpose)
     stored = KeyedTable(spark, f"{run}/state", state, StructType.fromDDL(state).names[0], buckets=8)
-    files = write_replay_files(read_table(spark, base_dir, table), f"{run}/input", order="seq", batches=batches)
-    merge_stream(replay_stream(spark, f"{run}/input", SCHEMAS[table], files_per_batch=files), stored, f"{run}/checkpoint", step, combine)
+    files = write_replay_files(read_table(spark, base_dir, table).select(*columns), f"{run}/input", order="seq", batches=batches)
+    types = StructType.fromDDL(SCHEMAS[table])
+    schema = ", ".join(f"{c} {types[c].dataType.simpleString()}" for c in columns)
+    merge_stream(replay_stream(spark, f"{run}/input", schema, files_per_batch=files), stored, f"{run}/checkpoint", step, combine)
     return stored.results(emits)
 
 
@@ -92,7 +95,8 @@ def running_reduce_totals_stream(spark: SparkSession, base_dir: str) -> DataFram
         return found, latest_per_key(found, keys=["account_key"], columns=["running"])
 
     ensure_checkpoint_dir(spark)
-    return replay_into(spark, base_dir, "txn_events", step, state="account_key string, running long",
+    return replay_into(spark, base_dir, "txn_events", step, columns=["seq", "account_key", "amount"],
+                       state="account_key string, running long",
                        emits="seq long, account_key string, amount int, running long", purpose="running-reduce")
 
 
@@ -105,7 +109,8 @@ def previous_txn_per_account_stream(spark: SparkSession, base_dir: str) -> DataF
         return (found.withColumn("gap_ms", F.col("arrival_ms") - F.col("prev_arrival_ms")),
                 latest_per_key(rows, keys=["account_key"], columns=["seq", "amount", "arrival_ms"]))
 
-    return replay_into(spark, base_dir, "txn_events", step, state="account_key string, seq long, amount int, arrival_ms long",
+    return replay_into(spark, base_dir, "txn_events", step, columns=["seq", "account_key", "amount", "arrival_ms"],
+                       state="account_key string, seq long, amount int, arrival_ms long",
                        emits="seq long, account_key string, prev_seq long, prev_amount int, gap_ms long", purpose="previous-row")
 
 
@@ -132,7 +137,8 @@ def txn_dedup_recent_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         return (both.join(F.broadcast(now), F.col("arrival_ms") >= F.col("since")).groupBy("txn_id")
                 .agg(F.max("arrival_ms").alias("arrival_ms")))
 
-    return replay_into(spark, base_dir, "txn_events", step, state="txn_id string, arrival_ms long", combine=forgetting,
+    return replay_into(spark, base_dir, "txn_events", step, columns=["seq", "txn_id", "account_key", "amount", "arrival_ms"],
+                       state="txn_id string, arrival_ms long", combine=forgetting,
                        emits="seq long, txn_id string, account_key string, amount int, arrival_ms long", purpose="recent-ids")
 
 
@@ -158,6 +164,7 @@ def wall_clock_second_sums(spark: SparkSession, base_dir: str) -> DataFrame:
         now = batch.where("account_key is not null").withColumn("clock_ms", F.unix_millis(F.current_timestamp()))
         return window_count_sum(now, keys=["account_key"], time_ms="clock_ms", size_ms=SECOND_MS), stored
 
-    parts = replay_into(spark, base_dir, "txn_events", step, state="account_key string", purpose="wall-clock",
+    parts = replay_into(spark, base_dir, "txn_events", step, columns=["seq", "account_key", "amount"],
+                        state="account_key string", purpose="wall-clock",
                         emits="account_key string, window_start long, window_end long, n long, total long")
     return parts.groupBy("account_key", "window_start", "window_end").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))

@@ -15,6 +15,7 @@ from functools import reduce
 from operator import or_
 from typing import Callable
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,7 +94,8 @@ class KeyedTable:
         if self.has(batch):
             return False
         merge, (batches, number, current) = uuid.uuid4().hex, self._known()
-        updates = updates.where(F.col(self.key).isNotNull())
+        # Read three times below; what made them may be a long job.
+        updates = updates.where(F.col(self.key).isNotNull()).persist(StorageLevel.DISK_ONLY)
         touched = [r[0] for r in updates.select(self._bucket()).distinct().collect()]  # at most ``buckets``
         if emitted is not None:
             emitted.write.parquet(f"{self.path}/results/merge={merge}")
@@ -102,6 +104,7 @@ class KeyedTable:
             new = combine(stored, updates) if combine else replaced(stored, updates, self.key)
             (new.select(self.schema.names).withColumn("key_bucket", self._bucket()).repartition("key_bucket")
              .write.partitionBy("key_bucket").parquet(f"{self.path}/rows/merge={merge}"))
+        updates.unpersist()
         current = {**current, **dict.fromkeys(touched, merge)}
         line = [F.lit(number + 1).cast("long").alias("number"), F.lit(batch).alias("batch"), F.lit(merge).alias("merge"),
                 F.from_json(F.lit(json.dumps(current)), "map<string, string>").alias("current")]

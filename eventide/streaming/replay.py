@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from eventide.operators.scan import order_profile
 
 # Rows per replay file: each range is written by about (range rows / ROWS_PER_FILE) tasks.
-ROWS_PER_FILE = 2_000_000
+ROWS_PER_FILE = 500_000
 # Most rows of a range, so that micro-batches don't grow with the table.
 ROWS_PER_BATCH = 50_000_000
 
@@ -28,7 +28,8 @@ def write_replay_files(df: DataFrame, path: str, *, order: str = "seq", batches:
     Each range is written by its own job after the previous one, so every file of a range is older than every file
     of the next; reading with ``maxFilesPerTrigger`` set to the returned number replays about one range per
     micro-batch, in order. The range filter is pushed into the source scan, and each range is written by as many
-    tasks as its size needs (``rows_per_file`` rows each), never by one task for a large table.
+    tasks as its size needs (``rows_per_file`` rows each), never by one task for a large table. Files of one range are
+    read together, so rows are dealt among them evenly, which takes no second pass over the table.
     """
     splits, n_rows = order_profile(df, order, min_ranges=batches, rows_per_range=ROWS_PER_BATCH)
     edges = [None, *splits, None]
@@ -40,7 +41,7 @@ def write_replay_files(df: DataFrame, path: str, *, order: str = "seq", batches:
             cond = cond & (col >= F.lit(lo))
         if hi is not None:
             cond = cond & (col < F.lit(hi))
-        (df.where(cond).repartitionByRange(files_per_range, order).sortWithinPartitions(order)
+        (df.where(cond).repartition(files_per_range).sortWithinPartitions(order)
          .write.mode("append").parquet(path))
     return files_per_range
 
