@@ -22,7 +22,7 @@ _DOUBLE = r"[\t-\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}
 _WORD_END = r"([\p{L}\p{N}])([!-/:-@\[-`{-~\n])"
 _LINE_START = r"([!-~]\n)([A-Za-z])"
 # Stretches that a worker remembers, and the longest such stretch.
-REMEMBERED, REMEMBERED_CHARS = 150_000, 40
+REMEMBERED, REMEMBERED_CHARS = 300_000, 40
 # Bytes of text encoded at once; a longer text is encoded alone.
 BYTES_AT_ONCE = 2_000_000
 
@@ -69,16 +69,15 @@ class Encoder:
         lists = stretches_of(texts, words=True)
         distinct = lists.flatten().dictionary_encode()
         found = self._ids(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        flat = np.frombuffer(b"".join(found), dtype="<u4")
-        codes = distinct.indices.to_numpy(zero_copy_only=False)
-        counts = sizes[codes]
-        ends = np.concatenate(([0], np.cumsum(counts)))
-        # From a stretch's place in the result to the place of its ids among those of the distinct stretches.
-        shift = (np.cumsum(sizes) - sizes)[codes] - ends[:-1]
-        ids = flat[np.arange(ends[-1]) + np.repeat(shift, counts)]
+        # The ids of all stretches in order lie end to end in the data of this array.
+        taken = pa.array(found, pa.large_binary()).take(distinct.indices)
+        _, places, data = taken.buffers()
+        ends = np.frombuffer(places, np.int64, len(taken) + 1) // 4
         offsets = lists.offsets.to_numpy()
-        return ids, ends[offsets - offsets[0]]
+        return np.frombuffer(data or b"", "<u4", ends[-1]), ends[offsets - offsets[0]]
+
+
+_latest: list = []  # the encoder that this worker process received last
 
 
 def shared(context: SparkContext, encoder: Encoder) -> Broadcast:
@@ -87,7 +86,13 @@ def shared(context: SparkContext, encoder: Encoder) -> Broadcast:
 
 
 def received(sent: Broadcast) -> Encoder:
-    """The encoder of this worker process, unpickled when first asked for."""
+    """The encoder of this worker process, unpickled when first asked for.
+
+    What an earlier job's encoder remembers is dropped then: workers outlive jobs, and would hold it beside the new one's.
+    """
     if "encoder" not in sent.value:
-        sent.value["encoder"] = cloudpickle.loads(sent.value["pickled"])
+        for earlier in _latest:
+            earlier.known.clear()
+        _latest[:] = [cloudpickle.loads(sent.value["pickled"])]
+        sent.value["encoder"] = _latest[0]
     return sent.value["encoder"]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,21 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 2_000) -> Iterator[None]:
+    """Jobs that run inside send at most ``rows`` rows at once to Python.
+
+    An executor holds a batch several times over, outside its heap and in the worker. That adds up for whole texts.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = int(spark.conf.get(name))
+    spark.conf.set(name, rows if before <= 0 else min(rows, before))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def with_new_text(changed: DataFrame, docs: DataFrame) -> DataFrame:
     """Rows (_row, text), where ``_row`` is a row of ``docs``, as rows of ``docs`` with the new text.
 

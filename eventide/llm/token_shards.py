@@ -11,6 +11,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.groups import portions, slices
 from eventide.llm.pretokens import BYTES_AT_ONCE, Encoder, received, shared
-from eventide.llm.tables import saved
+from eventide.llm.tables import saved, small_batches
 from eventide.llm.wavelet import WaveletMatrix
 from eventide.operators.scan import order_splits, with_ranges
 
@@ -34,6 +35,20 @@ JOINED = 2_000
 _SHARD = "range int, shard int, doc_ids array<long>, lengths array<long>, n_ids long, data binary"
 
 
+@lru_cache(maxsize=1)
+def loaded(tokenizer_json: str) -> tuple:
+    """The tokenizer, and how many bytes each of its ids stands for. A worker process loads it once for all jobs."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    pieces = tokenizer.get_vocab(with_added_tokens=True)
+    sizes = np.zeros(max(pieces.values()) + 1, dtype=np.int64)
+    sizes[list(pieces.values())] = [len(piece) for piece in pieces]  # a character stands for a byte
+    return tokenizer, sizes
+
+
 class Tokenized:
     """Stretches of text to ids by a tokenizer of the tokenizers library, given as the content of its file."""
 
@@ -45,14 +60,7 @@ class Tokenized:
 
     def __call__(self, stretches: list[str]) -> list[bytes]:
         if self.tokenizer is None:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-            from tokenizers import Tokenizer
-
-            self.tokenizer = Tokenizer.from_str(self.json)
-            self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-            pieces = self.tokenizer.get_vocab(with_added_tokens=True)
-            self.sizes = np.zeros(max(pieces.values()) + 1, dtype=np.int64)
-            self.sizes[list(pieces.values())] = [len(piece) for piece in pieces]  # a character stands for a byte
+            self.tokenizer, self.sizes = loaded(self.json)
         found: list[bytes] = [b""] * len(stretches)
         # A space before a visible character begins a token, whatever stands before it.
         spaced = [i for i, s in enumerate(stretches) if s[:1] == " " and len(s) > 1 and not s[1].isspace()]
@@ -163,7 +171,8 @@ def write_shards(docs: DataFrame, tokenizer_json: str, *, end_id: int | None = N
     encoder = shared(docs.sparkSession.sparkContext, Encoder(Tokenized(tokenizer_json)))
     ids = rows.mapInArrow(_tokenized(encoder, end_id, levels), "range int, doc_id long, ids binary")
     shards = (ids.repartition("range").sortWithinPartitions("range", "doc_id").mapInArrow(_packed(levels), _SHARD))
-    return saved(shards, "token-shards")
+    with small_batches(docs.sparkSession):
+        return saved(shards, "token-shards")
 
 
 def shard_documents(shards: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
 import os
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from eventide.llm.byte_pairs import Merges, decoded, encoded, merged, read_ranks
-from eventide.llm.pretokens import WORDS, Encoder
-from eventide.llm.token_shards import shard_documents, write_shards
+from eventide.llm.pretokens import WORDS, Encoder, received
+from eventide.llm.tables import small_batches
+from eventide.llm.token_shards import Tokenized, shard_documents, write_shards
 from eventide.llm.wavelet import WaveletMatrix
 
 
@@ -65,6 +68,29 @@ def test_shards_hold_every_documents_ids_in_order(corpus, nothing):
     assert shard_documents(write_shards(nothing, content)).count() == 0
 
 
+def test_a_later_job_does_not_add_to_a_workers_memory():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        pickled = cloudpickle.dumps(Encoder(Tokenized(file.read())))
+    texts = pa.array(["some words to remember", "", "and  some\nmore"])
+    first = received(SimpleNamespace(value={"pickled": pickled}))
+    ids = first.texts(texts)[0].tolist()
+    assert first.known
+    second = received(SimpleNamespace(value={"pickled": pickled}))
+    assert not first.known and second.texts(texts)[0].tolist() == ids
+    assert first.encode.tokenizer is second.encode.tokenizer
+
+
+def test_few_rows_at_once_go_to_python(spark):
+    def sizes():
+        rows = spark.range(0, 5000, 1, 1).mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long")
+        return [r["n"] for r in rows.collect()]
+
+    before = sizes()
+    with small_batches(spark):
+        assert max(sizes()) <= 2000 and sum(sizes()) == 5000
+    assert sizes() == before
+
+
 @pytest.mark.parametrize("size", [0, 1, 63, 64, 65, 700])
 def test_wavelet_matrix_against_lists(size):
     ids = random.Random(size).choices([0, 1, 5, 6, 31], k=size)
