@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -23,12 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.groups import portions
-from eventide.llm.pretokens import REMEMBERED, REMEMBERED_CHARS, received, shared, stretches_of
-from eventide.llm.tables import saved
+from eventide.llm.pretokens import REMEMBERED_CHARS, received, shared, stretches_of
+from eventide.llm.tables import saved, small_batches
 from eventide.llm.token_shards import Tokenized
 
 # Bytes of text in a block; a longer text is a block of its own.
 BLOCK_BYTES = 2_000_000
+# Stretches whose alignment a worker remembers; each takes about half a kilobyte.
+REMEMBERED = 100_000
 _TOTALS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -58,6 +61,16 @@ def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends), ends
 
 
+@lru_cache(maxsize=1)
+def loaded_pieces(piece_model: bytes) -> tuple:
+    """The sentencepiece tokenizer and the bytes of each of its ids. A worker process loads it once for all jobs."""
+    from sentencepiece import SentencePieceProcessor
+
+    tokenizer = SentencePieceProcessor(model_proto=piece_model)
+    return tokenizer, [bytes([int(p[3:5], 16)]) if tokenizer.is_byte(i) else p.replace("▁", " ").encode()
+                       for i in range(tokenizer.get_piece_size()) for p in [tokenizer.id_to_piece(i)]]
+
+
 class Aligner:
     """Aligns stretches of text by a tokenizer of the tokenizers library and one of sentencepiece, both as file content.
 
@@ -72,11 +85,7 @@ class Aligner:
         return {"first": self.first, "piece_model": self.piece_model, "second": None, "known": {}}
 
     def _load(self) -> None:
-        from sentencepiece import SentencePieceProcessor
-
-        self.second = SentencePieceProcessor(model_proto=self.piece_model)
-        self.pieces = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
-                       for i in range(self.second.get_piece_size()) for p in [self.second.id_to_piece(i)]]
+        self.second, self.pieces = loaded_pieces(self.piece_model)
         self.sizes, self.space = np.array(list(map(len, self.pieces))), self.second.piece_to_id("▁")
 
     def _aligned(self, raws: list[bytes], a: list[bytes], b: list[list[int]]) -> list[Aligned]:
@@ -228,7 +237,8 @@ def link_counts(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> Dat
     empty without tokens. Arguments and special cases are as there.
     """
     sent = shared(docs.sparkSession.sparkContext, Aligner(tokenizer_json, piece_model))
-    blocks = saved(_rows(docs).mapInArrow(_counted(sent), _BLOCK), "alignment")
+    with small_batches(docs.sparkSession):
+        blocks = saved(_rows(docs).mapInArrow(_counted(sent), _BLOCK), "alignment")
     asked = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "held")).alias("place", "pair")).select(
         "block", "place", F.col("pair.pairs").alias("pair"), F.col("pair.held").alias("held"))
     counts = asked.groupBy("pair").agg(F.sum("held").alias("count")).withColumn("first", F.shiftright("pair", 32))

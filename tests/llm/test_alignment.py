@@ -2,12 +2,15 @@ import hashlib
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from eventide.llm import alignment
-from eventide.llm.alignment import cuts, link_counts, overlaps, token_groups
+from eventide.llm.alignment import Aligner, cuts, link_counts, overlaps, token_groups
+from eventide.llm.pretokens import received
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +85,13 @@ def test_odd_tables(corpus, nothing, files):
     found = link_counts(corpus.union(corpus), *files).collect()
     assert len(found) == 24 and {r["n_links"] for r in found if r["doc_id"] in (3, 4)} == {0}
     assert link_counts(nothing, *files).count() == 0
+
+
+def test_a_later_job_does_not_add_to_a_workers_memory(files):
+    pickled = cloudpickle.dumps(Aligner(*files))
+    first = received(SimpleNamespace(value={"pickled": pickled}))
+    found = first([" some", " words"])
+    assert first.known
+    second = received(SimpleNamespace(value={"pickled": pickled}))
+    assert not first.known and second([" some", " words"]) == found
+    assert first.second is second.second and first.first.tokenizer is second.first.tokenizer
